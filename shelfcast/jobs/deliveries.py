@@ -25,7 +25,7 @@ TOTALS_SOURCE = "monthly_totals"
 
 
 def totals_store(spark: SparkSession, output: str) -> Table:
-    return Table(spark, f"{output}/monthly_totals", TOTALS_SCHEMA, MONTH)
+    return Table(spark, f"{output}/monthly_totals", TOTALS_SCHEMA, MONTH, rebalance=True)
 
 
 def _combine_totals(parts: DataFrame) -> DataFrame:

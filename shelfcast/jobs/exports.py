@@ -77,7 +77,7 @@ class ExportLanding:
 
 
 def monthly_sales_store(spark: SparkSession, output: str) -> Table:
-    return Table(spark, f"{output}/monthly_sales", MONTHLY_SALES_SCHEMA, MONTH)
+    return Table(spark, f"{output}/monthly_sales", MONTHLY_SALES_SCHEMA, MONTH, rebalance=True)
 
 
 def _summarise_backlog(sales: DataFrame) -> DataFrame:

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from shelfcast.columns import CATEGORY, CELL, ITEM, LABEL, MONTH, SHOP
 from shelfcast.functions.aggregates import sum_or_zero
 from shelfcast.jobs.result import JobResult, finish, gather
-from shelfcast.operators.features import feature_columns, feature_rows, feature_table_columns
+from shelfcast.operators.features import (
+    feature_columns,
+    feature_rows,
+    feature_table_columns,
+    materialize_features,
+)
 from shelfcast.operators.panel import Panel
 from shelfcast.operators.profiling import missing_values
 from shelfcast.operators.sales import monthly_totals
@@ -38,19 +43,18 @@ def check_inputs(totals: DataFrame, pairs: DataFrame, timeline: Timeline = TIMEL
     None of this needs the zero rows, which only repeat the keys of observed ones.
     """
     history = totals.where(F.col(MONTH) <= timeline.last_month)
-    all_shops, kept = Panel(history), Panel(history, pairs)
-    n_rows = sum_or_zero("panel_rows").alias("n_rows")
-    missing = missing_values({"training": kept.observed, "scoring": pairs})
+    missing = missing_values({"training": history, "scoring": pairs})
+    outline = [
+        sum_or_zero("panel_rows").alias("n_rows"),
+        F.min(MONTH).alias("first_month"),
+        F.max(MONTH).alias("last_month"),
+        F.min("min_label").alias("min_label"),
+        F.max("max_label").alias("max_label"),
+    ]
     return gather(
         columns_with_missing_values=missing.where("has_missing"),
-        panel_of_all_shops=all_shops.by_month().agg(n_rows),
-        panel_of_forecast_shops=kept.by_month().agg(
-            n_rows,
-            F.min(MONTH).alias("first_month"),
-            F.max(MONTH).alias("last_month"),
-            F.min("min_label").alias("min_label"),
-            F.max("max_label").alias("max_label"),
-        ),
+        panel_of_all_shops=Panel(history).by_month().agg(*outline),
+        panel_of_forecast_shops=Panel(history, pairs).by_month().agg(*outline),
     )
 
 
@@ -81,6 +85,6 @@ def model_inputs(
 ) -> ModelInputs:
     """Standardise the features by their spread in the training months, the target left out."""
     totals = monthly_totals(tables.sales) if totals is None else totals
-    rows = materialize(feature_rows(totals, tables.pairs, tables.items, timeline))
+    rows = materialize_features(feature_rows(totals, tables.pairs, tables.items, timeline))
     scaler = Scaler.fit(rows.where(F.col(MONTH) < timeline.target_month), feature_columns(timeline))
     return ModelInputs(scaler.transform(rows), scaler)

@@ -1,20 +1,55 @@
-"""Running NumPy models on Arrow batches inside tasks."""
+"""Handing rows to NumPy inside tasks, and adding up what the tasks find."""
 
-from collections.abc import Callable, Iterable, Mapping
+import math
+import pickle
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import MONTH
 
+# No task adds up the sums of more than about this many others.
+REDUCE_FAN_IN = 16
+
+Sums = TypeVar("Sums")
+
 
 def as_matrix(columns: Iterable[pa.Array]) -> np.ndarray:
     """Numeric columns as a matrix that has one line per column."""
     return np.stack([column.to_numpy(zero_copy_only=False) for column in columns])
 
 
+def from_upper_triangle(values: Sequence[float]) -> np.ndarray:
+    """The symmetric matrix whose upper triangle holds the values, line by line."""
+    upper = np.zeros((math.isqrt(2 * len(values)),) * 2)
+    upper[np.triu_indices_from(upper)] = values
+    return upper + np.triu(upper, 1).T
+
+
+def as_blocks(rows: DataFrame, pack: Callable[[Iterator[pa.RecordBatch]], Iterable[Any]]) -> RDD:
+    """The blocks of arrays that `pack` makes of each partition's batches.
+
+    An iterative fit reads the same rows many times. Cached as blocks they are converted once,
+    where a cached DataFrame would be converted again, row by row, in every pass.
+    """
+
+    def pickled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({"block": [pickle.dumps(block)]}) for block in pack(batches))
+
+    return rows.mapInArrow(pickled, "block binary").rdd.map(lambda row: pickle.loads(row.block))
+
+
+def add_up(task_sums: RDD, add: Callable[[Sums, Sums], Sums]) -> Sums:
+    """Combine one result per task, in as many levels as their number calls for."""
+    levels = math.ceil(math.log(task_sums.getNumPartitions(), REDUCE_FAN_IN))
+    return task_sums.treeReduce(add, max(1, levels))
+
+
 def predict_by_month(
     rows: DataFrame,
     features: list[str],

@@ -9,9 +9,10 @@ from shelfcast.operators.dimensions import with_category
 from shelfcast.operators.panel import Panel, expand_strips, pair_strips
 from shelfcast.operators.series import histories
 from shelfcast.settings import TIMELINE, Timeline
+from shelfcast.storage.scratch import materialize
 
 # Keys that double as numeric features, in copies that can be scaled while the keys stay intact.
-_KEY_FEATURES = {f"{key}_ft": key for key in (SHOP, ITEM, CATEGORY, MONTH)}
+_KEY_COPIES = {f"{key}_ft": key for key in (SHOP, ITEM, CATEGORY, MONTH)}
 
 
 def lag_columns(timeline: Timeline = TIMELINE) -> dict[str, int]:
@@ -21,11 +22,11 @@ def lag_columns(timeline: Timeline = TIMELINE) -> dict[str, int]:
 
 def feature_columns(timeline: Timeline = TIMELINE) -> list[str]:
     """The model inputs. The category is among them twice: as itself and as a key copy."""
-    return [CATEGORY, *lag_columns(timeline), *_KEY_FEATURES]
+    return [CATEGORY, *lag_columns(timeline), *_KEY_COPIES]
 
 
 def feature_table_columns(timeline: Timeline = TIMELINE) -> list[str]:
-    return [*CELL, CATEGORY, LABEL, *lag_columns(timeline), *_KEY_FEATURES]
+    return [*CELL, CATEGORY, LABEL, *lag_columns(timeline), *_KEY_COPIES]
 
 
 def _totals_behind(totals: DataFrame, months: list[int], timeline: Timeline) -> DataFrame:
@@ -56,11 +57,14 @@ def cells_with_history(
     return cells.withColumns({LABEL: lagged(0), "observed": value_at(0).isNotNull()})
 
 
+def _with_key_copies(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({name: F.col(key).cast("double") for name, key in _KEY_COPIES.items()})
+
+
 def with_features(rows: DataFrame, timeline: Timeline = TIMELINE) -> DataFrame:
     """Add the lags and key copies to rows that have keys, category and history."""
     lags = {name: lagged(lag) for name, lag in lag_columns(timeline).items()}
-    copies = {name: F.col(key).cast("double") for name, key in _KEY_FEATURES.items()}
-    return rows.withColumns(lags | copies)
+    return _with_key_copies(rows.withColumns(lags))
 
 
 def feature_rows(
@@ -76,6 +80,11 @@ def feature_rows(
     return with_features(cells, timeline).select(*feature_table_columns(timeline), "observed")
 
 
+def materialize_features(rows: DataFrame) -> DataFrame:
+    """Compute feature rows once for many passes. Key copies are cheaper to redo than to store."""
+    return _with_key_copies(materialize(rows.drop(*_KEY_COPIES)))
+
+
 def recent_histories(totals: DataFrame, months: list[int], timeline: Timeline) -> DataFrame:
     """Per pair, just the history that forecasts for the given months need."""
     return histories(_totals_behind(totals, months, timeline), PAIR, LABEL)

@@ -1,10 +1,10 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins and group totals that stay balanced when one key holds a large share of the rows."""
 
 from functools import reduce
 from operator import and_
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.storage.scratch import materialize
@@ -20,10 +20,6 @@ MAX_SALTS = 1024
 JoinType = Literal["inner", "left"]
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def has_keys(keys: list[str]) -> Column:
     """True where none of the columns is null."""
     return reduce(and_, (F.col(key).isNotNull() for key in keys))
@@ -34,34 +30,44 @@ def union_all(*frames: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def _busiest(per_key: DataFrame) -> DataFrame:
+    """The rows with the highest `n_facts`, fixed so that every use sees the same keys."""
+    return materialize(per_key.orderBy(F.desc("n_facts")).limit(MAX_HOT_KEYS).drop("n_facts"))
+
+
+def _split_off(
+    facts: DataFrame, hot: DataFrame, keys: list[str], how: JoinType
+) -> tuple[DataFrame, DataFrame]:
+    """Join the facts with a hot or a null key where they are. Returns them, and the other facts."""
+    marked = facts.join(F.broadcast(hot.withColumn("is_hot", F.lit(True))), keys, how)
+    settled = marked.where(F.col("is_hot") | ~has_keys(keys)).drop("is_hot")
+    return settled, facts.where(has_keys(keys)).join(F.broadcast(hot), keys, "left_anti")
+
+
 def lookup_join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    keys: list[str],
-    how: JoinType = "left",
-    weight: str | None = None,
+    facts: DataFrame, lookup: DataFrame, keys: list[str], how: JoinType = "left"
 ) -> DataFrame:
     """Join skewed facts to a narrow table that has at most one row per key.
 
     The look-up table is counted first, so it should be cheap to read. A small one is broadcast. Of
-    a large one only the rows of the busiest keys are, and the facts with those keys or with a null
-    key are never shuffled; the rest take an ordinary join. `weight` names a look-up column that
-    already counts each key's facts, which saves a pass over them.
+    a large one only the rows of the busiest keys are, and the other facts take an ordinary join.
     """
     if lookup.count() <= MAX_BROADCAST_ROWS:
         return facts.join(F.broadcast(lookup), keys, how)
+    hot = _busiest(lookup.join(facts.groupBy(keys).agg(F.count("*").alias("n_facts")), keys))
+    settled, others = _split_off(facts, hot, keys, how)
+    return others.join(lookup, keys, how).unionByName(settled)
 
-    weighted = lookup
-    if weight is None:
-        weight = "fact_rows"
-        weighted = lookup.join(facts.groupBy(keys).agg(F.count("*").alias(weight)), keys)
-    hot = materialize(weighted.orderBy(F.desc(weight)).limit(MAX_HOT_KEYS).select(lookup.columns))
 
-    cold_facts = facts.where(has_keys(keys)).join(F.broadcast(hot), keys, "left_anti")
-    joined = cold_facts.join(lookup, keys, how).unionByName(facts.join(F.broadcast(hot), keys))
-    if how == "inner":
-        return joined
-    return joined.unionByName(facts.where(~has_keys(keys)), allowMissingColumns=True)
+def with_group_total(facts: DataFrame, keys: list[str], value: Column, name: str) -> DataFrame:
+    """Put the sum of a value over each row's group beside it, or null if the row lacks a key.
+
+    A window gathers a group in one task, so the busiest groups are summed beforehand instead.
+    """
+    groups = facts.where(has_keys(keys)).groupBy(keys)
+    hot = _busiest(groups.agg(F.count("*").alias("n_facts"), F.sum(value).alias(name)))
+    settled, others = _split_off(facts, hot, keys, "left")
+    return others.withColumn(name, F.sum(value).over(Window.partitionBy(keys))).unionByName(settled)
 
 
 def salted_join(
@@ -73,7 +79,7 @@ def salted_join(
     Unlike `lookup_join` it runs nothing in advance, which suits a small side that is costly to
     compute.
     """
-    salts = min(shuffle_partitions(facts.sparkSession), MAX_SALTS)
+    salts = min(int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
     spread = facts.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(salts)))
     repeated = few.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return spread.join(repeated, [*keys, "salt"], how).drop("salt")

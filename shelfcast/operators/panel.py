@@ -7,15 +7,16 @@ never shuffled. Until then the panel travels as *strips*: an item, a month, and
 """
 
 from dataclasses import dataclass, replace
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import CATEGORY, CELL, HISTORY, ITEM, LABEL, MONTH, SHOP
+from shelfcast.functions.aggregates import sum_or_zero
 from shelfcast.functions.history import collect_history, lagged, value_at
-from shelfcast.operators.dimensions import keep_listed, with_category
-from shelfcast.operators.joins import salted_join, shuffle_partitions, union_all
+from shelfcast.operators.dimensions import flag_listed, with_category
+from shelfcast.operators.joins import salted_join, union_all
+from shelfcast.storage.scratch import materialize
 
 # Shops whose ids differ only in their last five bits share a group, which bounds it at 32.
 _SHOP_GROUP_BITS = 5
@@ -40,30 +41,19 @@ class Panel:
     def where_month(self, condition: Column) -> "Panel":
         return replace(self, totals=self.totals.where(condition))
 
-    @cached_property
     def observed(self) -> DataFrame:
         """The cells that have a total."""
-        if self.pairs is None:
-            return self.totals
-        return keep_listed(self.totals, self.pairs.select(SHOP).distinct(), SHOP)
-
-    @property
-    def active_shops(self) -> DataFrame:
-        shops = self.totals.select(MONTH, SHOP).distinct()
-        if self.pairs is None:
-            return shops
-        return shops.join(self.pairs.select(SHOP).distinct(), SHOP)
-
-    @property
-    def active_items(self) -> DataFrame:
-        return self.totals.select(MONTH, ITEM).distinct()
+        return self._flagged_totals().where("kept").drop("kept")
 
     def strips(self) -> DataFrame:
         """The panel as strips, for `expand_strips`."""
-        shop_groups = self.active_shops.groupBy(MONTH, _shop_group()).agg(
-            F.collect_list(SHOP).alias("shops")
+        shop_groups = (
+            self._of_kept_shops(self.totals.select(MONTH, SHOP).distinct())
+            .groupBy(MONTH, _shop_group())
+            .agg(F.collect_list(SHOP).alias("shops"))
         )
-        return salted_join(self.active_items, shop_groups, [MONTH], spread_by=ITEM)
+        active_items = self.totals.select(MONTH, ITEM).distinct()
+        return salted_join(active_items, shop_groups, [MONTH], spread_by=ITEM)
 
     def cells(self) -> DataFrame:
         """Every cell with its label, and whether it is `observed` or a filled zero."""
@@ -71,25 +61,24 @@ class Panel:
             *CELL, lagged(0).alias(LABEL), value_at(0).isNotNull().alias("observed")
         )
 
-    def sizes(self) -> DataFrame:
-        """Each month's `n_shops`, `n_items` and `panel_rows`."""
-        shops = self.active_shops.groupBy(MONTH).agg(F.count("*").alias("n_shops"))
-        items = self.active_items.groupBy(MONTH).agg(F.count("*").alias("n_items"))
-        panel_rows = F.col("n_shops") * F.col("n_items")
-        return shops.join(items, MONTH).withColumn("panel_rows", panel_rows)
-
-    def by_month(self, *aggregates: Column) -> DataFrame:
-        """Each month's size, label sum and label range, and aggregates over its observed cells."""
-        observed = self.observed.groupBy(MONTH).agg(
-            F.count("*").alias("observed_rows"),
-            F.sum(LABEL).alias("label_sum"),
-            F.min(LABEL).alias("min_label"),
-            F.max(LABEL).alias("max_label"),
-            *aggregates,
+    def by_month(self, **summands: Column) -> DataFrame:
+        """Each month's size, label sum and label range, and further sums over observed cells."""
+        summands = {"observed_rows": F.lit(1), "label_sum": F.col(LABEL), **summands}
+        figures = [(name, F.sum, summand) for name, summand in summands.items()]
+        figures += [("min_label", F.min, LABEL), ("max_label", F.max, LABEL)]
+        per_shop = self.totals.groupBy(MONTH, SHOP).agg(
+            *(combine(value).alias(name) for name, combine, value in figures)
         )
+        shop_side = (
+            self._of_kept_shops(per_shop)
+            .groupBy(MONTH)
+            .agg(F.count("*").alias("n_shops"), *(combine(n).alias(n) for n, combine, _ in figures))
+        )
+        item_side = self.totals.groupBy(MONTH).agg(F.count_distinct(ITEM).alias("n_items"))
         has_zeros = F.col("filled_rows") > 0
         return (
-            observed.join(self.sizes(), MONTH)
+            shop_side.join(item_side, MONTH)
+            .withColumn("panel_rows", F.col("n_shops") * F.col("n_items"))
             .withColumn("filled_rows", F.col("panel_rows") - F.col("observed_rows"))
             .withColumn("min_label", F.when(has_zeros, 0.0).otherwise(F.col("min_label")))
         )
@@ -97,31 +86,45 @@ class Panel:
     def margins(self, items: DataFrame) -> DataFrame:
         """The number of cells and their label sum for each shop, item and category in each month.
 
-        Returns `column_name`, `key_value`, the month, `n_rows` and `label_sum`. A shop has as many
-        cells as its month has items, and the reverse.
+        Returns `column_name`, `key_value`, the month, `n_rows` and `label_sum`. The totals are read
+        once, here, so the result is cheap to use again.
         """
-
-        def cell_counts(side: DataFrame, other_side: DataFrame, key: str) -> DataFrame:
-            width = other_side.groupBy(MONTH).agg(F.count("*").alias("n_rows"))
-            counts = salted_join(side, width, [MONTH], spread_by=key)
-            return counts.withColumn("label_sum", F.lit(0.0))
-
-        def label_sums(key: str) -> DataFrame:
-            sums = self.observed.groupBy(MONTH, key).agg(F.sum(LABEL).alias("label_sum"))
-            return sums.withColumn("n_rows", F.lit(0))
-
-        def by_value(rows: DataFrame, columns: list[str]) -> DataFrame:
-            return rows.unpivot([MONTH, "n_rows", "label_sum"], columns, "column_name", "key_value")
-
-        shops, active = self.active_shops, self.active_items
-        per_shop = union_all(cell_counts(shops, active, SHOP), label_sums(SHOP))
-        per_item = union_all(cell_counts(active, shops, ITEM), label_sums(ITEM))
-        return (
-            by_value(per_shop, [SHOP])
-            .unionByName(by_value(with_category(per_item, items), [ITEM, CATEGORY]))
-            .groupBy("column_name", "key_value", MONTH)
+        sums = materialize(
+            self._flagged_totals()
+            .groupingSets([[MONTH, SHOP, "kept"], [MONTH, ITEM]], MONTH, SHOP, "kept", ITEM)
+            .agg(sum_or_zero(F.when(F.col("kept"), F.col(LABEL))).alias("label_sum"))
+        )
+        shop_sums, item_sums = sums.where("kept"), sums.where(F.isnotnull(ITEM))
+
+        def with_cell_count(side: DataFrame, key: str, other_side: DataFrame) -> DataFrame:
+            """A shop has as many cells as its month has items, and the reverse."""
+            counts = other_side.groupBy(MONTH).agg(F.count("*").alias("n_rows"))
+            return salted_join(side, counts, [MONTH], spread_by=key)
+
+        per_shop = with_cell_count(shop_sums, SHOP, item_sums)
+        per_item = with_cell_count(item_sums, ITEM, shop_sums)
+        per_category = (
+            with_category(per_item, items)
+            .groupBy(MONTH, CATEGORY)
             .agg(F.sum("n_rows").alias("n_rows"), F.sum("label_sum").alias("label_sum"))
         )
+        return union_all(
+            *(
+                rows.unpivot([MONTH, "n_rows", "label_sum"], key, "column_name", "key_value")
+                for key, rows in {SHOP: per_shop, ITEM: per_item, CATEGORY: per_category}.items()
+            )
+        )
+
+    def _of_kept_shops(self, per_shop: DataFrame) -> DataFrame:
+        """Restrict rows that are unique by shop and month, so that no shop can skew the join."""
+        if self.pairs is None:
+            return per_shop
+        return per_shop.join(self.pairs.select(SHOP).distinct(), SHOP)
+
+    def _flagged_totals(self) -> DataFrame:
+        if self.pairs is None:
+            return self.totals.withColumn("kept", F.lit(True))
+        return flag_listed(self.totals, self.pairs.select(SHOP).distinct(), SHOP, "kept")
 
 
 def pair_strips(pairs: DataFrame, month: int) -> DataFrame:
@@ -133,22 +136,20 @@ def pair_strips(pairs: DataFrame, month: int) -> DataFrame:
 def expand_strips(strips: DataFrame, monthly: DataFrame, value: str = LABEL) -> DataFrame:
     """One row per cell of the strips, with their other columns and the pair's history of `value`.
 
-    The history is null for a pair that never sold. The partition count is explicit because strips
-    are small, and adaptive execution would merge them into too few tasks for what they expand to.
+    The history is null for a pair that never sold. One shuffle serves both aggregations and the
+    join, which is pinned to a merge because the optimiser takes the nested maps for small values.
     """
     keys = [ITEM, _SHOP_GROUP]
-    partitions = shuffle_partitions(strips.sparkSession)
     group_histories = (
         monthly.select(*CELL, value, _shop_group())
-        .repartition(partitions, *keys)
+        .repartition(*keys)
         .groupBy(*keys, SHOP)
         .agg(collect_history(value))
         .groupBy(keys)
         .agg(F.map_from_entries(F.collect_list(F.struct(SHOP, HISTORY))).alias("by_shop"))
     )
     return (
-        strips.repartition(partitions, *keys)
-        .join(group_histories.hint("merge"), keys, "left")
+        strips.join(group_histories.hint("merge"), keys, "left")
         .withColumn(SHOP, F.explode("shops"))
         .withColumn(HISTORY, F.try_element_at("by_shop", F.col(SHOP)))
         .drop(_SHOP_GROUP, "shops", "by_shop")

@@ -48,6 +48,16 @@ def even_borders(value: str, n_ranges: int) -> Column:
     return F.array_distinct(F.percentile_approx(value, F.expr(f"array({fractions})"), 100_000))
 
 
+def _count_below(borders: Column, value: Column) -> Column:
+    """How many of the ascending borders are below the value, by binary search."""
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(borders, count + step - 1) < value, count + step).otherwise(count)
+
+    steps = [2**power for power in reversed(range(N_RANGES.bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
+
+
 def _in_ranges(counts: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
     """Summarise each column, and number ranges of about equally many of its distinct values.
 
@@ -67,7 +77,7 @@ def _in_ranges(counts: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFr
         "column_name string, n bigint, mean double, min_value double, max_value double, "
         "borders array<double>",
     )
-    range_number = F.size(F.filter("borders", lambda border: border < F.col("value")))
+    range_number = _count_below(F.col("borders"), F.col("value"))
     ranged = counts.join(F.broadcast(summary), "column_name").withColumn("range", range_number)
     return summary.drop("borders"), ranged.drop("borders")
 
@@ -75,14 +85,14 @@ def _in_ranges(counts: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFr
 def describe_weighted(values: DataFrame, columns: list[str]) -> DataFrame:
     """Count, mean, sample deviation, range and exact interpolated quartiles of some columns.
 
-    `values` holds `column_name`, `value` and a positive `weight`, the number of rows it stands for.
+    `values` holds `column_name`, `value` and `weight`; a value's weights add up to its row count.
     Spark's exact `percentile` gathers a column's distinct values in one task. Here they are cut
     into ranges, and the weights of the ranges tell which few hold a quartile.
     """
     counts = values.groupBy("column_name", F.col("value").cast("double").alias("value")).agg(
         F.sum("weight").alias("weight")
     )
-    summary, ranged = _in_ranges(materialize(counts), columns)
+    summary, ranged = _in_ranges(materialize(counts.where(F.col("weight") > 0)), columns)
     positions = {name: fraction * (F.col("n") - 1) for name, fraction in QUARTILES.items()}
 
     def running_weight(groups: list[str], order: str) -> Column:

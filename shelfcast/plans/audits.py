@@ -173,16 +173,16 @@ FROM numbered GROUP BY ALL"""
 
 def month_index_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily rows whose month number is missing or is not backed by their date."""
-    dated = RetailTables(spark, data_dir).sales.select(
-        SALE_DATE, MONTH, *PAIR, month_number(parse_sale_date(SALE_DATE)).alias("date_month")
-    )
+    # Exploding a single date keeps the optimiser from copying the parsing into the filter.
+    day = F.explode(F.array(parse_sale_date(SALE_DATE)))
+    sales = RetailTables(spark, data_dir).sales.withColumn("day", day)
+    dated = sales.select(SALE_DATE, MONTH, *PAIR, month_number("day").alias("date_month"))
     problem = (
         F.when(F.isnull("date_month"), "bad_date")
         .when(F.isnull(MONTH), "no_month")
-        .otherwise("mismatch")
+        .when(F.col(MONTH) != F.col("date_month"), "mismatch")
     )
-    is_backed = F.coalesce(F.col(MONTH) == F.col("date_month"), F.lit(False))
-    return dated.where(~is_backed).withColumn("problem", problem)
+    return dated.withColumn("problem", problem).where(F.isnotnull("problem"))
 
 
 MONTH_INDEX_AUDIT_SQL = f"""
@@ -195,7 +195,7 @@ FROM dated WHERE problem IS NOT NULL"""
 
 
 def late_sales_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each shop's monthly units at closing and in the end, and how many labels late rows changed."""
+    """Each shop's monthly units at closing and in the end, and the labels that late rows moved."""
     late = is_late()
     totals = monthly_totals(
         RetailTables(spark, data_dir).sales,

@@ -168,7 +168,7 @@ def constant_baseline(
 ) -> DataFrame:
     """The monthly error of always forecasting one number, on observed cells and on the panel."""
     months = Panel(monthly_totals(RetailTables(spark, data_dir).sales)).by_month(
-        F.sum(squared_error(F.lit(constant), LABEL)).alias("squared_error")
+        squared_error=squared_error(F.lit(constant), LABEL)
     )
 
     def score(population: str, zero_rows: Column) -> dict:

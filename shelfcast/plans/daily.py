@@ -3,32 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.columns import CELL, LABEL, MONTH, PAIR, PRICE, SALE_DATE, TOTAL, UNITS
+from shelfcast.columns import CELL, LABEL, MONTH, PAIR, PRICE, SALE_DATE, UNITS
 from shelfcast.functions.dates import parse_sale_date
-from shelfcast.functions.values import clip, nan_to_null
-from shelfcast.operators.joins import lookup_join
-from shelfcast.operators.sales import monthly_totals
+from shelfcast.functions.values import clip, nan_to_null, or_else
+from shelfcast.operators.joins import with_group_total
 from shelfcast.plans.shared_sql import SALE_DAY, TOTALS
 from shelfcast.settings import BASE_YEAR
 from shelfcast.sources.retail import RetailTables
-from shelfcast.storage.scratch import materialize
 
 
 def daily_with_month_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every daily row beside the total of its shop, item and month; null if it lacks a key.
-
-    This is a join rather than a window, which would sort all rows of a busy cell in one task.
-    """
-    sales = RetailTables(spark, data_dir).sales
-    totals = materialize(monthly_totals(sales).drop(LABEL))
-    return lookup_join(sales, totals, CELL, weight="n_rows").select(
-        SALE_DATE,
-        MONTH,
-        *PAIR,
-        nan_to_null(PRICE).alias(PRICE),
-        nan_to_null(UNITS).alias(UNITS),
-        F.col(TOTAL).alias("month_total"),
-        clip(TOTAL).alias(LABEL),
+    """Every daily row beside the total of its shop, item and month; null if it lacks a key."""
+    sales = RetailTables(spark, data_dir).sales.withColumns(
+        {PRICE: nan_to_null(PRICE), UNITS: nan_to_null(UNITS)}
+    )
+    return with_group_total(sales, CELL, or_else(UNITS, 0.0), "month_total").select(
+        SALE_DATE, MONTH, *PAIR, PRICE, UNITS, "month_total", clip("month_total").alias(LABEL)
     )
 
 

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.jobs.encodings import encode_pairs, encode_training_rows, fit_encoder
-from shelfcast.jobs.features import monthly_labels
 from shelfcast.operators.encoding import expanding_encodings
 from shelfcast.operators.panel import Panel
+from shelfcast.operators.sales import monthly_totals
 from shelfcast.plans.shared_sql import PANEL
 from shelfcast.sources.retail import RetailTables
-from shelfcast.storage.scratch import materialize, scratch_folder
+from shelfcast.storage.scratch import scratch_folder
 
 _VALUES = f"""{PANEL},
 labelled AS (
@@ -44,7 +44,7 @@ MEAN_ENCODING_SQL = f"WITH {_FITTED} SELECT r.*, {_ENCODINGS} FROM training AS r
 def mean_encoded_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs to forecast with encodings from history; a new value gets the global mean."""
     tables = RetailTables(spark, data_dir)
-    panel = Panel(monthly_labels(tables), tables.pairs)
+    panel = Panel(monthly_totals(tables.sales), tables.pairs)
     encoder = fit_encoder(panel, tables.items, scratch_folder(spark))
     return encode_pairs(encoder, tables.pairs, tables.items)
 
@@ -58,8 +58,8 @@ FROM scoring AS r JOIN forecast_pairs USING (shop_id, item_id)"""
 def expanding_mean_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each value's encoding in each month, fitted on earlier months, so that no label leaks."""
     tables = RetailTables(spark, data_dir)
-    margins = Panel(monthly_labels(tables), tables.pairs).margins(tables.items)
-    return expanding_encodings(materialize(margins))
+    margins = Panel(monthly_totals(tables.sales), tables.pairs).margins(tables.items)
+    return expanding_encodings(margins)
 
 
 EXPANDING_MEAN_ENCODING_SQL = f"""

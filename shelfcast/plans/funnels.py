@@ -1,5 +1,7 @@
 """How many rows each step of a preparation adds or removes, and how much history pairs have."""
 
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from shelfcast.functions.values import or_else
 from shelfcast.operators.dimensions import flag_known
 from shelfcast.operators.joins import has_keys, salted_join
 from shelfcast.operators.panel import Panel
-from shelfcast.operators.sales import is_valid_sale, keyed_sales
+from shelfcast.operators.sales import is_valid_sale, keyed_sales, monthly_totals
 from shelfcast.operators.samples import is_scoring
 from shelfcast.plans.shared_sql import PANEL, SALES
 from shelfcast.settings import TIMELINE, Timeline
@@ -28,23 +30,26 @@ def feature_row_funnel(
 ) -> DataFrame:
     """The row count after each step from daily sales to the feature table, without building it."""
     tables = RetailTables(spark, data_dir)
-    history = keyed_sales(tables.sales).where(F.col(MONTH) <= timeline.last_month)
-
-    def count(rows: DataFrame) -> Column:
-        return rows.agg(F.count("*")).scalar()
-
-    kept = sum_or_zero("panel_rows")
-    warm = sum_or_zero(F.when(F.col(MONTH) >= timeline.first_training_month, F.col("panel_rows")))
-    counts = {
-        "daily": count(tables.sales),
-        "monthly": count(history.select(CELL).distinct()),
-        "panel": Panel(history).sizes().agg(sum_or_zero("panel_rows")).scalar(),
-        "scored_shops": F.col("kept"),
-        "with_pairs": F.col("kept") + count(tables.pairs),
-        "after_warmup": F.col("warm") + count(tables.pairs),
-    }
-    sizes = Panel(history, tables.pairs).sizes().agg(kept.alias("kept"), warm.alias("warm"))
-    return sizes.withColumns(counts).select(_steps({stage: F.col(stage) for stage in counts}))
+    totals = monthly_totals(tables.sales).where(F.col(MONTH) <= timeline.last_month)
+    is_warm = F.col(MONTH) >= timeline.first_training_month
+
+    def adds(rows: DataFrame, **to_stage: Column | int) -> DataFrame:
+        return rows.select([F.lit(count).alias(stage) for stage, count in to_stage.items()])
+
+    size = F.col("panel_rows")
+    parts = [
+        adds(tables.sales, daily=1),
+        adds(Panel(totals).by_month(), monthly=F.col("observed_rows"), panel=size),
+        adds(
+            Panel(totals, tables.pairs).by_month(),
+            scored_shops=size,
+            with_pairs=size,
+            after_warmup=F.when(is_warm, size),
+        ),
+        adds(tables.pairs, with_pairs=1, after_warmup=1),
+    ]
+    counts = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return counts.select(_steps({stage: sum_or_zero(stage) for stage in counts.columns}))
 
 
 FEATURE_ROW_FUNNEL_SQL = f"""

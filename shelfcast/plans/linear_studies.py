@@ -15,7 +15,7 @@ from shelfcast.models.linear import (
     linear_value,
     sums_by_month,
 )
-from shelfcast.operators.features import feature_columns, feature_rows
+from shelfcast.operators.features import feature_columns, feature_rows, materialize_features
 from shelfcast.operators.joins import lookup_join
 from shelfcast.operators.panel import Panel
 from shelfcast.operators.scaling import Scaler
@@ -62,15 +62,15 @@ def mean_encoding_ablation(
     panel = Panel(totals, tables.pairs).where_month(split.train)
     encoder = fit_encoder(panel, tables.items, scratch_folder(spark))
     months = timeline.feature_months[:-1]
-    rows = materialize(
+    rows = materialize_features(
         encoder.transform(feature_rows(totals, tables.pairs, tables.items, timeline, months))
     )
     rows = Scaler.fit(rows, plain).transform(rows)
     rows = Scaler.fit(rows.where(split.train), ENCODINGS, MIN_ENCODING_DEVIATION).transform(rows)
+    sums = sums_by_month(rows, plain + ENCODINGS, before=split.test_month)
 
     def variant(name: str, features: list[str]) -> dict:
-        model = sums_by_month(rows, features, split.test_month).fit_before(split.test_month)
-        prediction = linear_value(F.lit(model), features)
+        prediction = linear_value(F.lit(sums.fit(months[:-1], only=features)), features)
         return {
             "variant": name,
             "train_rows": F.count_if(split.train),

@@ -23,9 +23,9 @@ SKETCH_BITS = 15
 def panel_profile_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's panel size, its share of zeros, and how many totals clipping changes."""
     months = Panel(monthly_totals(RetailTables(spark, data_dir).sales)).by_month(
-        F.count_if(F.col(TOTAL) < MIN_LABEL).alias("clipped_low"),
-        F.count_if(F.col(TOTAL) > MAX_LABEL).alias("clipped_high"),
-        F.count_if(F.col(LABEL) == 0).alias("observed_zeros"),
+        clipped_low=(F.col(TOTAL) < MIN_LABEL).cast("int"),
+        clipped_high=(F.col(TOTAL) > MAX_LABEL).cast("int"),
+        observed_zeros=(F.col(LABEL) == 0).cast("int"),
     )
     zeros = F.col("filled_rows") + F.col("observed_zeros")
     return months.select(
@@ -54,7 +54,7 @@ FROM panel AS p LEFT JOIN totals USING (shop_id, item_id, date_block_num) GROUP
 
 
 def approx_panel_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's estimated shops, items, series and panel rows, from a scan without a big shuffle."""
+    """Each month's estimated shops, items, series and panel rows. Only sketches are shuffled."""
 
     def distinct(value: Column) -> Column:
         return F.hll_sketch_estimate(F.hll_sketch_agg(value, SKETCH_BITS))
@@ -86,17 +86,22 @@ def describe_columns(
         {MONTH: F.lit(timeline.target_month), LABEL: F.lit(0.0)}
     )
 
-    def weighted(column: Column | str, value: Column, weight: Column) -> dict:
-        return {"column_name": column, "value": value.cast("double"), "weight": weight}
+    def weighted(rows: DataFrame, *entries: tuple) -> DataFrame:
+        return rows.select(
+            as_rows(
+                {"column_name": column, "value": F.lit(value).cast("double"), "weight": weight}
+                for column, value, weight in entries
+            )
+        )
 
-    in_margins = weighted(F.col("column_name"), F.col("key_value"), F.col("n_rows"))
-    in_months = weighted(MONTH, F.col(MONTH), F.col("panel_rows"))
-    filled_zeros = weighted(LABEL, F.lit(0.0), F.col("filled_rows"))
+    margins, n_cells = panel.margins(tables.items), F.col("n_rows")
+    shop_margins = margins.where(F.col("column_name") == SHOP)
     values = union_all(
-        panel.margins(tables.items).select(as_rows([in_margins])),
-        panel.by_month().select(as_rows([in_months, filled_zeros])).where(F.col("weight") > 0),
-        panel.observed.select(as_rows([weighted(LABEL, F.col(LABEL), F.lit(1))])),
-        scoring.select(as_rows(weighted(name, F.col(name), F.lit(1)) for name in columns)),
+        weighted(margins, (F.col("column_name"), F.col("key_value"), n_cells)),
+        # Every cell first counts as a 0, and then each observed one moves to its real label.
+        weighted(shop_margins, (MONTH, F.col(MONTH), n_cells), (LABEL, 0, n_cells)),
+        weighted(panel.observed(), (LABEL, 0, -1), (LABEL, F.col(LABEL), 1)),
+        weighted(scoring, *((name, F.col(name), 1) for name in columns)),
     )
     return describe_weighted(values, columns)
 

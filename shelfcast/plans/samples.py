@@ -45,7 +45,7 @@ SAMPLE_TABLE_SQL = f"WITH {SAMPLES} FROM training_samples UNION ALL FROM scoring
 
 
 def priced_sample_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The samples with each scoring row priced from the adjacent months, where they have a price."""
+    """The samples with each scoring row priced from the adjacent months, if they have a price."""
     return SampleJob(RetailTables(spark, data_dir), scratch_folder(spark)).run("priced").rows
 
 

@@ -28,7 +28,7 @@ levels AS (
 
 
 def item_units(tables: RetailTables, *aggregates: Column) -> DataFrame:
-    """`units` per item and month, with the category. Summing first keeps busy items off the join."""
+    """`units` per item and month, with the category. Summed first, no item can skew the join."""
     return (
         keep_listed(valid_sales(tables.sales), tables.shops, SHOP)
         .groupBy(ITEM, MONTH)

@@ -36,7 +36,7 @@ totals AS (
 
 
 def panel_of(totals: str, prefix: str = "") -> str:
-    """`panel`, `training` (the forecast shops' part, with category) and `features` of some totals."""
+    """The `panel`, `training` (its forecast shops' part) and `features` of some totals."""
     lags = (1, 2, 3, 4, 12)
     lag_columns = ", ".join(
         f"coalesce(lag_{k}.item_cnt_month, 0) AS item_cnt_month_lag_{k}" for k in lags

@@ -69,7 +69,7 @@ FROM sales GROUP BY ALL"""
 def stream_pair_scoring(
     spark: SparkSession, data_dir: str, timeline: Timeline = TIMELINE
 ) -> DataFrame:
-    """The pairs, taken as a stream of requests and answered by a saved and reloaded linear model."""
+    """The pairs as a stream of requests, answered by a saved and reloaded linear model."""
     tables, output = RetailTables(spark, data_dir), scratch_folder(spark)
     LinearForecaster.fit(tables, timeline).save(output)
     forecaster = LinearForecaster.load(spark, output, timeline)

@@ -18,11 +18,12 @@ _HEADER = {"item": (ITEM, "bigint"), "month": (MONTH, "int"), "cnt": (TOTAL, "do
 
 def shop_store(spark: SparkSession, output: str) -> Table:
     """One folder of CSV files per shop."""
-    return Table(spark, f"{output}/shops", SHOP_FILE_SCHEMA, SHOP, CSV)
+    return Table(spark, f"{output}/shops", SHOP_FILE_SCHEMA, SHOP, CSV, rebalance=True)
 
 
 def write_shop_store(store: Table, totals: DataFrame) -> None:
-    store.replace(totals.withColumnsRenamed({column: name for name, (column, _) in _HEADER.items()}))
+    names = {column: name for name, (column, _) in _HEADER.items()}
+    store.replace(totals.withColumnsRenamed(names))
 
 
 def read_shop_store(store: Table, shops: list[int] | None = None) -> DataFrame:

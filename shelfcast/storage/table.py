@@ -46,13 +46,18 @@ class _Commit:
 
 @dataclass(frozen=True)
 class Table:
-    """A data set with a declared schema, optionally partitioned by an integer or a plain word."""
+    """A data set with a declared schema, optionally partitioned by an integer or a plain word.
+
+    Set `rebalance` where every task would otherwise write a small file to every partition. It costs
+    a shuffle, and a large partition is still split over several tasks.
+    """
 
     spark: SparkSession
     root: str
     schema: str
     partition_by: str | None = None
     file_format: FileFormat = PARQUET
+    rebalance: bool = False
 
     def version(self) -> int:
         """The number of commits so far."""
@@ -143,8 +148,7 @@ class Table:
                 for c in StructType.fromDDL(self.schema)
             ]
         )
-        if self.partition_by:
-            # Unlike a repartition, a rebalance splits a large partition over several tasks.
+        if self.rebalance:
             stored = stored.hint("rebalance", self.partition_by)
         folder = f"version={version:06d}-{uuid4().hex[:8]}"
         path = f"{self.root}/{folder}"

@@ -44,9 +44,9 @@ def neighbour_forecast_job(
     sales: DataFrame, pairs: DataFrame, output: str, timeline: Timeline = TIMELINE
 ) -> StreamJob:
     """Forecast every pair with the first batch, and later revise those that new sales touch."""
-    month = timeline.target_month
-    totals = totals_store(sales.sparkSession, output)
-    forecasts = Table(sales.sparkSession, f"{output}/neighbour_forecast", FORECAST_SCHEMA, SHOP)
+    spark, month = sales.sparkSession, timeline.target_month
+    totals = totals_store(spark, output)
+    forecasts = Table(spark, f"{output}/neighbour_forecast", FORECAST_SCHEMA, SHOP, rebalance=True)
 
     def handle(batch: DataFrame, receipt: Receipt) -> None:
         merge_sales(totals, batch, receipt)

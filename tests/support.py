@@ -2,15 +2,19 @@
 
 import os
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.storage import files
 from tests.datasets import SCHEMAS
 
 
@@ -21,6 +25,7 @@ def local_session(checkpoint_dir: str) -> SparkSession:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Pacific/Apia")
         .config("spark.driver.memory", "4g")
+        .config("spark.python.unix.domain.socket.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -31,6 +36,38 @@ def local_session(checkpoint_dir: str) -> SparkSession:
     return spark
 
 
+@contextmanager
+def spark_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+@contextmanager
+def stop_before_commit(table_name: str) -> Iterator[None]:
+    """Stop the enclosed job when it has written a table's files but not yet committed them."""
+    publish = files.publish_text
+
+    def publish_or_stop(spark: SparkSession, path: str, text: str) -> None:
+        if f"/{table_name}/_commits/" in path:
+            raise RuntimeError("stopped before the commit")
+        publish(spark, path, text)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(files, "publish_text", publish_or_stop)
+        with pytest.raises(Exception, match="stopped before the commit"):
+            yield
+
+
+def read_csv_folder(folder: str) -> pd.DataFrame:
+    return pd.concat(pd.read_csv(path) for path in sorted(Path(folder).glob("*.csv")))
+
+
 def shared_data(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
