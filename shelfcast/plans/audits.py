@@ -22,8 +22,9 @@ from shelfcast.functions.values import clip, nan_to_null
 from shelfcast.operators.dimensions import flag_listed
 from shelfcast.operators.joins import has_keys
 from shelfcast.operators.profiling import missing_values
+from shelfcast.operators.quality import with_reason
 from shelfcast.operators.sales import is_valid_sale, monthly_totals
-from shelfcast.plans.shared_sql import IS_LATE, SALE_DAY, SALES, TOTALS
+from shelfcast.plans.shared_sql import CLEAN, IS_LATE, SALE_DAY, SALES, TOTALS
 from shelfcast.sources.retail import RetailTables
 
 
@@ -139,6 +140,35 @@ SELECT problem, key_value, count(*) FILTER (is_sale) AS sales_rows,
 FROM lost WHERE key_value IS NOT NULL GROUP BY ALL"""
 
 
+def dropped_sales_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By month, the rows and net units that samples and sales reports leave out, and why.
+
+    Each row counts under its first fault, so adding these to the reports gives the raw totals.
+    """
+    tables = RetailTables(spark, data_dir)
+    return (
+        with_reason(tables.sales, tables.items, tables.shops, tables.categories)
+        .where(F.isnotnull("reason"))
+        .groupBy(MONTH, "reason")
+        .agg(F.count("*").alias("n_rows"), net_units(UNITS).alias("units"))
+    )
+
+
+DROPPED_SALES_BY_REASON_SQL = f"""
+WITH {CLEAN}, dropped AS (
+    FROM sales EXCEPT ALL SELECT * EXCLUDE (item_category_id, item_name) FROM clean)
+SELECT date_block_num,
+    CASE WHEN shop_id IS NULL OR item_id IS NULL OR date_block_num IS NULL THEN 'missing_key'
+        WHEN item_price IS NULL OR item_price <= 0 THEN 'bad_price'
+        WHEN item_cnt_day IS NULL THEN 'missing_count'
+        WHEN item_cnt_day < 0 THEN 'return'
+        WHEN shop_id NOT IN (SELECT shop_id FROM shops) THEN 'unknown_shop'
+        WHEN item_id NOT IN (SELECT item_id FROM item_catalog) THEN 'unknown_item'
+        ELSE 'unknown_category' END AS reason,
+    count(*) AS n_rows, coalesce(sum(item_cnt_day), 0) AS units
+FROM dropped GROUP BY ALL"""
+
+
 def repeated_sales_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """By shop and month, the rows that differ only in arrival time, and the units that they add.
 

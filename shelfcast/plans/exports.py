@@ -31,15 +31,19 @@ records AS (
         [nullif(trim(if(f LIKE '"%', replace(f[2:-2], '""', '"'), f), ' '), '')
             FOR f IN regexp_extract_all(line_text || ',', '{_FIELD},', 1)] AS texts
     FROM sales_csv_lines WHERE regexp_full_match(line_text, '{_FIELD}(,{_FIELD}){{5}}')),
+headers AS (FROM records WHERE line_no = 1 AND list_sort(texts) = {_NAMES}),
 named AS (
     SELECT r.line_id, r.file_name, unnest(h.texts) AS name, unnest(r.texts) AS text
-    FROM records AS r JOIN records AS h USING (file_name)
-    WHERE r.line_no > 1 AND h.line_no = 1 AND list_sort(h.texts) = {_NAMES}),
+    FROM records AS r JOIN headers AS h USING (file_name) WHERE r.line_no > 1),
 fields AS (
     SELECT *,
         if(regexp_full_match(text, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
             AND isfinite(try_cast(text AS DOUBLE)), try_cast(text AS DOUBLE), NULL) AS number,
-        if(regexp_full_match(text, '[+-]?[0-9]+'), try_cast(text AS BIGINT), NULL) AS whole
+        if(regexp_full_match(text, '[+-]?[0-9]+'), try_cast(text AS BIGINT), NULL) AS whole,
+        CASE WHEN text IS NULL OR name = 'date' THEN true
+            WHEN name = 'date_block_num' THEN try_cast(whole AS INT) IS NOT NULL
+            WHEN name IN ('shop_id', 'item_id') THEN whole IS NOT NULL
+            ELSE number IS NOT NULL END AS fits
     FROM named),
 loaded AS (
     SELECT line_id, file_name, max(text) FILTER (name = 'date') AS sale_date,
@@ -48,11 +52,7 @@ loaded AS (
         max(whole) FILTER (name = 'item_id') AS item_id,
         max(number) FILTER (name = 'item_price') AS item_price,
         max(number) FILTER (name = 'item_cnt_day') AS item_cnt_day
-    FROM fields GROUP BY line_id, file_name
-    HAVING bool_and(CASE WHEN text IS NULL OR name = 'date' THEN true
-        WHEN name = 'date_block_num' THEN try_cast(whole AS INT) IS NOT NULL
-        WHEN name IN ('shop_id', 'item_id') THEN whole IS NOT NULL
-        ELSE number IS NOT NULL END))"""
+    FROM fields GROUP BY line_id, file_name HAVING bool_and(fits))"""
 
 
 def sales_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,15 +80,35 @@ def sales_csv_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SALES_CSV_LOAD_REPORT_SQL = f"""
 WITH {EXPORTS}
-SELECT l.file_name,
-    l.file_name IN (SELECT file_name FROM records WHERE line_no = 1 AND list_sort(texts) = {_NAMES})
-        AS header_ok,
+SELECT l.file_name, l.file_name IN (SELECT file_name FROM headers) AS header_ok,
     count(*) FILTER (line_no > 1) AS data_lines,
     count(*) FILTER (line_no > 1 AND trim(line_text, ' ') = '') AS blank_lines,
     count(loaded.line_id) AS loaded_lines, data_lines - blank_lines - loaded_lines AS rejected_lines
 FROM sales_csv_lines AS l LEFT JOIN loaded ON loaded.line_id = l.line_id GROUP BY l.file_name"""
 
 
+def rejected_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that loading quarantines, with the reason, for sending back to the shops."""
+    landing = ExportLanding(spark, scratch_folder(spark))
+    landing.load(RetailTables(spark, data_dir).export_lines)
+    return landing.quarantine()
+
+
+REJECTED_EXPORT_LINES_SQL = f"""
+WITH {EXPORTS},
+faults AS (
+    SELECT line_id, bool_or(name = 'date_block_num' AND text = name) AS is_header,
+        arg_min(name, list_position({NUMERIC_COLUMNS}, name)) AS first_misfit
+    FROM fields WHERE NOT fits GROUP BY line_id)
+SELECT file_name, line_no, line_text,
+    CASE WHEN file_name NOT IN (SELECT file_name FROM headers) THEN 'bad_header'
+        WHEN is_header THEN 'repeated_header'
+        ELSE 'bad_' || coalesce(first_misfit, 'fields') END AS reason
+FROM sales_csv_lines ANTI JOIN loaded USING (line_id) LEFT JOIN faults USING (line_id)
+WHERE line_no > 1 AND trim(line_text, ' ') <> ''
+"""
+
+
 def numeric_string_stats(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Per numeric column of the exports: how many texts are numbers, and their range and mean.
 

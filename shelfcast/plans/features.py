@@ -57,7 +57,7 @@ ZERO_FILLED_PANEL_SQL = f"WITH {PANEL} FROM panel"
 def time_split_folds(
     spark: SparkSession, data_dir: str, timeline: Timeline = TIMELINE
 ) -> DataFrame:
-    """The size and mean label of both sides of every split that the forecasts are judged on.
+    """The size and mean label of both sides of every split that the forecasts are validated on.
 
     `latest` and `expanding` split the feature rows, `leave_out` the observed totals of all shops.
     """

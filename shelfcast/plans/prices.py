@@ -7,13 +7,16 @@ from shelfcast.columns import CELL, ITEM, MONTH, PAIR, PRICE
 from shelfcast.functions.aggregates import rmse
 from shelfcast.functions.history import neighbour_values, value_at
 from shelfcast.functions.values import count_present, mean_present
+from shelfcast.operators.joins import lookup_join
 from shelfcast.operators.panel import Panel, expand_strips
 from shelfcast.operators.profiling import approximate_quartiles
 from shelfcast.operators.sales import keyed_sales, monthly_valid_sales, valid_sales
-from shelfcast.operators.samples import with_found_price
+from shelfcast.operators.samples import adjacent_prices, with_found_price
 from shelfcast.operators.series import with_history
 from shelfcast.plans.shared_sql import PANEL, SALES
+from shelfcast.settings import SAMPLE_SCORING_MONTH
 from shelfcast.sources.retail import RetailTables
+from shelfcast.storage.scratch import materialize
 
 _PRICES = """
 prices AS (
@@ -49,6 +52,21 @@ SELECT shop_id, item_id, date_block_num, coalesce(own, adjacent, 0) AS item_pric
 FROM found"""
 
 
+def adjacent_month_prices(
+    spark: SparkSession, data_dir: str, month: int = SAMPLE_SCORING_MONTH
+) -> DataFrame:
+    """Each pair's prices before and after a month, to see what its imputed price rests on."""
+    return adjacent_prices(monthly_valid_sales(RetailTables(spark, data_dir).sales), month)
+
+
+ADJACENT_MONTH_PRICES_SQL = f"""
+WITH {SALES}, {_PRICES}
+SELECT shop_id, item_id, b.price AS price_before, a.price AS price_after,
+    coalesce((a.price + b.price) / 2, a.price, b.price) AS imputed_price
+FROM (FROM prices WHERE date_block_num = 31) AS b
+FULL JOIN (FROM prices WHERE date_block_num = 33) AS a USING (shop_id, item_id)"""
+
+
 def price_imputation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the adjacent months' mean price is from the real one, by month and their number."""
     prices = with_history(monthly_valid_sales(RetailTables(spark, data_dir).sales), PAIR, PRICE)
@@ -70,6 +88,29 @@ SELECT date_block_num, n_neighbours, count(*) AS n_rows, avg(price) AS mean_pric
 FROM imputed GROUP BY ALL"""
 
 
+def mistyped_prices(spark: SparkSession, data_dir: str, factor: float = 20.0) -> DataFrame:
+    """Prices that are `factor` times above or below their item's most frequent one, or more.
+
+    They pass as valid, so they distort the monthly means and the prices imputed from those.
+    """
+    sales = valid_sales(RetailTables(spark, data_dir).sales)
+    prices = materialize(sales.groupBy(ITEM, PRICE).agg(F.count("*").alias("n_rows")))
+    most_frequent = F.min_by(PRICE, F.struct(-F.col("n_rows"), PRICE))
+    usual = prices.groupBy(ITEM).agg(most_frequent.alias("usual_price"))
+    compared = lookup_join(prices, usual, [ITEM]).withColumn(
+        "ratio", F.col(PRICE) / F.col("usual_price")
+    )
+    return compared.where((F.col("ratio") >= factor) | (F.col("ratio") <= 1 / factor))
+
+
+MISTYPED_PRICES_SQL = f"""
+WITH {SALES}
+SELECT item_id, item_price, count(*) AS n_rows,
+    first(item_price) OVER (PARTITION BY item_id ORDER BY count(*) DESC, item_price) AS usual_price,
+    item_price / usual_price AS ratio
+FROM valid GROUP BY item_id, item_price QUALIFY ratio >= 20 OR ratio <= 1 / 20"""
+
+
 def approx_item_price_quartiles(
     spark: SparkSession, data_dir: str, accuracy: int = 500
 ) -> DataFrame:

@@ -93,7 +93,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Give every line its `outcome`, the typed values that could be read, and any `reason`."""
     parsed = bind_fields(lines).withColumns({f"typed_{c}": _typed(c) for c in NUMERIC_COLUMNS})
 
-    fault = F.when(~F.col("header_ok"), "bad_header").when(~F.col("well_formed"), "bad_fields")
+    fault = (
+        F.when(~F.col("header_ok"), "bad_header")
+        .when(~F.col("well_formed"), "bad_fields")
+        .when(F.col(MONTH) == F.lit(MONTH), "repeated_header")
+    )
     for column in NUMERIC_COLUMNS:
         unreadable = F.col(column).isNotNull() & F.col(f"typed_{column}").isNull()
         fault = fault.when(unreadable, f"bad_{column}")

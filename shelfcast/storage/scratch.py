@@ -1,11 +1,13 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder.
 
 They survive the loss of any executor. Each goes into a new folder of its own, which is removed
-when the application ends.
+when the application ends, or sooner within a `scratch_scope`.
 """
 
 import tempfile
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 import pyarrow as pa
@@ -17,6 +19,8 @@ from shelfcast.storage import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may leave it unset."""
@@ -31,12 +35,23 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, as a stream must."""
+    with ExitStack() as removals:
+        removals.callback(_scope.reset, _scope.set(removals))
+        yield
+
+
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder that lasts as long as the application."""
+    """Make a new folder that lasts as long as the current scope, or else the application."""
     folder = f"{shared_folder(spark).rstrip('/')}/shelfcast-{uuid4().hex}"
     file_system, path = files.resolve(spark, folder)
     file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
+    if removals := _scope.get():
+        removals.callback(file_system.delete, path, True)
+    else:
+        file_system.deleteOnExit(path)
     return folder
 
 

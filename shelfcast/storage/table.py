@@ -12,6 +12,7 @@ has one writer at a time.
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
@@ -60,9 +61,15 @@ class Table:
     rebalance: bool = False
 
     def version(self) -> int:
-        """The number of commits so far."""
-        names = files.list_names(self.spark, f"{self.root}/_commits")
-        return max((int(name.split(".")[0]) for name in names if name.endswith(".json")), default=0)
+        """The number of commits so far, found by bisection since a stream makes very many."""
+
+        def is_absent(version: int) -> bool:
+            return not files.exists(self.spark, self._commit_path(version))
+
+        limit = 1
+        while not is_absent(limit):
+            limit *= 2
+        return bisect_left(range(1, limit), True, lo=limit // 2, key=is_absent)
 
     def exists(self) -> bool:
         return self.version() > 0

@@ -3,13 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.columns import CATEGORY, CELL, RECEIVED, UNITS
-from shelfcast.functions.dates import is_late
-from shelfcast.functions.values import is_missing
-from shelfcast.operators.dimensions import flag_known
-from shelfcast.operators.joins import has_keys
+from shelfcast.columns import CATEGORY
 from shelfcast.operators.merge import upsert
-from shelfcast.operators.sales import has_valid_price
+from shelfcast.operators.quality import feed_quality, with_reason
 from shelfcast.sources.retail import SALES_SCHEMA, RetailTables
 from shelfcast.storage.scratch import materialize
 from shelfcast.storage.table import Receipt, Table
@@ -25,47 +21,19 @@ FEED_QUALITY_SCHEMA = (
 )
 
 
-def check_sales(sales: DataFrame, tables: RetailTables) -> DataFrame:
-    """Add each row's category, its `verdict`, and the first `reason` to quarantine it."""
-    reason = (
-        F.when(~has_keys(CELL), "missing_key")
-        .when(~has_valid_price(), "bad_price")
-        .when(is_missing(UNITS), "missing_count")
-        .when(F.col(UNITS) < 0, "return")
-        .when(~F.col("known_shop"), "unknown_shop")
-        .when(~F.col("known_item"), "unknown_item")
-        .when(~F.col("known_category"), "unknown_category")
-    )
-    return (
-        flag_known(sales, tables.items, tables.shops, tables.categories)
-        .withColumn("reason", reason)
-        .withColumn(VERDICT, F.when(F.isnull("reason"), CLEAN).otherwise(QUARANTINED))
-    )
-
-
 def enrichment_job(sales: DataFrame, tables: RetailTables, output: str) -> StreamJob:
     """Append every row to the clean sales or the quarantine, two partitions of one table."""
     checked = Table(tables.spark, f"{output}/checked_sales", CHECKED_SALES_SCHEMA, VERDICT)
 
     def handle(batch: DataFrame, receipt: Receipt) -> None:
         if not checked.has(receipt):
-            checked.append(check_sales(batch, tables), receipt)
+            rows = with_reason(batch, tables.items, tables.shops, tables.categories)
+            verdict = F.when(F.isnull("reason"), CLEAN).otherwise(QUARANTINED)
+            checked.append(rows.withColumn(VERDICT, verdict), receipt)
 
     return StreamJob(sales, handle, checked)
 
 
-def feed_quality(sales: DataFrame) -> DataFrame:
-    """Count rows and their faults by day of arrival. Works on a batch as on a stream."""
-    return sales.groupBy(F.col(RECEIVED).cast("date").alias("received_day")).agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(~has_keys(CELL)).alias("null_key_rows"),
-        F.count_if(~has_valid_price()).alias("bad_price_rows"),
-        F.count_if(is_missing(UNITS)).alias("missing_count_rows"),
-        F.count_if(F.col(UNITS) < 0).alias("return_rows"),
-        F.count_if(is_late()).alias("late_rows"),
-    )
-
-
 def feed_monitor_job(sales: DataFrame, output: str) -> StreamJob:
     """Keep `feed_quality` in a table. One row a day is little enough to keep as streaming state."""
     counts = Table(sales.sparkSession, f"{output}/feed_quality", FEED_QUALITY_SCHEMA)

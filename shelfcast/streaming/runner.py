@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from shelfcast.sources.retail import PAIRS_SCHEMA, SALES_SCHEMA
 from shelfcast.sources.till_exports import text_with_origin
+from shelfcast.storage.scratch import scratch_scope
 from shelfcast.storage.table import Receipt, Table
 
 
@@ -53,7 +54,7 @@ class StreamJob:
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.stream.writeStream.outputMode(self.output_mode)
-            .foreachBatch(lambda batch, number: self.handle(batch, Receipt("stream", number)))
+            .foreachBatch(self._run_batch)
             .option("checkpointLocation", f"{self.result.root}/_checkpoint")
             .trigger(**trigger)
             .start()
@@ -63,3 +64,7 @@ class StreamJob:
         """Process everything that has arrived since the last run, and return the result."""
         self.start().awaitTermination()
         return self.result.read_since(0)
+
+    def _run_batch(self, batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            self.handle(batch, Receipt("stream", number))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.merge import upsert
 from shelfcast.storage import files
-from shelfcast.storage.scratch import materialize, shared_folder
+from shelfcast.storage.scratch import materialize, scratch_folder, scratch_scope, shared_folder
 from shelfcast.storage.table import Receipt, Table
 from tests.support import rows_of
 
@@ -31,6 +31,13 @@ def test_a_table_without_a_commit_cannot_be_read(spark, tmp_path):
         Table(spark, str(tmp_path), SCHEMA).read()
 
 
+def test_the_version_is_the_number_of_commits(spark, tmp_path):
+    (tmp_path / "_commits").mkdir()
+    for version in range(1, 19):
+        (tmp_path / "_commits" / f"{version:06d}.json").touch()
+        assert Table(spark, str(tmp_path), SCHEMA).version() == version
+
+
 def test_replacing_doubles_nothing_and_leaves_earlier_readers_alone(table, frame):
     earlier = table.read()
     table.replace(frame((2, "c")))
@@ -99,6 +106,14 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in copy.inputFiles())
 
 
+def test_a_scope_removes_its_own_scratch_folders_only(spark):
+    before = scratch_folder(spark)
+    with scratch_scope():
+        inside = scratch_folder(spark)
+    after = scratch_folder(spark)
+    assert [files.exists(spark, path) for path in (before, inside, after)] == [True, False, True]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_checkpoint_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

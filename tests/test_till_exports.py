@@ -17,6 +17,7 @@ def test_each_kind_of_line_has_its_outcome(spark):
         "03.08.2015,31,20,17,-1,-2": ("loaded", None),
         '"a,b",,"", +7 ,1e2,.5': ("loaded", None),
         "  ": ("blank", None),
+        f" {HEADER}": ("rejected", "repeated_header"),
         "03.08.2015,31,20": ("rejected", "bad_fields"),
         '"03.08.2015","31","20","17","5","1': ("rejected", "bad_fields"),
         "03.08.2015,1O,20,17,5,1": ("rejected", "bad_date_block_num"),
