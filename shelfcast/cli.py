@@ -28,6 +28,10 @@ Command = Callable[[RetailTables, Namespace], dict]
 STREAMS = ["totals", "panel", "neighbours", "enrich", "monitor", "exports", "scoring"]
 
 
+def _folder(path: str) -> str:
+    return path.rstrip("/")
+
+
 def _timeline(args: Namespace) -> Timeline:
     return Timeline(args.target_month, args.first_training_month)
 
@@ -75,7 +79,7 @@ def _deliver(tables: RetailTables, args: Namespace) -> dict:
     """Merge the input's sales, as one delivery, into the stored totals and features."""
     store = deliveries.totals_store(tables.spark, args.output)
     merged = deliveries.merge_sales(store, tables.sales, Receipt(args.delivery))
-    refreshed = deliveries.refresh_features(tables, args.output, _timeline(args))
+    refreshed = deliveries.refresh_features(tables, args.output, _timeline(args), args.rebuild)
     return {"merged": merged, **refreshed.report}
 
 
@@ -136,8 +140,8 @@ def build_parser() -> ArgumentParser:
     def add(name: str, command: Command, dated: bool = False) -> ArgumentParser:
         job = jobs.add_parser(name, help=command.__doc__, description=command.__doc__)
         job.set_defaults(command=command)
-        job.add_argument("--input", required=True, help="folder of the input tables")
-        job.add_argument("--output", required=True, help="folder for the job's outputs")
+        job.add_argument("--input", required=True, type=_folder, help="folder of the input tables")
+        job.add_argument("--output", required=True, type=_folder, help="folder for the outputs")
         if dated:
             job.add_argument("--target-month", type=int, default=TIMELINE.target_month)
             job.add_argument(
@@ -169,6 +173,7 @@ def build_parser() -> ArgumentParser:
 
     job = add("deliver", _deliver, dated=True)
     job.add_argument("--delivery", required=True, help="a name by which repeats are recognised")
+    job.add_argument("--rebuild", action="store_true", help="the pairs or the catalogue changed")
 
     add("backlog", _backlog)
     add("fit-linear", _fit_linear, dated=True)

@@ -11,7 +11,6 @@ from shelfcast.operators.merge import accumulate
 from shelfcast.operators.sales import monthly_totals, with_label
 from shelfcast.settings import TIMELINE, Timeline
 from shelfcast.sources.retail import RetailTables
-from shelfcast.storage.scratch import small_frame
 from shelfcast.storage.table import Receipt, Table
 
 LAST_RECEIVED = "last_received_at"
@@ -20,9 +19,6 @@ TOTALS_SCHEMA = (
     f"{LAST_RECEIVED} timestamp_ntz"
 )
 
-# Tables that are derived from the stored totals note under this name which version they reflect.
-TOTALS_SOURCE = "monthly_totals"
-
 
 def totals_store(spark: SparkSession, output: str) -> Table:
     return Table(spark, f"{output}/monthly_totals", TOTALS_SCHEMA, MONTH, rebalance=True)
@@ -47,13 +43,15 @@ def merge_sales(store: Table, sales: DataFrame, receipt: Receipt) -> bool:
     return accumulate(store, totals, _combine_totals, receipt)
 
 
-def months_to_catch_up(totals: Table, derived: Table) -> tuple[list[int], Receipt]:
+def months_to_catch_up(
+    totals: Table, derived: Table, source: str = "monthly totals"
+) -> tuple[list[int], Receipt]:
     """The months whose totals a derived table has yet to reflect, and its receipt for doing so.
 
     This also finds the work of a run that stopped after merging its totals.
     """
-    changed = totals.partitions_since(derived.progress(TOTALS_SOURCE) or 0)
-    return sorted(map(int, changed)), Receipt(TOTALS_SOURCE, totals.version())
+    changed = totals.partitions_since(derived.progress(source) or 0)
+    return sorted(map(int, changed)), Receipt(source, totals.version())
 
 
 def changed_rows(old: DataFrame, new: DataFrame, timeline: Timeline = TIMELINE) -> DataFrame:
@@ -68,23 +66,24 @@ def changed_rows(old: DataFrame, new: DataFrame, timeline: Timeline = TIMELINE)
     )
 
 
-def refresh_features(tables: RetailTables, output: str, timeline: Timeline = TIMELINE) -> JobResult:
+def refresh_features(
+    tables: RetailTables, output: str, timeline: Timeline = TIMELINE, rebuild: bool = False
+) -> JobResult:
     """Bring the stored feature table up to the stored totals, and return the rows that changed.
 
-    Only months whose totals changed, and those that read them as a lag, are built again. The pairs
-    and the catalogue must be the same as before.
+    Only months whose totals changed, and those that read them as a lag, are built again. A new
+    timeline replaces the whole table, as does `rebuild`, which new pairs or categories call for.
     """
     totals = totals_store(tables.spark, output)
     features = feature_store(tables.spark, output, timeline)
-    changed, receipt = months_to_catch_up(totals, features)
+    changed, receipt = months_to_catch_up(totals, features, f"monthly totals for {timeline}")
 
-    months = timeline.feature_months
-    old = small_frame(tables.spark, [], features.schema)
-    if features.exists():
+    months, write = timeline.feature_months, features.replace
+    if not rebuild and features.progress(receipt.source) is not None:
         months = [m for m in months if any(m - lag in changed for lag in (0, *timeline.lags))]
-        old = features.read(months)
+        write = features.replace_partitions
+    old = features.read(months, missing_ok=True)
     if months:
-        rows = feature_rows(totals.read(), tables.pairs, tables.items, timeline, months)
-        features.replace_partitions(rows, receipt)
+        write(feature_rows(totals.read(), tables.pairs, tables.items, timeline, months), receipt)
     changes = changed_rows(old, features.read(months), timeline)
     return finish("feature refresh", changes, rebuilt_months=months)

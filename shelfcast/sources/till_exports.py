@@ -33,10 +33,11 @@ def number_lines(text: DataFrame) -> DataFrame:
     """Number the rows of `text_with_origin` within their file, from 1.
 
     A split is read in order by one task, so a line's number is its place in the split plus the
-    length of the file's earlier splits. No file is sorted.
+    length of the file's earlier splits. No file is sorted. The places are stored first, because a
+    second scan might be split differently.
     """
     split = ["file_name", "file_block_start"]
-    placed = text.withColumn("place", F.monotonically_increasing_id())
+    placed = materialize(text.withColumn("place", F.monotonically_increasing_id()))
     up_to_split = Window.partitionBy("file_name").orderBy("file_block_start")
     shifts = (
         placed.groupBy(split)

@@ -92,10 +92,13 @@ class Table:
         names = files.list_names(self.spark, self.root)
         return [f"{self.root}/{n}" for n in names if n.startswith("version=") and n not in used]
 
-    def read(self, partitions: Iterable[int | str] | None = None) -> DataFrame:
-        """The current rows, or just some partitions. Later commits do not change the frame."""
+    def read(self, partitions: Iterable | None = None, missing_ok: bool = False) -> DataFrame:
+        """The current rows, or just some partitions. Later commits do not change the frame.
+
+        A table without any commit is an error, or with `missing_ok` has no rows.
+        """
         commit = self._commit()
-        if commit.version == 0:
+        if commit.version == 0 and not missing_ok:
             raise FileNotFoundError(f"{self.root} holds no finished output")
         if partitions is None:
             return self._load(commit.folders)
@@ -103,7 +106,7 @@ class Table:
         return self._load([folder for folder in commit.folders if _partition(folder) in wanted])
 
     def read_since(self, version: int) -> DataFrame:
-        """The current rows that were written after the given version; none for a new table."""
+        """The current rows that were written after the given version."""
         return self._load(self._folders_since(version))
 
     def partitions_since(self, version: int) -> set[str]:

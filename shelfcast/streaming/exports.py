@@ -8,7 +8,6 @@ from shelfcast.functions.aggregates import net_units
 from shelfcast.jobs.exports import ExportLanding
 from shelfcast.operators.joins import has_keys
 from shelfcast.sources.till_exports import number_lines
-from shelfcast.storage.scratch import materialize
 from shelfcast.storage.table import Receipt, Table
 from shelfcast.streaming.runner import StreamJob
 
@@ -34,7 +33,7 @@ def export_folder_job(text: DataFrame, output: str) -> StreamJob:
     shop_units = Table(text.sparkSession, f"{output}/shop_units", SHOP_UNITS_SCHEMA)
 
     def handle(batch: DataFrame, _: Receipt) -> None:
-        landing.load(materialize(number_lines(batch)))
+        landing.load(number_lines(batch))
         landing.feed(shop_units, _summarise, _combine)
 
     return StreamJob(text, handle, shop_units)

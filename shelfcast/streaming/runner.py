@@ -63,7 +63,7 @@ class StreamJob:
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived since the last run, and return the result."""
         self.start().awaitTermination()
-        return self.result.read_since(0)
+        return self.result.read(missing_ok=True)
 
     def _run_batch(self, batch: DataFrame, number: int) -> None:
         with scratch_scope():

@@ -8,11 +8,12 @@ from shelfcast.columns import CELL, LABEL, TOTAL
 from shelfcast.functions.dates import received_before
 from shelfcast.jobs.deliveries import merge_sales, refresh_features, totals_store
 from shelfcast.jobs.features import feature_store
-from shelfcast.plans.features import FEATURE_TABLE_SQL
+from shelfcast.plans.features import FEATURE_TABLE_SQL, feature_table
 from shelfcast.plans.streams import STREAM_MONTHLY_TOTALS_SQL
+from shelfcast.settings import Timeline
 from shelfcast.sources.retail import TILL_SCHEMA, RetailTables
 from shelfcast.storage.table import Receipt
-from tests.support import assert_matches_sql, rows_of, stop_before_commit
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, stop_before_commit
 
 
 @pytest.fixture
@@ -67,3 +68,11 @@ def test_a_late_sale_rebuilds_only_the_months_that_read_it(spark, hand_dir, tmp_
     changes, report = refresh_features(tables, output)
     assert report["rebuilt_months"] == [22, 23, 24, 25, 26, 34]
     assert rows_of(changes, *CELL, "change") == [(1, 10, 22, "update"), (1, 10, 34, "update")]
+
+
+def test_a_new_target_month_replaces_the_whole_feature_table(spark, hand_dir, tmp_path, store):
+    tables, output, earlier = RetailTables(spark, hand_dir), str(tmp_path), Timeline(33)
+    merge_sales(store, tables.sales, Receipt("history"))
+    refresh_features(tables, output)
+    refresh_features(tables, output, earlier)
+    assert_same_rows(feature_store(spark, output).read(), feature_table(spark, hand_dir, earlier))
