@@ -67,7 +67,9 @@ def _neighbours(tables: RetailTables, args: Namespace) -> dict:
 
 def _pooled(tables: RetailTables, args: Namespace) -> dict:
     """Write the neighbour submission that falls back on an item's other shops."""
-    return neighbours.run_pooled_forecast(tables, args.output, _timeline(args), args.suffix).report
+    return neighbours.run_pooled_forecast(
+        tables, args.output, _timeline(args), args.suffix, args.median
+    ).report
 
 
 def _encode(tables: RetailTables, args: Namespace) -> dict:
@@ -168,6 +170,7 @@ def build_parser() -> ArgumentParser:
 
     job = add("pooled", _pooled, dated=True)
     job.add_argument("--suffix", default="", help="added to the submission's name")
+    job.add_argument("--median", action="store_true", help="fall back on the median, not the mean")
 
     add("encode", _encode)
 

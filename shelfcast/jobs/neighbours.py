@@ -6,10 +6,10 @@ from shelfcast.jobs.result import JobResult, finish, gather
 from shelfcast.operators.neighbours import (
     backtest_predictions,
     backtest_summary,
-    forecast_with_item_fallback,
     neighbour_forecast,
     support_shares,
 )
+from shelfcast.operators.pools import forecast_with_item_fallback
 from shelfcast.operators.sales import monthly_totals
 from shelfcast.settings import TIMELINE, Timeline
 from shelfcast.sources.retail import RetailTables
@@ -51,10 +51,14 @@ def run_neighbour_forecast(
 
 
 def run_pooled_forecast(
-    tables: RetailTables, output: str, timeline: Timeline = TIMELINE, suffix: str = ""
+    tables: RetailTables,
+    output: str,
+    timeline: Timeline = TIMELINE,
+    suffix: str = "",
+    median: bool = False,
 ) -> JobResult:
     """Forecast with the item's other shops as a fallback, and write `submission<suffix>`."""
-    totals = monthly_totals(tables.sales)
-    forecast = materialize(forecast_with_item_fallback(totals, tables.pairs, timeline.target_month))
+    totals, month = monthly_totals(tables.sales), timeline.target_month
+    forecast = materialize(forecast_with_item_fallback(totals, tables.pairs, month, median))
     submission = write_submission(forecast, output, suffix)
     return finish("pooled forecast", forecast, submission=submission)

@@ -1,6 +1,6 @@
 """Joins and group totals that stay balanced when one key holds a large share of the rows."""
 
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
 from typing import Literal
 
@@ -26,8 +26,8 @@ def has_keys(keys: list[str]) -> Column:
 
 
 def union_all(*frames: DataFrame) -> DataFrame:
-    """Append frames by column name, keeping repeats."""
-    return reduce(DataFrame.unionByName, frames)
+    """Append frames by column name, keeping repeats. A column that a frame lacks is null there."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
 
 
 def _busiest(per_key: DataFrame) -> DataFrame:

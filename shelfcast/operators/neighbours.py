@@ -3,10 +3,10 @@
 It works on observed monthly labels only. A month without sales rows is skipped, not taken for 0.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.columns import CELL, ID, ITEM, LABEL, MONTH, PAIR, PREDICTION
+from shelfcast.columns import CELL, ID, LABEL, MONTH, PAIR, PREDICTION
 from shelfcast.functions.aggregates import rmse, share
 from shelfcast.functions.history import neighbour_offsets, neighbour_values
 from shelfcast.functions.values import count_present, mean_present, or_else
@@ -69,24 +69,6 @@ def neighbour_forecast(
     )
 
 
-def forecast_with_item_fallback(
-    totals: DataFrame, pairs: DataFrame, month: int, reach: int = NEIGHBOUR_REACH
-) -> DataFrame:
-    """Like `neighbour_forecast`, but a pair without observations borrows its item's elsewhere."""
-    source = F.when(F.col("pair_n") > 0, "pair").when(F.col("item_n") > 0, "item")
-    return (
-        pairs.join(means_around(totals, PAIR, month, "pair", reach), PAIR, "left")
-        .join(means_around(totals, [ITEM], month, "item", reach), ITEM, "left")
-        .select(
-            ID,
-            *PAIR,
-            F.coalesce("pair_mean", "item_mean", F.lit(DEFAULT_FORECAST)).alias(LABEL),
-            source.otherwise("default").alias("source"),
-            F.coalesce("pair_n", "item_n", F.lit(0)).alias("n_used"),
-        )
-    )
-
-
 def held_out_rows(totals: DataFrame, months: list[int], reach: int) -> DataFrame:
     """The observations of some months, each with the part of its history that is within reach."""
     within_reach = totals.where(F.col(MONTH).between(min(months) - reach, max(months) + reach))
@@ -122,54 +104,3 @@ def backtest_summary(predictions: DataFrame) -> DataFrame:
     )
     together = folds.agg(F.collect_list(F.struct(*folds.columns)).alias("folds"), *error_spread())
     return together.select(F.inline("folds"), "rmse_mean", "rmse_std")
-
-
-def item_pools(
-    totals: DataFrame, pairs: DataFrame, month: int, reach: int = NEIGHBOUR_REACH
-) -> DataFrame:
-    """For an item and month, how often (`n`) each label occurs around it in all shops.
-
-    Labels are counted before they are handed to the neighbouring months, so a pool has a row per
-    distinct label and month rather than per shop. Rows with `asked` set carry no label; they mark
-    the pools to report: every item's observed months, and `month` for the items of the pairs.
-    """
-    counts = totals.groupBy(ITEM, MONTH, LABEL).agg(F.count("*").alias("n"))
-    is_own_month = F.col("offset") == 0
-    spread = (
-        counts.withColumn("offset", F.explode(F.lit([0, *neighbour_offsets(reach)])))
-        .select(
-            ITEM,
-            F.try_add(MONTH, "offset").alias(MONTH),
-            F.when(~is_own_month, F.col(LABEL)).alias(LABEL),
-            F.when(~is_own_month, F.col("n")).alias("n"),
-            is_own_month.alias("asked"),
-        )
-    )
-    to_forecast = pairs.select(ITEM, F.lit(month).alias(MONTH), F.lit(True).alias("asked"))
-    return spread.unionByName(to_forecast.distinct(), allowMissingColumns=True)
-
-
-def _summarise_pools(pools: DataFrame, statistic: Column, name: str) -> DataFrame:
-    return (
-        pools.groupBy(ITEM, MONTH)
-        .agg(
-            or_else(F.sum("n"), 0).alias("n_pooled"),
-            or_else(statistic, DEFAULT_FORECAST).alias(name),
-            F.bool_or("asked").alias("asked"),
-        )
-        .where("asked")
-        .drop("asked")
-    )
-
-
-def pooled_means(pools: DataFrame) -> DataFrame:
-    """The size and plain mean of each of the `item_pools`."""
-    return _summarise_pools(pools, F.sum(F.col(LABEL) * F.col("n")) / F.sum("n"), "pooled_mean")
-
-
-def pooled_medians(pools: DataFrame) -> DataFrame:
-    """The size and median of each of the `item_pools`; of two middle values, the upper one."""
-    pool = Window.partitionBy(ITEM, MONTH)
-    past_middle = 2 * F.sum("n").over(pool.orderBy(LABEL)) > F.sum("n").over(pool)
-    upper_half = pools.withColumn("upper", F.when(past_middle, F.col(LABEL)))
-    return _summarise_pools(upper_half, F.min("upper"), "pooled_median")

@@ -1,7 +1,5 @@
 """How many rows each step of a preparation adds or removes, and how much history pairs have."""
 
-from functools import partial, reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from shelfcast.columns import CELL, ID, ITEM, MONTH, PAIR, SHOP
 from shelfcast.functions.aggregates import as_rows, sum_or_zero
 from shelfcast.functions.values import or_else
 from shelfcast.operators.dimensions import flag_known
-from shelfcast.operators.joins import has_keys, salted_join
+from shelfcast.operators.joins import has_keys, salted_join, union_all
 from shelfcast.operators.panel import Panel
 from shelfcast.operators.sales import is_valid_sale, keyed_sales, monthly_totals
 from shelfcast.operators.samples import is_scoring
@@ -37,7 +35,7 @@ def feature_row_funnel(
         return rows.select([F.lit(count).alias(stage) for stage, count in to_stage.items()])
 
     size = F.col("panel_rows")
-    parts = [
+    counts = union_all(
         adds(tables.sales, daily=1),
         adds(Panel(totals).by_month(), monthly=F.col("observed_rows"), panel=size),
         adds(
@@ -47,8 +45,7 @@ def feature_row_funnel(
             after_warmup=F.when(is_warm, size),
         ),
         adds(tables.pairs, with_pairs=1, after_warmup=1),
-    ]
-    counts = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    )
     return counts.select(_steps({stage: sum_or_zero(stage) for stage in counts.columns}))
 
 

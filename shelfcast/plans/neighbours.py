@@ -8,14 +8,8 @@ from shelfcast.functions.history import neighbour_values
 from shelfcast.functions.values import clip, count_present, mean_present
 from shelfcast.jobs.neighbours import run_neighbour_forecast, run_pooled_forecast
 from shelfcast.operators.dimensions import with_category
-from shelfcast.operators.neighbours import (
-    item_pools,
-    neighbour_forecast,
-    neighbour_mean,
-    pooled_means,
-    pooled_medians,
-    support_shares,
-)
+from shelfcast.operators.neighbours import neighbour_forecast, neighbour_mean, support_shares
+from shelfcast.operators.pools import item_pools, pooled_means, pooled_medians
 from shelfcast.operators.recursion import forecast_ahead
 from shelfcast.operators.sales import monthly_totals
 from shelfcast.operators.series import fill_gaps, histories, with_history

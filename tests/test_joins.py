@@ -28,8 +28,9 @@ def lookup(spark):
 
 
 def largest_task_share(rows) -> float:
+    """Planned afresh without adaptive execution, which would merge such small tasks into one."""
     with spark_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
-        sizes = rows.rdd.glom().map(len).collect()
+        sizes = rows.select("*").rdd.glom().map(len).collect()
     return max(sizes) / sum(sizes)
 
 

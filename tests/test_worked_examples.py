@@ -7,6 +7,7 @@ from shelfcast.columns import CELL, LABEL, MONTH, PRICE, SHOP, TOTAL
 from shelfcast.jobs.features import build_features
 from shelfcast.operators.encoding import Smoothing
 from shelfcast.operators.features import lag_columns
+from shelfcast.operators.pools import forecast_with_item_fallback
 from shelfcast.operators.sales import monthly_totals
 from shelfcast.operators.scaling import Scaler
 from shelfcast.plans import backtests, features, neighbours, samples, series
@@ -89,6 +90,18 @@ def test_item_pools(spark, hand_dir):
     assert neighbours.item_neighbour_median(spark, hand_dir).where(pool).first().pooled_median == 5
 
 
+@pytest.mark.parametrize("median, item_11", [(False, 4), (True, 5)])
+def test_a_pair_without_sales_falls_back_on_its_items_pool(spark, hand_dir, median, item_11):
+    tables = RetailTables(spark, hand_dir)
+    forecast = forecast_with_item_fallback(monthly_totals(tables.sales), tables.pairs, 34, median)
+    assert rows_of(forecast, "id", LABEL, "source", "n_used")[2:] == [
+        (2, item_11, "item", 3),
+        (3, 0, "pair", 1),
+        (4, 0.5, "default", 0),
+        (5, 6, "item", 1),
+    ]
+
+
 def test_the_backtest_errors(spark, hand_dir):
     folds = backtests.neighbour_backtest(spark, hand_dir).orderBy(MONTH).collect()
     assert [fold.rmse for fold in folds] == pytest.approx([9.905806, 5.884301, 9.041571])
