@@ -84,7 +84,7 @@ class SampleJob:
         )
         samples = combine_samples(monthly, tables.pairs, self.scoring_month)
         return meter.watch(
-            keep_known(samples, tables.items, tables.shops, tables.categories),
+            keep_known(samples, tables.items, tables.shops, tables.categories, daily=False),
             matched_training_rows=F.count_if(~is_scoring()),
             matched_scoring_rows=F.count_if(is_scoring()),
         )

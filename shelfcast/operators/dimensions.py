@@ -1,4 +1,8 @@
-"""Matching sales and pairs with the shop, item and category lists."""
+"""Matching sales and pairs with the shop, item and category lists.
+
+One shop or category can dominate any table. One item can dominate only daily rows: in monthly rows
+and pairs it has at most a row per shop and month, so there an ordinary join is balanced.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,24 +19,29 @@ def drop_name_columns(dimension: DataFrame, key: str) -> DataFrame:
 
 
 def with_category(rows: DataFrame, items: DataFrame) -> DataFrame:
-    """Attach the category and keep every row; an unlisted or unclassified item gets category 0.
-
-    Meant for monthly rows and pairs, where an item has at most a row per shop and month.
-    """
+    """Attach the category to monthly rows or pairs; 0 for an unlisted or unclassified item."""
     return rows.join(items.select(ITEM, CATEGORY), ITEM, "left").withColumn(
         CATEGORY, or_else(CATEGORY, UNKNOWN_CATEGORY)
     )
 
 
-def keep_listed(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+def _plain_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+    return rows.join(lookup, keys, how)
+
+
+def keep_listed(rows: DataFrame, dimension: DataFrame, key: str, skewed: bool = True) -> DataFrame:
     """Keep the rows whose key the dimension lists, and attach its columns other than names."""
-    return lookup_join(rows, drop_name_columns(dimension, key), [key], "inner")
+    join = lookup_join if skewed else _plain_join
+    return join(rows, drop_name_columns(dimension, key), [key], "inner")
 
 
-def flag_listed(rows: DataFrame, dimension: DataFrame, key: str, flag: str) -> DataFrame:
+def flag_listed(
+    rows: DataFrame, dimension: DataFrame, key: str, flag: str, skewed: bool = True
+) -> DataFrame:
     """Like `keep_listed`, but keep all rows and tell in `flag` which would stay."""
+    join = lookup_join if skewed else _plain_join
     listed = drop_name_columns(dimension, key).withColumn(flag, F.lit(True))
-    return lookup_join(rows, listed, [key]).withColumn(flag, F.col(flag).isNotNull())
+    return join(rows, listed, [key], "left").withColumn(flag, F.col(flag).isNotNull())
 
 
 def classified_items(items: DataFrame, categories: DataFrame) -> DataFrame:
@@ -41,16 +50,17 @@ def classified_items(items: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def keep_known(
-    rows: DataFrame, items: DataFrame, shops: DataFrame, categories: DataFrame
+    rows: DataFrame, items: DataFrame, shops: DataFrame, categories: DataFrame, daily: bool = True
 ) -> DataFrame:
     """Keep the rows whose shop, item and category are all listed, and attach the category."""
-    return keep_listed(keep_listed(rows, shops, SHOP), classified_items(items, categories), ITEM)
+    rows = keep_listed(rows, shops, SHOP)
+    return keep_listed(rows, classified_items(items, categories), ITEM, skewed=daily)
 
 
 def flag_known(
-    rows: DataFrame, items: DataFrame, shops: DataFrame, categories: DataFrame
+    rows: DataFrame, items: DataFrame, shops: DataFrame, categories: DataFrame, daily: bool = True
 ) -> DataFrame:
     """Attach the category, and the flags `known_shop`, `known_item` and `known_category`."""
     rows = flag_listed(rows, shops, SHOP, "known_shop")
-    rows = flag_listed(rows, items, ITEM, "known_item")
+    rows = flag_listed(rows, items, ITEM, "known_item", skewed=daily)
     return flag_listed(rows, categories, CATEGORY, "known_category")

@@ -1,5 +1,8 @@
 """The rows that models train on and predict: panel cells and pairs with their calendar lags."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,19 +43,19 @@ def cells_with_history(
     pairs: DataFrame,
     months: list[int],
     timeline: Timeline = TIMELINE,
-    items: DataFrame | None = None,
+    per_item: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """The forecast shops' panel cells in the given months, with label and history.
 
-    The target month consists of the pairs, with the placeholder label 0. Given the catalogue, rows
-    also get their category, which is joined before the cells are expanded.
+    The target month consists of the pairs, with the placeholder label 0. `per_item` can add columns
+    that do not depend on the shop; it runs on the strips, before they are expanded.
     """
     past = [month for month in months if month <= timeline.last_month]
     strips = Panel(totals, pairs).where_month(F.col(MONTH).isin(past)).strips()
     if timeline.target_month in months:
         strips = strips.unionByName(pair_strips(pairs, timeline.target_month))
-    if items is not None:
-        strips = with_category(strips, items)
+    if per_item is not None:
+        strips = per_item(strips)
     cells = expand_strips(strips, _totals_behind(totals, months, timeline))
     return cells.withColumns({LABEL: lagged(0), "observed": value_at(0).isNotNull()})
 
@@ -76,7 +79,7 @@ def feature_rows(
 ) -> DataFrame:
     """The feature table, or some months of it. `observed` is false for the added zero rows."""
     months = timeline.feature_months if months is None else months
-    cells = cells_with_history(totals, pairs, months, timeline, items)
+    cells = cells_with_history(totals, pairs, months, timeline, partial(with_category, items=items))
     return with_features(cells, timeline).select(*feature_table_columns(timeline), "observed")
 
 

@@ -30,6 +30,11 @@ def union_all(*frames: DataFrame) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
 
 
+def is_small(lookup: DataFrame) -> bool:
+    """Count a narrow table's rows to see whether it may be broadcast."""
+    return lookup.count() <= MAX_BROADCAST_ROWS
+
+
 def _busiest(per_key: DataFrame) -> DataFrame:
     """The rows with the highest `n_facts`, fixed so that every use sees the same keys."""
     return materialize(per_key.orderBy(F.desc("n_facts")).limit(MAX_HOT_KEYS).drop("n_facts"))
@@ -52,7 +57,7 @@ def lookup_join(
     The look-up table is counted first, so it should be cheap to read. A small one is broadcast. Of
     a large one only the rows of the busiest keys are, and the other facts take an ordinary join.
     """
-    if lookup.count() <= MAX_BROADCAST_ROWS:
+    if is_small(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
     hot = _busiest(lookup.join(facts.groupBy(keys).agg(F.count("*").alias("n_facts")), keys))
     settled, others = _split_off(facts, hot, keys, how)

@@ -67,7 +67,7 @@ def sample_row_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
         for flag in ("known_item", "known_shop", "known_category"):
             left = left & F.col(flag)
             counts[flag] = F.count_if(left)
-        flagged = flag_known(rows, tables.items, tables.shops, tables.categories)
+        flagged = flag_known(rows, tables.items, tables.shops, tables.categories, daily=False)
         return flagged.select(F.lit(side).alias("side"), _steps(counts))
 
     cells = tables.sales.groupBy(CELL).agg(

@@ -1,12 +1,14 @@
 """Experiments with the linear model: its training rows, its features, its penalty and its scope."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.columns import ID, LABEL, MONTH, PAIR, PREDICTION, SHOP
+from shelfcast.columns import HISTORY, ID, LABEL, MONTH, PAIR, PREDICTION, SHOP
 from shelfcast.functions.aggregates import as_rows, rmse
 from shelfcast.functions.values import or_else
-from shelfcast.jobs.encodings import ENCODINGS, fit_encoder
+from shelfcast.jobs.encodings import ENCODINGS, encode_items, fit_encoder
 from shelfcast.jobs.features import model_inputs, monthly_labels
 from shelfcast.models.linear import (
     COEFFICIENTS,
@@ -15,7 +17,12 @@ from shelfcast.models.linear import (
     linear_value,
     sums_by_month,
 )
-from shelfcast.operators.features import feature_columns, feature_rows, materialize_features
+from shelfcast.operators.features import (
+    cells_with_history,
+    feature_columns,
+    materialize_features,
+    with_features,
+)
 from shelfcast.operators.joins import lookup_join
 from shelfcast.operators.panel import Panel
 from shelfcast.operators.scaling import Scaler
@@ -62,9 +69,10 @@ def mean_encoding_ablation(
     panel = Panel(totals, tables.pairs).where_month(split.train)
     encoder = fit_encoder(panel, tables.items, scratch_folder(spark))
     months = timeline.feature_months[:-1]
-    rows = materialize_features(
-        encoder.transform(feature_rows(totals, tables.pairs, tables.items, timeline, months))
-    )
+    per_item = partial(encode_items, encoder, tables.items)
+    cells = cells_with_history(totals, tables.pairs, months, timeline, per_item)
+    encoded = with_features(encoder.transform(cells, [SHOP]), timeline)
+    rows = materialize_features(encoded.drop(HISTORY))
     rows = Scaler.fit(rows, plain).transform(rows)
     rows = Scaler.fit(rows.where(split.train), ENCODINGS, MIN_ENCODING_DEVIATION).transform(rows)
     sums = sums_by_month(rows, plain + ENCODINGS, before=split.test_month)

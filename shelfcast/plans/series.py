@@ -37,9 +37,16 @@ def item_units(tables: RetailTables, *aggregates: Column) -> DataFrame:
     )
 
 
+def _clean_units(tables: RetailTables) -> DataFrame:
+    """Units with all their keys. If the catalogue needs a shuffle, they are summed before it."""
+    daily = is_small(tables.items)
+    rows = valid_sales(tables.sales) if daily else monthly_valid_sales(tables.sales)
+    return keep_known(rows, tables.items, tables.shops, tables.categories, daily)
+
+
 def _units_by_level(tables: RetailTables) -> DataFrame:
     """The series of all three levels, from one scan."""
-    clean = keep_known(valid_sales(tables.sales), tables.items, tables.shops, tables.categories)
+    clean = _clean_units(tables)
     levels = {"shop": SHOP, "item": ITEM, "category": CATEGORY}
     keys = as_rows({"level": level, "key_value": F.col(key)} for level, key in levels.items())
     return (
@@ -49,8 +56,7 @@ def _units_by_level(tables: RetailTables) -> DataFrame:
 
 def shop_monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shop's units by month."""
-    tables = RetailTables(spark, data_dir)
-    clean = keep_known(valid_sales(tables.sales), tables.items, tables.shops, tables.categories)
+    clean = _clean_units(RetailTables(spark, data_dir))
     return clean.groupBy(SHOP, MONTH).agg(F.sum(UNITS).alias("units"))
 
 
