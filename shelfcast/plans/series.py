@@ -11,8 +11,9 @@ from shelfcast.columns import CATEGORY, ITEM, MONTH, SHOP, UNITS
 from shelfcast.functions.aggregates import as_rows
 from shelfcast.functions.history import lagged
 from shelfcast.operators.dimensions import classified_items, keep_known, keep_listed
+from shelfcast.operators.joins import is_small
 from shelfcast.operators.ranking import first_keys
-from shelfcast.operators.sales import valid_sales
+from shelfcast.operators.sales import monthly_valid_sales, valid_sales
 from shelfcast.operators.series import with_history
 from shelfcast.plans.shared_sql import CLEAN
 from shelfcast.sources.retail import RetailTables
