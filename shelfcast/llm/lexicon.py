@@ -1,7 +1,8 @@
-"""Log-odds of words in toxic against clean documents, smoothed by a Dirichlet prior.
+"""Log-odds of words in toxic against clean documents, smoothed by Dirichlet priors.
 
-A word's *terms* are the word itself and its first few letters. Inflections of one insult share a
-stem, so a form that no labelled document holds still gets the stem's score.
+The priors form two levels. A *stem*, the first few letters of words, is drawn towards the corpus as
+a whole, and a word towards its stem. So an inflection that no labelled document holds inherits its
+stem's score, while a harmless word that merely begins like an insult is cleared by its own counts.
 """
 
 import math
@@ -15,20 +16,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm import arrays
+from shelfcast.llm.calibration import sigmoid
+from shelfcast.llm.frames import join_side
 from shelfcast.llm.text import ALPHANUMERIC, chunks, split_words
 from shelfcast.storage.scratch import materialize
 
-STEM_LENGTHS = (4, 5, 6, 7, 8)
-STEM_MARK = "*"
+STEM_LENGTHS = [4, 5, 6, 7, 8]
 
 # Beyond ASCII, and so not yet split off.
 TYPOGRAPHIC_MARKS = "“”„‘’«»‹›¡¿…–—·。、，！？"
 
 # Words that are only a little more frequent in toxic documents mark their subject or language.
-MIN_LOG_ODDS = 2.0
+MIN_LOG_ODDS = 1.5
 
 N_FOLDS = 5
-COUNTING_BYTES = 8 << 20
+COUNTING_BYTES = 4 << 20
 
 _CELLS = [f"fold_{fold}_label_{label}" for fold in range(N_FOLDS) for label in (0, 1)]
 
@@ -47,50 +49,67 @@ class Words(NamedTuple):
         return cls(codes, pc.utf8_trim(pc.utf8_lower(spellings), TYPOGRAPHIC_MARKS), words.offsets)
 
 
-class Lexicon(NamedTuple):
-    """The terms that speak for toxicity, and the negative log-odds that all other words share."""
+class Scored(NamedTuple):
+    """Words or stems with their log-odds."""
 
     terms: pa.Array
     log_odds: np.ndarray
+
+    def of(self, terms: pa.Array) -> np.ndarray:
+        places = pc.index_in(terms, self.terms).fill_null(-1).to_numpy()
+        return np.append(self.log_odds, np.nan)[places]
+
+    def of_stems(self, words: pa.Array) -> np.ndarray:
+        """For each word, the log-odds of its most telling stem, or 0."""
+        found = [self.of(pc.utf8_slice_codeunits(words, 0, n)) for n in STEM_LENGTHS]
+        return np.fmax.reduce(found, initial=0)
+
+
+class Lexicon(NamedTuple):
+    """What speaks for toxicity, and the negative log-odds that all other words share."""
+
+    words: Scored
+    stems: Scored
     background: float
 
     def scores(self, words: Words) -> np.ndarray:
-        """For each word, the log-odds of its most telling term."""
-        stems = (pc.utf8_slice_codeunits(words.vocabulary, 0, n) for n in STEM_LENGTHS)
-        marked = (pc.binary_join_element_wise(stem, STEM_MARK, "") for stem in stems)
-        places = pc.index_in(pa.concat_arrays([words.vocabulary, *marked]), self.terms)
-        found = np.append(self.log_odds, self.background)[places.fill_null(-1).to_numpy()]
-        return found.reshape(1 + len(STEM_LENGTHS), -1).max(axis=0)[words.codes]
+        own = self.words.of(words.vocabulary)
+        scores = np.where(np.isnan(own), self.stems.of_stems(words.vocabulary), own)
+        return np.where(scores >= MIN_LOG_ODDS, scores, self.background)[words.codes]
 
 
 class TermCounts(NamedTuple):
-    """Counts by fold and label: of each candidate term, and of all words."""
+    """Counts by fold and label: of the candidate words and stems, and of all words."""
 
-    terms: pa.Array
-    counts: np.ndarray
+    words: pa.Table
+    stems: pa.Table
     totals: np.ndarray
-    n_distinct_words: int
+    min_evidence: float
 
     def lexicon(self, prior: float, without_fold: int | None = None) -> Lexicon:
-        """Keep the terms whose excess in toxic documents is beyond chance among so many words.
-
-        The Dirichlet prior gives each term `prior` made-up occurrences, shared between the labels
-        as all words are. So a rare term's log-odds shrink towards 0.
-        """
+        """`prior` is the number of made-up occurrences by which a term follows the level above."""
         folds = np.arange(N_FOLDS) != without_fold
-        counts, totals = self.counts[:, folds].sum(axis=1), self.totals[folds].sum(axis=0) + 1
-        shares = totals / totals.sum()
-        expected = counts.sum(axis=1, keepdims=True) * shares
-        ratios = np.divide(counts, expected, out=np.ones_like(expected), where=counts > 0)
-        evidence = (counts * np.log(ratios)).sum(axis=1)
+        totals = self.totals[folds].sum(axis=0) + 1
+        base = math.log(totals[1] / totals[0])
 
-        rates = (counts + prior * shares) / totals
-        log_odds = np.log(rates[:, 1] / rates[:, 0])
-        kept = (evidence >= math.log(self.n_distinct_words + 1)) & (log_odds >= MIN_LOG_ODDS)
-        whole = kept & ~pc.ends_with(self.terms, STEM_MARK).to_numpy(zero_copy_only=False)
-        rest = 1 - counts[whole].sum(axis=0) / totals
-        background = min(math.log(rest[1] / rest[0]), -1 / totals[1])
-        return Lexicon(self.terms.filter(kept), log_odds[kept], background)
+        def estimate(table: pa.Table, inherited: np.ndarray | float) -> tuple[Scored, np.ndarray]:
+            """The terms that inherit a score or earn one beyond chance, and their summed counts."""
+            counts = np.column_stack([table[cell].to_numpy() for cell in _CELLS])
+            counts = counts.reshape(-1, N_FOLDS, 2)[:, folds].sum(axis=1)
+            expected = counts.sum(axis=1, keepdims=True) * totals / totals.sum()
+            ratios = np.divide(counts, expected, out=np.ones_like(expected), where=counts > 0)
+            significant = (counts * np.log(ratios)).sum(axis=1) >= self.min_evidence
+
+            toxic = prior * sigmoid(base + inherited)
+            log_odds = np.log((counts[:, 1] + toxic) / (counts[:, 0] + prior - toxic)) - base
+            kept = (inherited > 0) | (significant & (log_odds >= MIN_LOG_ODDS))
+            terms = table["term"].combine_chunks().filter(kept)
+            return Scored(terms, log_odds[kept]), counts[kept].sum(axis=0)
+
+        stems, _ = estimate(self.stems, 0.0)
+        words, mass = estimate(self.words, stems.of_stems(self.words["term"].combine_chunks()))
+        rest = 1 - mass / totals
+        return Lexicon(words, stems, min(math.log(rest[1] / rest[0]), -1 / totals[1]))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,13 +120,13 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         word, doc = np.divmod(pairs[arrays.run_offsets(pairs)[:-1]], len(docs))
         cell = (2 * docs["fold"].to_numpy() + docs["label"].to_numpy()).astype(np.int64)
         size = len(words.vocabulary)
-        counts = np.bincount(cell[doc] * size + word, minlength=2 * N_FOLDS * size)
-        columns = counts.reshape(2 * N_FOLDS, size).astype(np.int32)
+        counts = np.bincount(cell[doc] * size + word, minlength=len(_CELLS) * size)
+        columns = counts.reshape(len(_CELLS), size).astype(np.int32)
         yield pa.record_batch([words.vocabulary, *columns], ["term", *_CELLS])
 
 
 def count_terms(training: DataFrame, max_terms: int) -> TermCounts:
-    """Count every term of the rows (`text`, `fold`, `label`), and fetch the most promising ones.
+    """Count all words of the rows (`text`, `fold`, `label`), and fetch the promising terms.
 
     A word counts once per document, so one long rant does not condemn its whole vocabulary.
     """
@@ -116,17 +135,28 @@ def count_terms(training: DataFrame, max_terms: int) -> TermCounts:
     words = materialize(training.mapInArrow(_count_words, schema).groupBy("term").agg(*sums))
     n_words, *totals = words.agg(F.count("*"), *sums).first()
     totals = np.reshape(totals, (N_FOLDS, 2))
-
+    # Among so many words, about one reaches this log-likelihood ratio by chance.
+    min_evidence = math.log(n_words + 1)
+
+    # Half the final demands, so that the lexicons without one fold find their terms as well.
+    n_clean, n_toxic = (sum(map(F.col, _CELLS[label::2])) for label in (0, 1))
+    odds = (totals[:, 1].sum() + 1) / (totals[:, 0].sum() + 1)
+    excess = n_toxic * F.log(F.try_divide(n_toxic * (1 + 1 / odds), n_clean + n_toxic))
+    is_skewed = n_toxic > n_clean * odds * math.exp(MIN_LOG_ODDS / 2)
+    promising = is_skewed & (excess > min_evidence / 2)
+
+    # A stem speaks for unseen forms, so its most toxic word is left out of its counts.
+    stems_of_term = F.array(*(F.left("term", F.lit(n)) for n in STEM_LENGTHS))
+    rank = n_toxic + F.hash("term") / 2.0**33
     stems = (
-        words.withColumn("n", F.explode(F.lit(list(STEM_LENGTHS))))
-        .where(F.length("term") >= F.col("n"))
-        .groupBy(F.concat(F.left("term", "n"), F.lit(STEM_MARK)).alias("term"))
-        .agg(*sums)
+        words.where(F.length("term") >= min(STEM_LENGTHS))
+        .withColumn("stem", F.explode(F.array_distinct(stems_of_term)))
+        .groupBy("stem")
+        .agg(*((F.sum(cell) - F.max_by(cell, rank)).alias(cell) for cell in _CELLS))
     )
-    n_toxic, n_all = sum(map(F.col, _CELLS[1::2])), sum(map(F.col, _CELLS))
-    expected = n_all * ((totals[:, 1].sum() + 1) / (totals.sum() + 2))
-    promising = words.union(stems).where((n_toxic > 1) & (n_toxic > expected))
-    excess = n_toxic * F.log(n_toxic / expected)
-    best = promising.orderBy(excess.desc(), "term").limit(max_terms).toArrow()
-    counts = np.column_stack([best[cell].to_numpy() for cell in _CELLS]).reshape(-1, N_FOLDS, 2)
-    return TermCounts(best["term"].combine_chunks(), counts, totals, n_words)
+    stems = join_side(stems.where(promising).orderBy(excess.desc(), "stem").limit(max_terms))
+    heirs = words.withColumn("stem", F.explode(stems_of_term)).join(stems, "stem", "left_semi")
+    wanted = words.where(promising).union(heirs.select(words.columns)).distinct()
+    frequent = wanted.orderBy((n_clean + n_toxic).desc(), "term").limit(max_terms)
+    stems = stems.withColumnRenamed("stem", "term")
+    return TermCounts(frequent.toArrow(), stems.toArrow(), totals, min_evidence)

@@ -19,14 +19,21 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm import arrays
 from shelfcast.llm.calibration import PlattScaling
-from shelfcast.llm.frames import hash_sample, id_and_text, join_side, one_row_per_id, whole_text
+from shelfcast.llm.frames import attach, hash_sample, id_and_text, one_row_per_id, whole_text
+from shelfcast.llm.jaccard import Banding, band_hashes
 from shelfcast.llm.lexicon import N_FOLDS, Lexicon, Words, count_terms
 from shelfcast.llm.segments import ExtremeValueLaw, Segment, maximal_segments
-from shelfcast.llm.text import chunk_slices, map_chunks
+from shelfcast.llm.text import chunk_slices, in_chunks, map_chunks
 
 # A passage is significant if a clean text of the same length has fewer than this many as good.
 MAX_E_VALUE = 0.1
 
+# A word that comes again within so many words is an echo, and no further evidence.
+ECHO_WORDS = 30
+
+# Catches nearly all pairs of texts that share 80% of their word triples.
+COPY_BANDING = Banding(n_bands=8, n_rows=3)
+
 SCORING_BYTES = 4 << 20
 
 PASSAGES_TYPE = "array<struct<start: long, end: long, score: double, e_value: double>>"
@@ -42,11 +49,19 @@ class Passages(NamedTuple):
     n_words: np.ndarray
 
 
+def _hits(words: Words, scores: np.ndarray) -> np.ndarray:
+    """The places of the words that score above 0 and are no echo."""
+    hits = np.flatnonzero(scores > 0)
+    hits = hits[np.argsort(words.codes[hits], kind="stable")]
+    text = np.searchsorted(words.offsets, hits, "right")
+    again = (np.diff(words.codes[hits]) == 0) & (np.diff(text) == 0)
+    return np.sort(np.delete(hits, np.flatnonzero(again & (np.diff(hits) <= ECHO_WORDS)) + 1))
+
+
 def find_passages(lexicon: Lexicon, texts: pa.Array) -> Passages:
     words = Words.of(texts)
     scores = lexicon.scores(words)
-    hits = np.flatnonzero(scores > 0)
-    found = []
+    hits, found = _hits(words, scores), []
     for text, (first, end) in enumerate(pairwise(np.searchsorted(hits, words.offsets).tolist())):
         if first < end:
             places, gains = hits[first:end] - words.offsets[text], scores[hits[first:end]]
@@ -104,6 +119,27 @@ def _calibrate(held_out: pa.Table) -> tuple[ExtremeValueLaw, PlattScaling]:
     return law, PlattScaling.fit(evidence, toxic)
 
 
+def _distinct_examples(labelled: DataFrame) -> DataFrame:
+    """`doc_id` and `label` of the documents that come first in all of a few MinHash bands.
+
+    A much-copied rant would otherwise make each of its rare words look like an insult.
+    """
+
+    @F.arrow_udf("array<long>")
+    def bands(texts: pa.Array) -> pa.Array:
+        return in_chunks(partial(band_hashes, COPY_BANDING, 3, 0), texts)
+
+    return (
+        labelled.select("doc_id", "label", F.explode(bands("text")).alias("band"))
+        .groupBy("label", "band")
+        .agg(F.min("doc_id").alias("doc_id"))
+        .groupBy("doc_id", "label")
+        .count()
+        .where(F.col("count") == COPY_BANDING.n_bands)
+        .drop("count")
+    )
+
+
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -114,14 +150,16 @@ def fit_toxicity(
     """Learn from the whole texts of at most `max_labels` documents, chosen by a hash of their ids.
 
     `labels` has `doc_id` and `toxic`, 0 or 1. Null labels are ignored, and in a conflict toxic
-    wins. Without any toxic example the model finds nothing toxic. It holds at most `max_terms`
-    terms; `prior` is the weight of the Dirichlet prior, in occurrences per term.
+    wins. Near copies count once and texts without words not at all. Without any toxic example the
+    model finds nothing toxic. It holds at most `max_terms` words and as many stems; `prior` is the
+    weight of the Dirichlet priors, in occurrences per term.
     """
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
     known = known.agg(F.max(F.col("toxic").cast("boolean")).cast("int").alias("label"))
-    training = id_and_text(docs).join(join_side(hash_sample(known, max_labels)), "doc_id")
-    # By text, so that a document is never scored with the counts of its own copy.
-    training = training.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(N_FOLDS)))
+    texts = id_and_text(docs)
+    examples = _distinct_examples(attach(texts, hash_sample(known, max_labels), how="inner"))
+    fold = F.pmod(F.hash("doc_id"), F.lit(N_FOLDS))
+    training = attach(texts, examples, how="inner").withColumn("fold", fold)
 
     counts = count_terms(training, max_terms)
     score = partial(_held_out_scores, [counts.lexicon(prior, fold) for fold in range(N_FOLDS)])
