@@ -11,6 +11,7 @@ text as empty, and gives no rows for no rows. All but the last return just `DOCU
 """
 
 import argparse
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,9 @@ from shelfcast.llm.mixing import balance_corpus
 from shelfcast.llm.packing import assemble_sequences, pack_documents
 from shelfcast.llm.queries import toxicity_model
 from shelfcast.llm.toxicity import score_toxicity
-from shelfcast.storage.scratch import materialize
+from shelfcast.storage.scratch import scratch_folder, scratch_scope
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -64,7 +67,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return pack_documents(docs, max_tokens=2048)
 
 
-STAGES = [
+STAGES: list[tuple[str, Stage]] = [
     ("toxicity", drop_toxic),
     ("line_dedup", drop_boilerplate),
     ("ngram_jaccard_join", drop_near_duplicates),
@@ -73,11 +76,19 @@ STAGES = [
 ]
 
 
+def _written(stage: Stage, spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """A stage's result, read back. The stage's own intermediate tables are removed at once."""
+    path = f"{scratch_folder(spark)}/rows"
+    with scratch_scope():
+        stage(spark, docs, sf_dir).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents and return the packed pieces."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = _written(stage, spark, docs, sf_dir)
     return docs
 
 
