@@ -11,7 +11,7 @@ return few rows.
 import io
 import math
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +24,7 @@ from shelfcast.llm import arrays
 from shelfcast.llm.frames import id_and_text
 from shelfcast.llm.text import chunks, map_chunks
 from shelfcast.llm.wand import SCORE_STEP, Bm25, Searcher, Shard, term_counts
-from shelfcast.storage.scratch import materialize, small_frame
+from shelfcast.storage.scratch import materialize, scratch_folder, scratch_scope, small_frame
 
 SHARD_BYTES = 16 << 20
 WAVE_GROWTH = 8
@@ -32,6 +32,7 @@ WAVE_GROWTH = 8
 _ARRAYS_SCHEMA = ", ".join(f"{name} binary" for name in Shard._fields)
 _SHARD_SCHEMA = f"shard_id long, n_docs long, n_words long, {_ARRAYS_SCHEMA}"
 _HIT_SCHEMA = "query_id long, doc_id long, score double"
+_RANKED_SCHEMA = f"{_HIT_SCHEMA}, rank int"
 
 
 class SearchIndex(NamedTuple):
@@ -132,7 +133,7 @@ def _search_block(block: tuple, waves: list[DataFrame], bm25: Bm25, k: int) -> D
     spark, query_ids = waves[0].sparkSession, block[0]
     shipped, floors = spark.sparkContext.broadcast(block), np.full(len(query_ids), SCORE_STEP)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
-    best = small_frame(spark, [], f"{_HIT_SCHEMA}, rank int")
+    best = small_frame(spark, [], _RANKED_SCHEMA)
     for shards in waves:
         last = best.where(F.col("rank") == k).toArrow()
         floors[np.searchsorted(query_ids, last["query_id"].to_numpy())] = last["score"].to_numpy()
@@ -170,11 +171,13 @@ def search(
     n_terms = n_words and terms.agg(F.sum(F.size("terms"))).first()[0]
     n_blocks = math.ceil((n_terms or 0) / block_terms)
 
-    results = [small_frame(queries.sparkSession, [], f"{_HIT_SCHEMA}, rank int")]
-    waves = list(_waves(index.shards, n_shards))
+    spark, waves = queries.sparkSession, list(_waves(index.shards, n_shards))
+    results = scratch_folder(spark)
     for number in range(n_blocks):
         in_block = F.pmod(F.xxhash64("query_id"), F.lit(n_blocks)) == number
         block = _load_block(terms.where(in_block & (F.size("terms") > 0)), index, n_docs)
         if len(block[0]):
-            results.append(_search_block(block, waves, Bm25(n_words / n_docs, k1, b), k))
-    return reduce(DataFrame.union, results)
+            with scratch_scope():
+                best = _search_block(block, waves, Bm25(n_words / n_docs, k1, b), k)
+                best.write.parquet(results, mode="append")
+    return spark.read.schema(_RANKED_SCHEMA).parquet(results)

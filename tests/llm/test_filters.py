@@ -47,7 +47,7 @@ def length(label):
 
 @pytest.mark.usefixtures("no_broadcasts")
 def test_licences_are_found_by_name_and_by_edited_notice(spark):
-    edited = notice("mit").replace("free of charge, ", "").replace("person", "kind old soul")
+    edited = notice("mit").replace("free of charge, ", "").replace("person ", "kind old soul ")
     texts = [
         "cc-BY, CC\nby é mit  License; apache licensed, MITé License, cc",
         f"Some words first. {edited} and more",

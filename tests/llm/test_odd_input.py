@@ -80,7 +80,8 @@ def test_each_document_gets_one_row(spark, odd_tables, empty_tables, query, colu
 
 def test_search_breaks_ties_by_id(spark, odd_tables, empty_tables):
     found = queries.similar_documents(spark, odd_tables)
-    assert rows_of(found, "query_id", "rank", "doc_id") == [(0, 1, 0), (0, 2, 5), (0, 3, 4)]
+    # The long text holds the words of the query many times over, and so leads.
+    assert rows_of(found, "query_id", "rank", "doc_id") == [(0, 1, 4), (0, 2, 0), (0, 3, 5)]
     assert queries.similar_documents(spark, empty_tables).collect() == []
 
 

@@ -13,7 +13,6 @@ from shelfcast.llm import queries
 from shelfcast.llm.frames import read_table
 from shelfcast.llm.license_templates import FAMILY_NAMES
 from shelfcast.llm.pii.candidates import KINDS
-from shelfcast.storage.scratch import materialize
 from tests.llm.corpora import by_id
 from tests.llm.test_pii import plain_rule_spans
 from tests.support import assert_same_rows, rows_of, shared_data, statement_of
@@ -95,13 +94,13 @@ def test_held_out_labels_influence_no_score(spark, folder, tmp_path):
 
 
 def test_each_stage_of_the_pipeline_takes_effect(spark, folder, texts, monkeypatch):
-    results = []
+    results, written = [], corpus_pipeline._written
 
-    def recorded(frame):
-        results.append(materialize(frame))
+    def recorded(*arguments):
+        results.append(written(*arguments))
         return results[-1]
 
-    monkeypatch.setattr(corpus_pipeline, "materialize", recorded)
+    monkeypatch.setattr(corpus_pipeline, "_written", recorded)
     pieces = corpus_pipeline.run(spark, folder)
     polite, trimmed, distinct, mixed = map(by_id, results[:-1])
 
