@@ -60,18 +60,24 @@ def one_vs_rest(train: pd.DataFrame, test: pd.DataFrame) -> np.ndarray:
     return classes[np.argmax(scores, axis=0)]
 
 
-def greedy_tree(x: np.ndarray, y: np.ndarray, depth: int, min_leaf_rows: int) -> np.ndarray:
-    """The fitted values of a regression tree that tries every threshold of every feature."""
-    best_error, best_side = y.var() * len(y), None
-    for column in x.T if depth else ():
-        for threshold in np.unique(column):
-            left = column <= threshold
-            if min(left.sum(), (~left).sum()) >= min_leaf_rows:
-                error = y[left].var() * left.sum() + y[~left].var() * (~left).sum()
-                if error < best_error:
-                    best_error, best_side = error, left
-    fitted = np.full(len(y), y.mean())
-    if best_side is not None:
-        for side in (best_side, ~best_side):
-            fitted[side] = greedy_tree(x[side], y[side], depth - 1, min_leaf_rows)
+def greedy_tree(x: np.ndarray, y: np.ndarray, max_leaves: int, min_leaf_rows: int) -> np.ndarray:
+    """The fitted values of a tree that always makes the best split of any leaf at any threshold."""
+
+    def with_best_split(rows: np.ndarray) -> tuple:
+        best = 0.0, rows, None
+        for column in x[rows].T:
+            for threshold in np.unique(column):
+                sides = rows[column <= threshold], rows[column > threshold]
+                if min(map(len, sides)) >= min_leaf_rows:
+                    gain = y[rows].var() * len(rows) - sum(y[s].var() * len(s) for s in sides)
+                    best = (gain, rows, sides) if gain > best[0] else best
+        return best
+
+    leaves = [with_best_split(np.arange(len(y)))]
+    while len(leaves) < max_leaves and leaves[-1][0] > 0:
+        leaves += map(with_best_split, leaves.pop()[2])
+        leaves.sort(key=lambda leaf: leaf[0])
+    fitted = np.empty(len(y))
+    for _, rows, _ in leaves:
+        fitted[rows] = y[rows].mean()
     return fitted
