@@ -7,7 +7,7 @@ from shelfcast.columns import CATEGORY, CELL, LABEL, MONTH, RECEIVED, TOTAL
 from shelfcast.jobs.features import CELL_SCHEMA, feature_store
 from shelfcast.jobs.result import JobResult, finish
 from shelfcast.operators.features import feature_rows, lag_columns
-from shelfcast.operators.merge import accumulate
+from shelfcast.operators.merge import Ledger
 from shelfcast.operators.sales import monthly_totals, with_label
 from shelfcast.settings import TIMELINE, Timeline
 from shelfcast.sources.retail import RetailTables
@@ -20,8 +20,10 @@ TOTALS_SCHEMA = (
 )
 
 
-def totals_store(spark: SparkSession, output: str) -> Table:
-    return Table(spark, f"{output}/monthly_totals", TOTALS_SCHEMA, MONTH, rebalance=True)
+def totals_store(spark: SparkSession, output: str) -> Ledger:
+    """The label is clipped anew from the whole total, so a return can bring it below the cap."""
+    table = Table(spark, f"{output}/monthly_totals", TOTALS_SCHEMA, MONTH, rebalance=True)
+    return Ledger(table, _combine_totals)
 
 
 def _combine_totals(parts: DataFrame) -> DataFrame:
@@ -33,25 +35,15 @@ def _combine_totals(parts: DataFrame) -> DataFrame:
     return with_label(combined)
 
 
-def merge_sales(store: Table, sales: DataFrame, receipt: Receipt) -> bool:
-    """Add daily sales to the stored totals, unless the receipt shows that they are in already.
-
-    The label is clipped anew from the whole total, so a return can bring it back below the cap.
-    """
+def delivery_totals(sales: DataFrame) -> DataFrame:
+    """What some daily sales add to the stored totals."""
     received = F.col(RECEIVED) if RECEIVED in sales.columns else F.lit(None).cast("timestamp_ntz")
-    totals = monthly_totals(sales, F.max(received).alias(LAST_RECEIVED))
-    return accumulate(store, totals, _combine_totals, receipt)
+    return monthly_totals(sales, F.max(received).alias(LAST_RECEIVED))
 
 
-def months_to_catch_up(
-    totals: Table, derived: Table, source: str = "monthly totals"
-) -> tuple[list[int], Receipt]:
-    """The months whose totals a derived table has yet to reflect, and its receipt for doing so.
-
-    This also finds the work of a run that stopped after merging its totals.
-    """
-    changed = totals.partitions_since(derived.progress(source) or 0)
-    return sorted(map(int, changed)), Receipt(source, totals.version())
+def merge_sales(store: Ledger, sales: DataFrame, receipt: Receipt) -> bool:
+    """Add daily sales to the stored totals, unless the receipt shows that they are in already."""
+    return store.add(delivery_totals(sales), receipt)
 
 
 def changed_rows(old: DataFrame, new: DataFrame, timeline: Timeline = TIMELINE) -> DataFrame:
@@ -76,7 +68,9 @@ def refresh_features(
     """
     totals = totals_store(tables.spark, output)
     features = feature_store(tables.spark, output, timeline)
-    changed, receipt = months_to_catch_up(totals, features, f"monthly totals for {timeline}")
+    receipt = Receipt(f"monthly totals for {timeline}", totals.table.version())
+    # This also finds the work of a run that stopped after merging its totals.
+    changed = set(map(int, totals.table.partitions_since(features.progress(receipt.source) or 0)))
 
     months, write = timeline.feature_months, features.replace
     if not rebuild and features.progress(receipt.source) is not None:

@@ -7,39 +7,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.columns import CELL, MONTH, UNITS
+from shelfcast.functions.aggregates import sum_or_zero
 from shelfcast.jobs.features import CELL_SCHEMA
-from shelfcast.operators.dimensions import flag_listed
+from shelfcast.operators.joins import lookup_join, union_all
 from shelfcast.operators.merge import accumulate
 from shelfcast.operators.sales import monthly_valid_sales, with_mean_price
 from shelfcast.sources.retail import TILL_SCHEMA
 from shelfcast.sources.till_exports import (
-    BLANK,
     EXPORT_COLUMNS,
-    HEADER,
     LINE_COLUMNS,
     LOADED,
     OUTCOME,
     REJECTED,
     parse_lines,
 )
+from shelfcast.storage.scratch import materialize
 from shelfcast.storage.table import Receipt, Table
 
 LANDING_SCHEMA = (
     f"file_name string, line_no bigint, line_text string, reason string, {TILL_SCHEMA}, "
-    f"{OUTCOME} string"
+    f"digest bigint, {OUTCOME} string"
 )
 MONTHLY_SALES_SCHEMA = (
     f"{CELL_SCHEMA}, n_rows bigint, backlog_rows bigint, item_price double, item_cnt_day double, "
     "price_sum double"
 )
 
+# The partition of the landing that has a row per file, with the digest of its content.
+_MANIFEST = "file"
+
+# What a load does with a file.
+NEW, REPLACED, UNCHANGED = "new", "replaced", "unchanged"
+
 
 @dataclass(frozen=True)
 class ExportLanding:
     """Every line of every loaded export, stored by its outcome.
 
-    The typed sales and the quarantine are partitions of one table, so they are committed together,
-    and the table itself tells which files have been loaded.
+    The typed sales, the quarantine and the list of loaded files are partitions of one table, so
+    they are committed together.
     """
 
     spark: SparkSession
@@ -55,25 +61,78 @@ class ExportLanding:
     def quarantine(self) -> DataFrame:
         return self.table.read([REJECTED]).select(*LINE_COLUMNS, "reason")
 
-    def load(self, lines: DataFrame) -> None:
-        """Parse and store whole files. A file whose name has been loaded before is skipped."""
-        if self.table.exists():
-            # Loaded lines need not be searched, since their file has a header.
-            known = self.table.read([HEADER, BLANK, REJECTED]).select("file_name").distinct()
-            lines = flag_listed(lines, known, "file_name", "known").where(~F.col("known"))
-        raw_text = F.when(F.col(OUTCOME) != LOADED, F.col("line_text"))
-        self.table.append(parse_lines(lines).withColumn("line_text", raw_text))
+    def by_file(self) -> DataFrame:
+        """Each file's `loaded` and `rejected` rows as they are stored now, and its `units`."""
+        is_loaded = F.col(OUTCOME) == LOADED
+        return (
+            self.table.read([_MANIFEST, LOADED, REJECTED])
+            .groupBy("file_name")
+            .agg(
+                F.count_if(is_loaded).alias("loaded"),
+                F.count_if(F.col(OUTCOME) == REJECTED).alias("rejected"),
+                sum_or_zero(F.when(is_loaded, F.col(UNITS))).alias("units"),
+            )
+        )
+
+    def load(self, lines: DataFrame) -> DataFrame:
+        """Parse and store whole files, and return each `file_name` with the `action` taken.
+
+        A file that was loaded before is skipped if its content is the same. Otherwise its new lines
+        replace the old ones, for which only the earlier deliveries that hold it are written again.
+        """
+        digest = F.bit_xor(F.xxhash64("line_no", "line_text")).alias("digest")
+        delivery = F.element_at(F.split(F.input_file_name(), "/"), -3).alias("delivery")
+        known = self.table.read([_MANIFEST], missing_ok=True)
+        known = known.select("file_name", F.col("digest").alias("known_digest"), delivery)
+        action = (
+            F.when(F.isnull("known_digest"), NEW)
+            .when(F.col("known_digest") == F.col("digest"), UNCHANGED)
+            .otherwise(REPLACED)
+        )
+        offered = lines.groupBy("file_name").agg(digest).join(known, "file_name", "left")
+        offered = materialize(offered.withColumn("action", action))
+        fresh = offered.where(F.col("action") != UNCHANGED)
+        deliveries = {delivery for (delivery,) in fresh.select("delivery").distinct().collect()}
+        if deliveries or not self.table.exists():
+            stale = [part for part in self.table.parts() if part.split("/")[0] in deliveries]
+            self.table.append(self._rows_after(lines, fresh, stale), instead_of=stale)
+        return offered.select("file_name", "action")
 
     def feed(
         self,
         target: Table,
         summarise: Callable[[DataFrame], DataFrame],
-        combine: Callable[[DataFrame], DataFrame],
+        keys: list[str],
+        sums: list[str],
+        derive: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> None:
-        """Summarise the sales that an aggregate table has not seen yet, and add them to it."""
+        """Bring a table of `sums`, `n_rows` among them, up to date with the loaded sales.
+
+        Sales that it has not seen are added, and those that have been replaced are taken off.
+        """
+
+        def combine(parts: DataFrame) -> DataFrame:
+            summed = parts.groupBy(keys).agg(*(F.sum(name).alias(name) for name in sums))
+            return derive(summed.where("n_rows > 0"))
+
         receipt = Receipt("till_exports", self.table.version())
-        unseen = self.table.read_since(target.progress(receipt.source) or 0)
-        accumulate(target, summarise(unseen.where(F.col(OUTCOME) == LOADED)), combine, receipt)
+        seen, is_loaded = target.progress(receipt.source) or 0, F.col(OUTCOME) == LOADED
+        added = summarise(self.table.read_since(seen).where(is_loaded))
+        removed = summarise(self.table.read_removed_since(seen).where(is_loaded))
+        changes = added.unionByName(removed.withColumns({name: -F.col(name) for name in sums}))
+        accumulate(target, changes, combine, receipt)
+
+    def _rows_after(self, lines: DataFrame, fresh: DataFrame, stale: list[str]) -> DataFrame:
+        """The fresh files' lines and digests, and what the stale parts hold of other files."""
+        marks = fresh.select("file_name", "action")
+        parsed = parse_lines(lookup_join(lines, marks, ["file_name"], "inner"))
+        raw_text = F.when(F.col(OUTCOME) != LOADED, F.col("line_text"))
+        manifest = fresh.withColumn(OUTCOME, F.lit(_MANIFEST))
+        rows = [parsed.withColumn("line_text", raw_text), manifest]
+        if stale:
+            marked = lookup_join(self.table.read_parts(stale), marks, ["file_name"])
+            rows.append(marked.where(F.isnull("action")))
+        return union_all(*rows)
 
 
 def monthly_sales_store(spark: SparkSession, output: str) -> Table:
@@ -84,17 +143,13 @@ def _summarise_backlog(sales: DataFrame) -> DataFrame:
     return monthly_valid_sales(sales).withColumn("backlog_rows", F.col("n_rows"))
 
 
-def _combine_monthly_sales(parts: DataFrame) -> DataFrame:
-    summed = ["n_rows", "backlog_rows", "price_sum", UNITS]
-    return with_mean_price(parts.groupBy(CELL).agg(*(F.sum(c).alias(c) for c in summed)))
-
-
 def merge_backlog(sales: DataFrame, lines: DataFrame, output: str) -> Table:
-    """Merge new exports into the monthly table, which the first run makes from the daily sales."""
+    """Merge new and corrected exports into the monthly table, first made from the daily sales."""
     store = monthly_sales_store(sales.sparkSession, output)
     if not store.exists():
         store.replace(monthly_valid_sales(sales).withColumn("backlog_rows", F.lit(0)))
     landing = ExportLanding(sales.sparkSession, output)
     landing.load(lines)
-    landing.feed(store, _summarise_backlog, _combine_monthly_sales)
+    sums = ["n_rows", "backlog_rows", "price_sum", UNITS]
+    landing.feed(store, _summarise_backlog, CELL, sums, with_mean_price)
     return store

@@ -2,10 +2,10 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.columns import ID, PAIR, PREDICTION
+from shelfcast.columns import ID, ITEM, PAIR, PREDICTION
 from shelfcast.jobs.features import model_inputs, monthly_labels
 from shelfcast.models.linear import linear_value, sums_by_month
 from shelfcast.operators.features import (
@@ -21,13 +21,20 @@ from shelfcast.storage.scratch import small_frame
 from shelfcast.storage.table import Receipt, Table
 
 MODEL_SCHEMA = "means map<string, double>, scales map<string, double>, coefficients array<double>"
-RECENT_SCHEMA = "shop_id bigint, item_id bigint, history map<int, double>"
+RECENT_SCHEMA = "shop_id bigint, item_id bigint, history map<int, double>, item_bucket int"
+
+# Recent labels are stored by a hash of the item, so that a few requests read only a few folders.
+N_ITEM_BUCKETS = 64
+
+
+def _item_bucket() -> Column:
+    return F.pmod(F.hash(ITEM), F.lit(N_ITEM_BUCKETS))
 
 
 def _stores(spark: SparkSession, folder: str) -> tuple[Table, Table]:
     return (
         Table(spark, f"{folder}/linear_model", MODEL_SCHEMA),
-        Table(spark, f"{folder}/recent_labels", RECENT_SCHEMA),
+        Table(spark, f"{folder}/recent_labels", RECENT_SCHEMA, "item_bucket", rebalance=True),
     )
 
 
@@ -49,7 +56,7 @@ class LinearForecaster:
         rows, scaler = model_inputs(tables, timeline, totals)
         coefficients = sums_by_month(rows, feature_columns(timeline), target).fit_before(target)
         recent = recent_histories(totals, timeline.horizon(horizon), timeline)
-        return cls(scaler, coefficients, recent, timeline)
+        return cls(scaler, coefficients, recent.withColumn("item_bucket", _item_bucket()), timeline)
 
     def save(self, folder: str) -> None:
         spark = self.recent.sparkSession
@@ -77,5 +84,7 @@ class LinearForecaster:
 
     def score(self, pairs: DataFrame, items: DataFrame) -> DataFrame:
         """Each pair's prediction for the target month."""
-        rows = scoring_rows(pairs, self.recent, items, self.timeline.target_month)
+        buckets = [bucket for (bucket,) in pairs.select(_item_bucket()).distinct().collect()]
+        recent = self.recent.where(F.col("item_bucket").isin(buckets)).drop("item_bucket")
+        rows = scoring_rows(pairs, recent, items, self.timeline.target_month)
         return self.predict(rows).select(ID, *PAIR, PREDICTION)

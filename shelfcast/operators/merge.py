@@ -1,14 +1,23 @@
 """Merging new rows into a stored table.
 
-A merge rewrites only the partitions it touches and commits them together with its receipt. So a
-stop changes nothing, and input that is offered again is recognised and skipped.
+A merge commits its rows together with its receipt. So a stop changes nothing, and input that is
+offered again is recognised and skipped.
 """
 
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shelfcast.storage.table import Receipt, Table
+from shelfcast.storage import files
+from shelfcast.storage.table import Receipt, Table, partition_of
+
+# A ledger's partition is compacted when it has more parts than this.
+MAX_PARTS = 16
+
+_REVISION = "revision"
 
 
 def touched_partitions(table: Table, rows: DataFrame) -> list | None:
@@ -21,21 +30,20 @@ def touched_partitions(table: Table, rows: DataFrame) -> list | None:
 def accumulate(
     table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], receipt: Receipt
 ) -> bool:
-    """Add aggregated rows to a table of such rows. Returns False if they were added before.
+    """Rewrite the partitions that aggregated rows add to. Returns False if that was done before.
 
     `combine` gets the stored and the new rows together, and reduces them to one row per key.
     """
     if table.has(receipt):
         return False
-    if table.exists():
-        stored = table.read(touched_partitions(table, rows))
-        rows = combine(stored.unionByName(rows.select(stored.columns)))
-    table.replace_partitions(rows, receipt)
+    parts = table.parts(touched_partitions(table, rows))
+    stored = table.read_parts(parts)
+    table.append(combine(stored.unionByName(rows.select(stored.columns))), receipt, parts)
     return True
 
 
 def upsert(table: Table, rows: DataFrame, keys: list[str], receipt: Receipt) -> bool:
-    """Insert rows, replacing stored ones with equal keys. Returns False if that was done before.
+    """Insert rows into a small table, replacing equal keys. Returns False if that was done before.
 
     The rows are read several times, so they should be cheap to read.
     """
@@ -46,3 +54,67 @@ def upsert(table: Table, rows: DataFrame, keys: list[str], receipt: Receipt) ->
         rows = stored.join(rows, keys, "left_anti").unionByName(rows.select(stored.columns))
     table.replace_partitions(rows, receipt)
     return True
+
+
+@dataclass(frozen=True)
+class Ledger:
+    """A large table that takes many small changes: they are appended, and combined on reading.
+
+    Each change has one row per key, and `combine` reduces several changes to that form again.
+    """
+
+    table: Table
+    combine: Callable[[DataFrame], DataFrame]
+
+    @classmethod
+    def of_latest(cls, table: Table, keys: list[str]) -> "Ledger":
+        """A ledger in which a key's latest row replaces its earlier ones."""
+
+        def latest(rows: DataFrame) -> DataFrame:
+            values = [name for name in rows.columns if name not in keys]
+            return rows.groupBy(keys).agg(*(F.max_by(x, _REVISION).alias(x) for x in values))
+
+        return cls(replace(table, schema=f"{table.schema}, {_REVISION} bigint"), latest)
+
+    @property
+    def root(self) -> str:
+        return self.table.root
+
+    def read(self, partitions: Iterable | None = None, missing_ok: bool = False) -> DataFrame:
+        """The current rows. Only the partitions that have several parts are shuffled."""
+        groups = self._parts_by_partition(partitions)
+        pending = [part for group in groups if len(group) > 1 for part in group]
+        if not pending:
+            return self.table.read(partitions, missing_ok).drop(_REVISION)
+        settled = self.table.read_parts([group[0] for group in groups if len(group) == 1])
+        return settled.unionByName(self.combine(self.table.read_parts(pending))).drop(_REVISION)
+
+    def add(self, rows: DataFrame, receipt: Receipt) -> bool:
+        """Append a change. Returns False if that was done before."""
+        if self.table.has(receipt):
+            return False
+        self.table.append(rows.withColumn(_REVISION, F.lit(self.table.version())), receipt)
+        crowded = [group for group in self._parts_by_partition() if len(group) > MAX_PARTS]
+        self._rewrite(map(self._newest_of_like_size, crowded))
+        return True
+
+    def compact(self) -> Table:
+        """Combine all changes, so that the returned table's folders can be read as they are."""
+        self._rewrite(group for group in self._parts_by_partition() if len(group) > 1)
+        return self.table
+
+    def _parts_by_partition(self, partitions: Iterable | None = None) -> list[list[str]]:
+        groups = defaultdict(list)
+        for part in self.table.parts(partitions):
+            groups[partition_of(part)].append(part)
+        return list(groups.values())
+
+    def _newest_of_like_size(self, parts: list[str]) -> list[str]:
+        """A part is rewritten only with at least half as much again, so no row is very often."""
+        sizes = [files.size(self.table.spark, f"{self.root}/{part}") for part in parts]
+        due = (n for n, size in enumerate(sizes) if size <= 2 * sum(sizes[n + 1 :]))
+        return parts[next(due, -2) :]
+
+    def _rewrite(self, groups: Iterable[list[str]]) -> None:
+        if parts := [part for group in groups for part in group]:
+            self.table.append(self.combine(self.table.read_parts(parts)), instead_of=parts)

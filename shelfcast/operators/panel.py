@@ -27,6 +27,15 @@ def _shop_group() -> Column:
     return F.shiftright(SHOP, _SHOP_GROUP_BITS).alias(_SHOP_GROUP)
 
 
+def _active(totals: DataFrame, key: str) -> DataFrame:
+    return totals.select(MONTH, key).distinct()
+
+
+def _strips(shops: DataFrame, items: DataFrame) -> DataFrame:
+    shop_groups = shops.groupBy(MONTH, _shop_group()).agg(F.collect_list(SHOP).alias("shops"))
+    return salted_join(items, shop_groups, [MONTH], spread_by=ITEM)
+
+
 @dataclass(frozen=True)
 class Panel:
     """The panel that monthly rows span, described without building it.
@@ -47,13 +56,7 @@ class Panel:
 
     def strips(self) -> DataFrame:
         """The panel as strips, for `expand_strips`."""
-        shop_groups = (
-            self._of_kept_shops(self.totals.select(MONTH, SHOP).distinct())
-            .groupBy(MONTH, _shop_group())
-            .agg(F.collect_list(SHOP).alias("shops"))
-        )
-        active_items = self.totals.select(MONTH, ITEM).distinct()
-        return salted_join(active_items, shop_groups, [MONTH], spread_by=ITEM)
+        return _strips(self._of_kept_shops(_active(self.totals, SHOP)), _active(self.totals, ITEM))
 
     def cells(self) -> DataFrame:
         """Every cell with its label, and whether it is `observed` or a filled zero."""
@@ -83,11 +86,11 @@ class Panel:
             .withColumn("min_label", F.when(has_zeros, 0.0).otherwise(F.col("min_label")))
         )
 
-    def margins(self, items: DataFrame) -> DataFrame:
+    def margins(self, items: DataFrame | None = None) -> DataFrame:
         """The number of cells and their label sum for each shop, item and category in each month.
 
         Returns `column_name`, `key_value`, the month, `n_rows` and `label_sum`. The totals are read
-        once, here, so the result is cheap to use again.
+        once, here, so the result is cheap to use again. Without a catalogue it has no categories.
         """
         sums = materialize(
             self._flagged_totals()
@@ -101,17 +104,20 @@ class Panel:
             counts = other_side.groupBy(MONTH).agg(F.count("*").alias("n_rows"))
             return salted_join(side, counts, [MONTH], spread_by=key)
 
-        per_shop = with_cell_count(shop_sums, SHOP, item_sums)
-        per_item = with_cell_count(item_sums, ITEM, shop_sums)
-        per_category = (
-            with_category(per_item, items)
-            .groupBy(MONTH, CATEGORY)
-            .agg(F.sum("n_rows").alias("n_rows"), F.sum("label_sum").alias("label_sum"))
-        )
+        sides = {
+            SHOP: with_cell_count(shop_sums, SHOP, item_sums),
+            ITEM: with_cell_count(item_sums, ITEM, shop_sums),
+        }
+        if items is not None:
+            sides[CATEGORY] = (
+                with_category(sides[ITEM], items)
+                .groupBy(MONTH, CATEGORY)
+                .agg(F.sum("n_rows").alias("n_rows"), F.sum("label_sum").alias("label_sum"))
+            )
         return union_all(
             *(
                 rows.unpivot([MONTH, "n_rows", "label_sum"], key, "column_name", "key_value")
-                for key, rows in {SHOP: per_shop, ITEM: per_item, CATEGORY: per_category}.items()
+                for key, rows in sides.items()
             )
         )
 
@@ -127,30 +133,48 @@ class Panel:
         return flag_listed(self.totals, self.pairs.select(SHOP).distinct(), SHOP, "kept")
 
 
+def changed_cells(before: DataFrame, changed: DataFrame) -> DataFrame:
+    """The cells to insert or update when some totals are added to those `before`, or revised.
+
+    They are the revised cells themselves, and the rows and columns that a month's new shops and new
+    items add to its panel.
+    """
+    shops, items = _active(before, SHOP), _active(before, ITEM)
+    new_shops = _active(changed, SHOP).subtract(shops)
+    new_items = _active(changed, ITEM).subtract(items)
+    added = _strips(shops.union(new_shops), new_items).unionByName(_strips(new_shops, items))
+    inserted = expand_strips(added, changed).select(*CELL, lagged(0).alias(LABEL))
+    updated = salted_join(changed.join(items, [MONTH, ITEM]), shops, [MONTH, SHOP], spread_by=ITEM)
+    return inserted.union(updated.select(*CELL, LABEL))
+
+
 def pair_strips(pairs: DataFrame, month: int) -> DataFrame:
     """The pairs to forecast as strips of one month."""
     strips = pairs.groupBy(ITEM, _shop_group()).agg(F.collect_set(SHOP).alias("shops"))
     return strips.withColumn(MONTH, F.lit(month))
 
 
-def expand_strips(strips: DataFrame, monthly: DataFrame, value: str = LABEL) -> DataFrame:
+def expand_strips(
+    strips: DataFrame, monthly: DataFrame, value: str = LABEL, **others: str
+) -> DataFrame:
     """One row per cell of the strips, with their other columns and the pair's history of `value`.
 
-    The history is null for a pair that never sold. One shuffle serves both aggregations and the
-    join, which is pinned to a merge because the optimiser takes the nested maps for small values.
+    `others` names further histories and their values. A history is null for a pair that never sold.
+    One shuffle serves both aggregations and the join, which is pinned to a merge because the
+    optimiser takes the nested maps for small values.
     """
-    keys = [ITEM, _SHOP_GROUP]
+    keys, wanted = [ITEM, _SHOP_GROUP], {HISTORY: value, **others}
     group_histories = (
-        monthly.select(*CELL, value, _shop_group())
+        monthly.select(*CELL, *wanted.values(), _shop_group())
         .repartition(*keys)
         .groupBy(*keys, SHOP)
-        .agg(collect_history(value))
+        .agg(*(collect_history(column).alias(name) for name, column in wanted.items()))
         .groupBy(keys)
-        .agg(F.map_from_entries(F.collect_list(F.struct(SHOP, HISTORY))).alias("by_shop"))
+        .agg(*(F.map_from_entries(F.collect_list(F.struct(SHOP, n))).alias(n) for n in wanted))
     )
     return (
         strips.join(group_histories.hint("merge"), keys, "left")
         .withColumn(SHOP, F.explode("shops"))
-        .withColumn(HISTORY, F.try_element_at("by_shop", F.col(SHOP)))
-        .drop(_SHOP_GROUP, "shops", "by_shop")
+        .withColumns({name: F.try_element_at(name, F.col(SHOP)) for name in wanted})
+        .drop(_SHOP_GROUP, "shops")
     )

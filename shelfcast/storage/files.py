@@ -25,6 +25,24 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files in a folder."""
+    file_system, hadoop_path = resolve(spark, path)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A text that changes when a file at or below the path is added, removed or written again."""
+    listed = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return str(listed.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0])
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    file_system, hadoop_path = resolve(spark, source)
+    if not file_system.rename(hadoop_path, resolve(spark, target)[1]):
+        raise OSError(f"could not rename {source} to {target}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, hadoop_path = resolve(spark, path)
     stream = file_system.open(hadoop_path)

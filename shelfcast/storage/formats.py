@@ -33,6 +33,11 @@ class FileFormat:
     options: Mapping[str, str] = field(default_factory=dict)
     headers: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def is_export(self) -> bool:
+        """CSV is written for readers that know nothing of this library."""
+        return self.name == "csv"
+
     def stored_name(self, column: str) -> str:
         return self.headers.get(column, column)
 
@@ -58,8 +63,9 @@ TEXT_CSV = FileFormat(
 def read_csv(spark: SparkSession, path: str, schema: str, multi_line: bool = False) -> DataFrame:
     """Read headed CSV, binding the declared columns by name rather than by position.
 
-    A missing column or a value that does not fit its type fails the job. Use
-    `shelfcast.sources.till_exports` for files that are expected to hold bad lines.
+    The files of a folder must all order their columns alike. Another order, a missing column or a
+    value that does not fit its type fails the job. Use `shelfcast.sources.till_exports` for files
+    that are expected to differ or to hold bad lines.
     """
     text = spark.read.options(**_CSV_OPTIONS, multiLine=multi_line).csv(path)
     declared = {CSV.stored_name(column.name): column for column in StructType.fromDDL(schema)}

@@ -23,13 +23,18 @@ _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may leave it unset."""
+    """The session's checkpoint folder.
+
+    Only a local session may leave it unset, and then gets one that is removed when it ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if context.master.split("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="shelfcast-")
+        file_system, path = files.resolve(spark, folder)
+        file_system.deleteOnExit(path)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder

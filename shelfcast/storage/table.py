@@ -4,16 +4,21 @@ Spark's overwrite mode deletes the old files first, so a stop half-way loses dat
 cannot be rewritten from itself. Here every write goes to a new folder and counts only once a small
 commit file names it:
 
-    <root>/version=000002-5f3a9c1e/date_block_num=33/part-....parquet
+    <root>/v000002-5f3a9c1e/date_block_num=33/part-....parquet
     <root>/_commits/000002.json
 
+Spark takes such folders for no partitions, so a plain read of the root never merges versions. An
+export is meant to be read that way. Its one current folder is `version=000002-5f3a9c1e`, and all
+others begin with an underscore, which readers skip.
+
 Nothing is ever deleted; `Table.unused_folders` tells a retention job what it may remove. A table
 has one writer at a time.
 """
 
 import json
+import re
 from bisect import bisect_left
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 from uuid import uuid4
@@ -26,6 +31,9 @@ from shelfcast.storage import files
 from shelfcast.storage.formats import PARQUET, FileFormat
 from shelfcast.storage.scratch import small_frame
 
+_ANY_FOLDER = re.compile(r"(v|version=|_version-)\d+-[0-9a-f]{8}")
+_EXPORT_FOLDER = re.compile(r"version=\d+-[0-9a-f]{8}")
+
 
 class Receipt(NamedTuple):
     """Names a piece of input, such as a delivery or a stream's batch.
@@ -84,53 +92,84 @@ class Table:
 
     def folders(self) -> list[str]:
         """Where the current files are, for readers outside this library."""
-        return [f"{self.root}/{folder}" for folder in self._commit().folders]
+        return self._locate(self._commit().folders)
+
+    def parts(self, partitions: Iterable | None = None, version: int | None = None) -> list[str]:
+        """The names of a version's folders, or of those of some partitions, oldest first."""
+        folders = self._commit(version).folders
+        if partitions is None:
+            return folders
+        wanted = {f"{self.partition_by}={value}" for value in partitions}
+        return [folder for folder in folders if partition_of(folder) in wanted]
 
     def unused_folders(self) -> list[str]:
         """The superseded and unfinished writes. Ask only while no job is using the table."""
         used = {folder.split("/")[0] for folder in self._commit().folders}
-        names = files.list_names(self.spark, self.root)
-        return [f"{self.root}/{n}" for n in names if n.startswith("version=") and n not in used]
+        names = set(files.list_names(self.spark, self.root)) - used - set(map(_hidden, used))
+        return sorted(f"{self.root}/{name}" for name in names if _ANY_FOLDER.fullmatch(name))
 
     def read(self, partitions: Iterable | None = None, missing_ok: bool = False) -> DataFrame:
         """The current rows, or just some partitions. Later commits do not change the frame.
 
         A table without any commit is an error, or with `missing_ok` has no rows.
         """
-        commit = self._commit()
-        if commit.version == 0 and not missing_ok:
+        version = self.version()
+        if version == 0 and not missing_ok:
             raise FileNotFoundError(f"{self.root} holds no finished output")
-        if partitions is None:
-            return self._load(commit.folders)
-        wanted = {f"{self.partition_by}={value}" for value in partitions}
-        return self._load([folder for folder in commit.folders if _partition(folder) in wanted])
+        return self.read_parts(self.parts(partitions, version))
+
+    def read_parts(self, parts: Collection[str]) -> DataFrame:
+        if not parts:
+            return small_frame(self.spark, [], self.schema)
+        declared = StructType.fromDDL(self.schema)
+        stored = StructType(
+            [StructField(self.file_format.stored_name(c.name), c.dataType) for c in declared]
+        )
+        reader = self.spark.read.format(self.file_format.name).options(**self.file_format.options)
+        rows = reader.load(
+            self._locate(parts), schema=stored, basePath=self.root, ignoreInvalidPartitionPaths=True
+        )
+        return rows.select(stored.names).toDF(*declared.names)
 
     def read_since(self, version: int) -> DataFrame:
         """The current rows that were written after the given version."""
-        return self._load(self._folders_since(version))
+        return self.read_parts(self._folders_since(version))
+
+    def read_removed_since(self, version: int) -> DataFrame:
+        """The rows of the given version whose folders have been replaced since."""
+        return self.read_parts(set(self.parts(version=version)) - set(self.parts()))
 
     def partitions_since(self, version: int) -> set[str]:
         """The partition values, as text, that were written after the given version."""
-        return {_partition(folder).partition("=")[2] for folder in self._folders_since(version)}
+        return {partition_of(folder).partition("=")[2] for folder in self._folders_since(version)}
 
     def replace(self, rows: DataFrame, receipt: Receipt | None = None) -> None:
         """Make these rows the whole table. Earlier receipts lapse with the rows they stood for."""
         version = self.version() + 1
         self._publish(_Commit(version, self._write(rows, version)), receipt)
 
-    def append(self, rows: DataFrame, receipt: Receipt | None = None) -> None:
-        last = self._commit()
+    def append(
+        self, rows: DataFrame, receipt: Receipt | None = None, instead_of: Collection[str] = ()
+    ) -> None:
+        """Add rows, and in the same commit take out the parts that they supersede."""
+        last = self._commit_to_extend()
+        kept = [folder for folder in last.folders if folder not in instead_of]
         written = self._write(rows, last.version + 1)
-        self._publish(_Commit(last.version + 1, last.folders + written, last.receipts), receipt)
+        self._publish(_Commit(last.version + 1, kept + written, last.receipts), receipt)
 
     def replace_partitions(self, rows: DataFrame, receipt: Receipt | None = None) -> None:
         """Replace the partitions that occur in the rows. An unpartitioned table has just one."""
-        last = self._commit()
+        last = self._commit_to_extend()
         written = self._write(rows, last.version + 1)
-        replaced = {_partition(folder) for folder in written}
-        kept = [folder for folder in last.folders if _partition(folder) not in replaced]
+        replaced = {partition_of(folder) for folder in written}
+        kept = [folder for folder in last.folders if partition_of(folder) not in replaced]
         self._publish(_Commit(last.version + 1, kept + written, last.receipts), receipt)
 
+    def _commit_to_extend(self) -> _Commit:
+        if self.file_format.is_export:
+            raise ValueError("an export can only be replaced as a whole")
+        return self._commit()
+
     def _commit_path(self, version: int) -> str:
         return f"{self.root}/_commits/{version:06d}.json"
 
@@ -160,26 +199,36 @@ class Table:
         )
         if self.rebalance:
             stored = stored.hint("rebalance", self.partition_by)
-        folder = f"version={version:06d}-{uuid4().hex[:8]}"
+        is_export = self.file_format.is_export
+        folder = f"{'version=' if is_export else 'v'}{version:06d}-{uuid4().hex[:8]}"
         path = f"{self.root}/{folder}"
         writer = stored.write.format(self.file_format.name).options(**self.file_format.options)
-        writer.save(path, partitionBy=self.partition_by)
+        target = f"{self.root}/{_hidden(folder)}" if is_export else path
+        writer.save(target, partitionBy=self.partition_by)
+        if is_export:
+            self._show_only(folder)
         if not self.partition_by:
             return [folder]
         return [f"{folder}/{name}" for name in files.list_names(self.spark, path) if "=" in name]
 
-    def _load(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return small_frame(self.spark, [], self.schema)
-        declared = StructType.fromDDL(self.schema)
-        stored = StructType(
-            [StructField(self.file_format.stored_name(c.name), c.dataType) for c in declared]
-        )
-        paths = [f"{self.root}/{folder}" for folder in folders]
-        reader = self.spark.read.format(self.file_format.name).options(**self.file_format.options)
-        rows = reader.load(paths, schema=stored, basePath=self.root)
-        return rows.select(stored.names).toDF(*declared.names)
+    def _show_only(self, folder: str) -> None:
+        for name in files.list_names(self.spark, self.root):
+            if _EXPORT_FOLDER.fullmatch(name):
+                files.rename(self.spark, f"{self.root}/{name}", f"{self.root}/{_hidden(name)}")
+        files.rename(self.spark, f"{self.root}/{_hidden(folder)}", f"{self.root}/{folder}")
+
+    def _locate(self, parts: Collection[str]) -> list[str]:
+        """An export's committed folder is hidden if a rerun stopped just short of its commit."""
+        paths = [f"{self.root}/{part}" for part in parts]
+        if self.file_format.is_export and paths and not files.exists(self.spark, paths[0]):
+            return [f"{self.root}/{_hidden(part)}" for part in parts]
+        return paths
+
+
+def _hidden(part: str) -> str:
+    """Readers skip a name that begins with an underscore, unless it holds an equals sign."""
+    return part.replace("version=", "_version-", 1)
 
 
-def _partition(folder: str) -> str:
-    return folder.partition("/")[2]
+def partition_of(part: str) -> str:
+    return part.partition("/")[2]

@@ -1,7 +1,7 @@
 """Streaming jobs that keep stored tables current.
 
 Sales can be months late and must still count, so no job sets a watermark. Aggregates that grow with
-the assortment are kept in the stored tables, where a batch rewrites only the months it touches,
+the assortment are kept in the stored tables, to which a batch appends only the rows it changes,
 rather than in streaming state that could never be evicted.
 
 Spark's checkpoint replays the batch that a stop interrupted. Each table commits a batch's number

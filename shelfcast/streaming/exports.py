@@ -23,10 +23,6 @@ def _summarise(sales: DataFrame) -> DataFrame:
     )
 
 
-def _combine(parts: DataFrame) -> DataFrame:
-    return parts.groupBy(_KEYS).agg(F.sum("n_rows").alias("n_rows"), F.sum("units").alias("units"))
-
-
 def export_folder_job(text: DataFrame, output: str) -> StreamJob:
     """Load an `export_stream`. The landing knows its files, so a replayed batch adds nothing."""
     landing = ExportLanding(text.sparkSession, output)
@@ -34,6 +30,6 @@ def export_folder_job(text: DataFrame, output: str) -> StreamJob:
 
     def handle(batch: DataFrame, _: Receipt) -> None:
         landing.load(number_lines(batch))
-        landing.feed(shop_units, _summarise, _combine)
+        landing.feed(shop_units, _summarise, _KEYS, ["n_rows", "units"])
 
     return StreamJob(text, handle, shop_units)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from shelfcast.operators.merge import Ledger
 from shelfcast.sources.retail import PAIRS_SCHEMA, SALES_SCHEMA
 from shelfcast.sources.till_exports import text_with_origin
 from shelfcast.storage.scratch import scratch_scope
@@ -33,7 +34,10 @@ def pairs_stream(spark: SparkSession, folder: str, files_per_batch: int | None =
 
 
 def export_stream(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
-    """The lines of the files that arrive in a folder. Files must be moved in complete."""
+    """The lines of the files that arrive in a folder. Files must be moved in complete.
+
+    Spark reads each path only once, so a corrected file must be given to `ExportLanding.load`.
+    """
     return text_with_origin(_reader(spark, files_per_batch).text(inbox))
 
 
@@ -46,7 +50,7 @@ class StreamJob:
 
     stream: DataFrame
     handle: Callable[[DataFrame, Receipt], object]
-    result: Table
+    result: Table | Ledger
     output_mode: str = "append"
 
     def start(self, interval: str | None = None) -> StreamingQuery:

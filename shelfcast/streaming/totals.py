@@ -4,12 +4,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from shelfcast.columns import ID, LABEL, MONTH, PAIR, SHOP
-from shelfcast.jobs.deliveries import merge_sales, months_to_catch_up, totals_store
+from shelfcast.columns import CELL, ID, LABEL, MONTH, PAIR
+from shelfcast.jobs.deliveries import delivery_totals, merge_sales, totals_store
 from shelfcast.jobs.features import CELL_SCHEMA
-from shelfcast.operators.merge import upsert
+from shelfcast.operators.merge import Ledger, touched_partitions
 from shelfcast.operators.neighbours import FORECAST_SCHEMA, is_neighbour_of, neighbour_forecast
-from shelfcast.operators.panel import Panel
+from shelfcast.operators.panel import changed_cells
 from shelfcast.settings import TIMELINE, Timeline
 from shelfcast.storage.scratch import materialize
 from shelfcast.storage.table import Receipt, Table
@@ -23,19 +23,19 @@ def monthly_totals_job(sales: DataFrame, output: str) -> StreamJob:
 
 
 def panel_job(sales: DataFrame, output: str) -> StreamJob:
-    """Grow the zero-filled panel.
-
-    One sale by a new shop adds a row for every item of its month, so the months that a batch
-    touches are laid out again from their totals. The other months stay as they are.
-    """
+    """Grow the zero-filled panel. A batch writes only the cells that it adds or changes."""
     totals = totals_store(sales.sparkSession, output)
-    panel = Table(sales.sparkSession, f"{output}/panel", f"{CELL_SCHEMA}, {LABEL} double", MONTH)
+    cells = Table(sales.sparkSession, f"{output}/panel", f"{CELL_SCHEMA}, {LABEL} double", MONTH)
+    panel = Ledger.of_latest(cells, CELL)
 
     def handle(batch: DataFrame, receipt: Receipt) -> None:
-        merge_sales(totals, batch, receipt)
-        months, caught_up = months_to_catch_up(totals, panel)
-        if not panel.has(caught_up):
-            panel.replace_partitions(Panel(totals.read(months)).cells(), caught_up)
+        arrived = materialize(delivery_totals(batch))
+        # The panel commits first, so that a replay still finds the totals as they were before.
+        if not panel.table.has(receipt):
+            before = totals.table.read(touched_partitions(totals.table, arrived), missing_ok=True)
+            revised = totals.combine(before.join(arrived, CELL, "left_semi").unionByName(arrived))
+            panel.add(changed_cells(before, materialize(revised)), receipt)
+        totals.add(arrived, receipt)
 
     return StreamJob(sales, handle, panel)
 
@@ -43,18 +43,17 @@ def panel_job(sales: DataFrame, output: str) -> StreamJob:
 def neighbour_forecast_job(
     sales: DataFrame, pairs: DataFrame, output: str, timeline: Timeline = TIMELINE
 ) -> StreamJob:
-    """Forecast every pair with the first batch, and later revise those that new sales touch."""
+    """Store the default forecast for every pair at once, and revise those that sales touch."""
     spark, month = sales.sparkSession, timeline.target_month
     totals = totals_store(spark, output)
-    forecasts = Table(spark, f"{output}/neighbour_forecast", FORECAST_SCHEMA, SHOP, rebalance=True)
+    stored = Table(spark, f"{output}/neighbour_forecast", FORECAST_SCHEMA)
+    forecasts = Ledger.of_latest(stored, [ID])
+    forecasts.add(neighbour_forecast(totals.read(missing_ok=True), pairs, month), Receipt("pairs"))
 
     def handle(batch: DataFrame, receipt: Receipt) -> None:
         merge_sales(totals, batch, receipt)
-        if not forecasts.exists():
-            forecasts.replace(neighbour_forecast(totals.read(), pairs, month), receipt)
-        elif not forecasts.has(receipt):
-            touched = pairs.join(batch.select(PAIR).distinct(), PAIR)
-            revised = materialize(neighbour_forecast(totals.read(), touched, month))
-            upsert(forecasts, revised, [ID], receipt)
+        touched = batch.select(PAIR).distinct()
+        history = totals.combine(totals.table.read().join(touched, PAIR, "left_semi"))
+        forecasts.add(neighbour_forecast(history, pairs.join(touched, PAIR), month), receipt)
 
     return StreamJob(sales.where(is_neighbour_of(month)), handle, forecasts)

@@ -43,6 +43,13 @@ def test_a_missing_column_or_table_is_named(spark, tmp_path):
         features.zero_filled_panel(spark, str(tmp_path))
 
 
+def test_files_with_different_column_orders_fail_instead_of_mixing_columns_up(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("ID,shop_id,item_id\n1,2,3\n")
+    (tmp_path / "b.csv").write_text("ID,item_id,shop_id\n4,6,5\n")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_csv(spark, str(tmp_path), PAIRS_SCHEMA).collect()
+
+
 TEXTS = st.text(st.sampled_from('",\\\n\r\t #a\x00\x85 ﻿'), max_size=6) | st.text()
 
 
@@ -66,6 +73,7 @@ def test_shop_files_keep_the_shop_in_the_path_and_a_rerun_replaces_them(spark, h
         "shop_id=3": 2,
     }
     assert list(written["shop_id=1"].columns) == ["item", "month", "cnt"]
+    assert spark.read.csv(store.root, header=True).count() == 9
 
 
 def test_a_look_up_opens_only_its_shops_files(spark, hand_dir, tmp_path):

@@ -5,11 +5,13 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from shelfcast.operators import merge
 from shelfcast.operators.merge import upsert
 from shelfcast.storage import files
+from shelfcast.storage.formats import CSV
 from shelfcast.storage.scratch import materialize, scratch_folder, scratch_scope, shared_folder
 from shelfcast.storage.table import Receipt, Table
-from tests.support import rows_of
+from tests.support import rows_of, stop_before_commit
 
 SCHEMA = "month int, name string"
 
@@ -119,3 +121,48 @@ def test_a_cluster_must_name_its_checkpoint_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_plain_read_never_merges_versions(spark, table, frame):
+    table.replace(frame((2, "c")))
+    with pytest.raises(Exception, match="CONFLICTING_DIRECTORY_STRUCTURES"):
+        spark.read.parquet(table.root)
+
+
+@pytest.mark.parametrize("partition_by", [None, "month"])
+def test_an_export_shows_one_version_even_after_a_stop(spark, tmp_path, frame, partition_by):
+    export = Table(spark, f"{tmp_path}/export", SCHEMA, partition_by, CSV)
+    export.replace(frame((1, "a")))
+    with stop_before_commit("export"):
+        export.replace(frame((1, "b")))
+    assert rows_of(export.read()) == [(1, "a")]
+    assert spark.read.csv(export.root, header=True).count() == 1
+
+    export.replace(frame((1, "c")))
+    assert rows_of(spark.read.csv(export.root, header=True), "name") == [("c",)]
+    assert len(export.unused_folders()) == 2
+
+
+def test_a_ledger_compacts_small_changes_without_rewriting_its_bulk(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merge, "MAX_PARTS", 3)
+    ledger = merge.Ledger.of_latest(Table(spark, str(tmp_path), "id long, value long"), ["id"])
+    ledger.add(spark.range(50_000).withColumn("value", F.xxhash64("id")), Receipt("stream", 0))
+    (bulk,) = ledger.table.parts()
+    for number in range(1, 6):
+        change = spark.range(number, number + 2, numPartitions=1).withColumn("value", F.lit(number))
+        ledger.add(change, Receipt("stream", number))
+    assert ledger.table.parts()[0] == bulk
+    assert len(ledger.table.parts()) <= 3
+
+    expected = [(1, 1), (2, 2), (3, 3), (4, 4), (5, 5), (6, 5)]
+    for rows in (ledger.read(), ledger.compact().read()):
+        assert rows_of(rows.where("id BETWEEN 1 AND 6"), "id", "value") == expected
+        assert rows.count() == 50_000
+
+
+def test_compacting_several_partitions_keeps_each_keys_latest_row(spark, tmp_path, frame):
+    ledger = merge.Ledger.of_latest(Table(spark, str(tmp_path), SCHEMA, "month"), ["month"])
+    for number, rows in enumerate([[(1, "z"), (2, "z"), (3, "z")], [(1, "a")], [(2, "b")]]):
+        ledger.add(frame(*rows), Receipt("stream", number))
+    assert len(ledger.compact().parts()) == 3
+    assert rows_of(ledger.read()) == [(1, "a"), (2, "b"), (3, "z")]

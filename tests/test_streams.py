@@ -1,7 +1,10 @@
 """Fed in shuffled batches and stopped on either side of a commit, streams give the batch result."""
 
 import random
+import re
 from dataclasses import replace
+from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -73,6 +76,32 @@ def test_neighbour_forecast(sales, tables, tmp_path):
     assert_matches_sql(result, streams.STREAM_NEIGHBOUR_FORECAST_SQL, tables.folder)
 
 
+def test_every_pair_has_a_forecast_before_any_sale_arrives(spark, hand_dir, tmp_path):
+    pairs, nothing = RetailTables(spark, hand_dir).pairs, sales_stream(spark, str(tmp_path))
+    result = totals.neighbour_forecast_job(nothing, pairs, str(tmp_path)).catch_up()
+    assert rows_of(result.drop("shop_id", "item_id")) == [(n, 0.5, 1) for n in range(6)]
+
+
+@pytest.mark.parametrize(
+    ("kind", "shop", "n_written"),
+    [("totals", 1, 1), ("panel", 1, 1), ("panel", 7, 3), ("pairs", 1, 1)],
+)
+def test_a_late_sale_writes_only_what_it_changes(spark, hand_dir, tmp_path, kind, shop, n_written):
+    sales, output = sales_stream(spark, str(tmp_path)), str(tmp_path / "output")
+    job = {
+        "totals": totals.monthly_totals_job,
+        "panel": totals.panel_job,
+        "pairs": partial(totals.neighbour_forecast_job, pairs=RetailTables(spark, hand_dir).pairs),
+    }[kind](sales, output=output)
+    late = [("01.10.2015", 33, shop, 10, 130.0, 1.0, datetime(2015, 12, 1))]
+    (inbox := tmp_path / "daily_sales.parquet").mkdir()
+    for number, rows in enumerate([datasets.hand_tables()["daily_sales"], late]):
+        version = job.result.table.version()
+        pq.write_table(datasets.as_table("daily_sales", rows), inbox / f"{number}.parquet")
+        job.catch_up()
+    assert job.result.table.read_since(version).count() == n_written
+
+
 def test_feed_monitor(sales, awkward_dir, tmp_path):
     result = finish_despite_stops(quality.feed_monitor_job(sales, str(tmp_path)))
     assert_matches_sql(result, streams.STREAM_FEED_MONITOR_SQL, awkward_dir)
@@ -94,7 +123,7 @@ def test_every_sale_is_clean_or_quarantined_with_a_reason(sales, tables, tmp_pat
     }
 
 
-def test_scoring_from_the_saved_forecaster(spark, batches_dir, tables, tmp_path):
+def test_scoring_from_the_saved_forecaster(spark, batches_dir, tables, tmp_path, capsys):
     output, fitted = str(tmp_path), LinearForecaster.fit(tables)
     with stop_before_commit("linear_model"):
         fitted.save(output)
@@ -106,6 +135,10 @@ def test_scoring_from_the_saved_forecaster(spark, batches_dir, tables, tmp_path)
     job = scoring_job(requests, LinearForecaster.load(spark, output), tables.items, output)
     assert_same_rows(finish_despite_stops(job), fitted.score(tables.pairs, tables.items))
 
+    one_item = tables.pairs.where("item_id = 17")
+    LinearForecaster.load(spark, output).score(one_item, tables.items).explain("formatted")
+    assert re.search(r"PartitionFilters: .*item_bucket#\d+ = ", capsys.readouterr().out)
+
 
 def test_exports_arriving_in_a_folder(spark, tmp_path):
     # The exports and their faults are made up.

@@ -5,9 +5,10 @@ from pyspark.errors import PySparkException
 
 from shelfcast.jobs.exports import ExportLanding, merge_backlog
 from shelfcast.plans import exports
-from shelfcast.sources.retail import RetailTables
+from shelfcast.sources.retail import EXPORT_LINES_SCHEMA, RetailTables
 from shelfcast.sources.till_exports import number_lines, parse_lines, text_with_origin
-from tests.datasets import EXPORT_FILES, HEADER
+from shelfcast.storage.scratch import small_frame
+from tests.datasets import EXPORT_FILES, HEADER, as_lines
 from tests.support import assert_matches_sql, rows_of, spark_settings, stop_before_commit
 
 
@@ -58,6 +59,28 @@ def test_the_backlog_is_merged_once_despite_a_stop_and_repeats(spark, awkward_di
     assert_matches_sql(merged, exports.CSV_BACKLOG_MERGE_SQL, awkward_dir)
 
 
+def test_a_corrected_file_replaces_its_earlier_load_despite_a_stop(spark, empty_dir, tmp_path):
+    def delivery(**files):
+        return small_frame(spark, as_lines(files), EXPORT_LINES_SCHEMA)
+
+    sales, output = RetailTables(spark, empty_dir).sales, str(tmp_path)
+    landing, kept = ExportLanding(spark, output), [HEADER, "x,31,1,10,4,1", "cut"]
+    misnamed = [HEADER.replace("item_cnt_day", "qty"), "x,31,1,10,8,2"]
+    merge_backlog(sales, delivery(a=kept, b=misnamed, c=[HEADER, "x,30,1,10,5,9"]), output)
+
+    corrected = delivery(a=kept, b=[HEADER, misnamed[1]], c=[HEADER, "x,32,1,10,5,9"], d=[HEADER])
+    with stop_before_commit("till_exports"):
+        landing.load(corrected)
+    assert rows_of(landing.by_file()) == [("a", 1, 1, 1), ("b", 0, 1, 0), ("c", 1, 0, 9)]
+    actions = dict(rows_of(landing.load(corrected)))
+    assert actions == {"a": "unchanged", "b": "replaced", "c": "replaced", "d": "new"}
+    assert rows_of(landing.by_file())[:3] == [("a", 1, 1, 1), ("b", 1, 0, 2), ("c", 1, 0, 9)]
+
+    merged = merge_backlog(sales, corrected, output).read()
+    assert landing.table.version() == 2
+    assert rows_of(merged, "date_block_num", "n_rows", "item_price") == [(31, 2, 6), (32, 1, 5)]
+
+
 def test_strict_statistics_fail_on_bad_text(spark, awkward_dir):
     with pytest.raises(PySparkException, match="is not a number"):
         exports.numeric_string_stats(spark, awkward_dir, strict=True).collect()
