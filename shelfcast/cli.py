@@ -7,16 +7,23 @@ import json
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfcast.columns import SHOP
 from shelfcast.jobs import deliveries, encodings, exports, features, neighbours
+from shelfcast.jobs.evaluation import score_submissions
+from shelfcast.jobs.extra_features import ExtraFeatures
+from shelfcast.jobs.result import collected_reports, gather
 from shelfcast.jobs.samples import STAGES, SampleJob
 from shelfcast.jobs.scoring import LinearForecaster
-from shelfcast.jobs.stacking import StackingJob
+from shelfcast.jobs.stacking import DEFAULT_MEMBERS, MEMBERS, StackingJob, first_level_learners
+from shelfcast.operators.lags import LAGGABLE_COLUMNS
+from shelfcast.operators.merge import Ledger
 from shelfcast.plans import all_queries
 from shelfcast.settings import DEFAULT_SHOP, SAMPLE_SCORING_MONTH, TIMELINE, Timeline
 from shelfcast.sources.retail import RetailTables
-from shelfcast.sources.shop_files import read_shop_files
+from shelfcast.sources.shop_files import read_shop_totals
 from shelfcast.storage.table import Receipt, Table
 from shelfcast.streaming import quality, totals
 from shelfcast.streaming.exports import export_folder_job
@@ -27,6 +34,16 @@ Command = Callable[[RetailTables, Namespace], dict]
 
 STREAMS = ["totals", "panel", "neighbours", "enrich", "monitor", "exports", "scoring"]
 
+# The option that gives each input table a path of its own.
+TABLE_OPTIONS = {
+    "daily_sales": "--sales",
+    "forecast_pairs": "--pairs",
+    "item_catalog": "--items",
+    "shops": "--shops",
+    "item_categories": "--categories",
+    "sales_csv_lines": "--export-lines",
+}
+
 
 def _folder(path: str) -> str:
     return path.rstrip("/")
@@ -36,9 +53,25 @@ def _timeline(args: Namespace) -> Timeline:
     return Timeline(args.target_month, args.first_training_month)
 
 
+def _store(rows: DataFrame, root: str) -> Table:
+    table = Table(rows.sparkSession, root, rows.schema.toNullable().toDDL())
+    table.replace(rows)
+    return table
+
+
 def _stack(tables: RetailTables, args: Namespace) -> dict:
     """Train and stack the models, and write the submissions."""
-    return StackingJob(tables, args.output, _timeline(args)).run(args.resume).report
+    learners = first_level_learners(args.members)
+    extras = ExtraFeatures(args.encodings, tuple(args.lag_columns))
+    job = StackingJob(tables, args.output, _timeline(args), learners, extras)
+    return job.run(args.resume).report
+
+
+def _score(tables: RetailTables, args: Namespace) -> dict:
+    """Check a submission, and score it on the sales of its month, overall and by shop."""
+    scores = score_submissions(tables, {args.month: args.submission})
+    table = _store(scores, f"{args.output}/scores")
+    return {**gather(overall=table.read().where(F.isnull(SHOP))), "folders": table.folders()}
 
 
 def _features(tables: RetailTables, args: Namespace) -> dict:
@@ -59,12 +92,18 @@ def _split_by_shop(tables: RetailTables, args: Namespace) -> dict:
 
 def _neighbours(tables: RetailTables, args: Namespace) -> dict:
     """Backtest the neighbour forecast, and write its submission."""
-    history = read_shop_files(tables.spark, args.shop_files) if args.shop_files else None
+    history = read_shop_totals(tables.spark, args.shop_files) if args.shop_files else None
     return neighbours.run_neighbour_forecast(
         tables, args.output, _timeline(args), args.suffix, history
     ).report
 
 
+def _neighbour_chain(tables: RetailTables, args: Namespace) -> dict:
+    """Split by shop, backtest and forecast from those files, and account for each shop."""
+    rows, report = neighbours.run_neighbour_chain(tables, args.output, _timeline(args))
+    return {**report, "folders": _store(rows, f"{args.output}/shop_accounts").folders()}
+
+
 def _pooled(tables: RetailTables, args: Namespace) -> dict:
     """Write the neighbour submission that falls back on an item's other shops."""
     return neighbours.run_pooled_forecast(
@@ -124,25 +163,30 @@ def _stream(tables: RetailTables, args: Namespace) -> dict:
     """Run a streaming job on what has arrived or, with an interval, until it is stopped."""
     job = _stream_job(tables, args)
     job.start(args.interval).awaitTermination()
-    return {"folders": job.result.folders()}
+    if not isinstance(job.result, Ledger):
+        return {"folders": job.result.folders()}
+    if args.compact:
+        return {"folders": job.result.compact().folders()}
+    return {"folders_of_changes": job.result.table.folders()}
 
 
 def _query(tables: RetailTables, args: Namespace) -> dict:
     """Run a named query with its default parameters, and store the result as Parquet."""
-    rows = all_queries()[args.name](tables.spark, args.input)
-    table = Table(tables.spark, f"{args.output}/{args.name}", rows.schema.toNullable().toDDL())
-    table.replace(rows)
-    return {"folders": table.folders()}
+    with collected_reports() as reports:
+        rows = all_queries()[args.name](tables.spark, args.input)
+    return {"folders": _store(rows, f"{args.output}/{args.name}").folders(), **reports}
 
 
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="shelfcast", description="Sales analytics and demand forecasts.")
     jobs = parser.add_subparsers(required=True, metavar="job")
 
-    def add(name: str, command: Command, dated: bool = False) -> ArgumentParser:
+    def add(name: str, command: Command, dated: bool = False, paths: bool = True) -> ArgumentParser:
         job = jobs.add_parser(name, help=command.__doc__, description=command.__doc__)
         job.set_defaults(command=command)
-        job.add_argument("--input", required=True, type=_folder, help="folder of the input tables")
+        job.add_argument("--input", required=not paths, type=_folder, help="folder of input tables")
+        for table, option in TABLE_OPTIONS.items() if paths else ():
+            job.add_argument(option, dest=table, type=_folder, help="this table's file or folder")
         job.add_argument("--output", required=True, type=_folder, help="folder for the outputs")
         if dated:
             job.add_argument("--target-month", type=int, default=TIMELINE.target_month)
@@ -152,7 +196,14 @@ def build_parser() -> ArgumentParser:
         return job
 
     job = add("stack", _stack, dated=True)
-    job.add_argument("--resume", action="store_true", help="reuse a saved first level")
+    job.add_argument("--resume", action="store_true", help="reuse an up-to-date first level")
+    job.add_argument("--members", nargs="+", choices=MEMBERS, default=DEFAULT_MEMBERS)
+    job.add_argument("--encodings", action="store_true", help="add mean encodings as features")
+    job.add_argument("--lag-columns", nargs="+", choices=LAGGABLE_COLUMNS, default=())
+
+    job = add("score", _score)
+    job.add_argument("--submission", required=True, help="a CSV file, or a folder of its parts")
+    job.add_argument("--month", type=int, required=True, help="the month that it forecasts")
 
     add("features", _features, dated=True)
 
@@ -166,7 +217,9 @@ def build_parser() -> ArgumentParser:
 
     job = add("neighbours", _neighbours, dated=True)
     job.add_argument("--suffix", default="", help="added to the submission's name")
-    job.add_argument("--shop-files", help="take the history from this folder of <shop_id>.csv")
+    job.add_argument("--shop-files", help="the output of split-by-shop, or a folder of <id>.csv")
+
+    add("neighbour-chain", _neighbour_chain, dated=True)
 
     job = add("pooled", _pooled, dated=True)
     job.add_argument("--suffix", default="", help="added to the submission's name")
@@ -181,12 +234,13 @@ def build_parser() -> ArgumentParser:
     add("backlog", _backlog)
     add("fit-linear", _fit_linear, dated=True)
 
-    job = add("stream", _stream, dated=True)
+    job = add("stream", _stream, dated=True, paths=False)
     job.add_argument("name", choices=STREAMS, help="for exports, the input is the watched folder")
     job.add_argument("--interval", help="how often to look for new files, such as '5 minutes'")
     job.add_argument("--files-per-batch", type=int)
+    job.add_argument("--compact", action="store_true", help="combine the stored changes at the end")
 
-    job = add("query", _query)
+    job = add("query", _query, paths=False)
     job.add_argument("name", choices=list(all_queries()), metavar="name", help="%(choices)s")
     return parser
 
@@ -194,4 +248,5 @@ def build_parser() -> ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     spark = SparkSession.builder.appName("shelfcast").getOrCreate()
-    print(json.dumps(args.command(RetailTables(spark, args.input), args), indent=2))
+    paths = {table: path for table in TABLE_OPTIONS if (path := getattr(args, table, None))}
+    print(json.dumps(args.command(RetailTables(spark, args.input, paths), args), indent=2))

@@ -17,9 +17,9 @@ def collect_history(value: ColumnOrName) -> Column:
     return F.map_from_entries(F.collect_list(F.struct(MONTH, value))).alias(HISTORY)
 
 
-def value_at(offset: int) -> Column:
+def value_at(offset: int, history: str = HISTORY) -> Column:
     """The history's value `offset` months after the row's month, or null without one."""
-    return F.try_element_at(HISTORY, F.try_add(MONTH, F.lit(offset)))
+    return F.try_element_at(history, F.try_add(MONTH, F.lit(offset)))
 
 
 def lagged(months: int) -> Column:

@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.columns import CATEGORY, CELL, ITEM, LABEL, MONTH, SHOP
+from shelfcast.columns import CATEGORY, CELL, ITEM, LABEL, MONTH, PRICE, SHOP
 from shelfcast.functions.aggregates import sum_or_zero
 from shelfcast.jobs.result import JobResult, finish, gather
 from shelfcast.operators.features import (
@@ -16,7 +16,7 @@ from shelfcast.operators.features import (
 )
 from shelfcast.operators.panel import Panel
 from shelfcast.operators.profiling import missing_values
-from shelfcast.operators.sales import monthly_totals
+from shelfcast.operators.sales import is_valid_sale, monthly_totals
 from shelfcast.operators.scaling import Scaler
 from shelfcast.settings import TIMELINE, Timeline
 from shelfcast.sources.retail import RetailTables
@@ -32,18 +32,26 @@ def feature_store(spark: SparkSession, output: str, timeline: Timeline = TIMELIN
     return Table(spark, f"{output}/features", schema, MONTH)
 
 
-def monthly_labels(tables: RetailTables) -> DataFrame:
-    """The observed cells with their labels, computed once for jobs that read them repeatedly."""
-    return materialize(monthly_totals(tables.sales).select(*CELL, LABEL))
+def monthly_labels(tables: RetailTables, priced: bool = False) -> DataFrame:
+    """The observed cells with their labels, computed once for jobs that read them repeatedly.
+
+    With `priced` they also have the mean price of their valid sales, or null without any.
+    """
+    price = F.avg(F.when(is_valid_sale(), F.col(PRICE))).alias(PRICE)
+    totals = monthly_totals(tables.sales, price).select(*CELL, LABEL, PRICE)
+    return materialize(totals if priced else totals.drop(PRICE))
 
 
-def check_inputs(totals: DataFrame, pairs: DataFrame, timeline: Timeline = TIMELINE) -> dict:
+def check_inputs(totals: DataFrame, tables: RetailTables, timeline: Timeline = TIMELINE) -> dict:
     """Missing values, the panel's size before and after the shop restriction, and its ranges.
 
-    None of this needs the zero rows, which only repeat the keys of observed ones.
+    Categories are audited before they are filled. None of this needs the zero rows, which only
+    repeat the keys of observed ones.
     """
-    history = totals.where(F.col(MONTH) <= timeline.last_month)
-    missing = missing_values({"training": history, "scoring": pairs})
+    history = totals.select(*CELL, LABEL).where(F.col(MONTH) <= timeline.last_month)
+    sides = {"training": history, "scoring": tables.pairs}
+    categories = tables.items.select(ITEM, CATEGORY)
+    missing = missing_values({name: x.join(categories, ITEM, "left") for name, x in sides.items()})
     outline = [
         sum_or_zero("panel_rows").alias("n_rows"),
         F.min(MONTH).alias("first_month"),
@@ -54,7 +62,7 @@ def check_inputs(totals: DataFrame, pairs: DataFrame, timeline: Timeline = TIMEL
     return gather(
         columns_with_missing_values=missing.where("has_missing"),
         panel_of_all_shops=Panel(history).by_month().agg(*outline),
-        panel_of_forecast_shops=Panel(history, pairs).by_month().agg(*outline),
+        panel_of_forecast_shops=Panel(history, tables.pairs).by_month().agg(*outline),
     )
 
 
@@ -62,7 +70,7 @@ def build_features(tables: RetailTables, timeline: Timeline = TIMELINE) -> JobRe
     """The feature table, not yet computed, and the checks on what goes into it."""
     totals = monthly_labels(tables)
     rows = feature_rows(totals, tables.pairs, tables.items, timeline).drop("observed")
-    return finish("features", rows, **check_inputs(totals, tables.pairs, timeline))
+    return finish("features", rows, **check_inputs(totals, tables, timeline))
 
 
 def write_features(tables: RetailTables, output: str, timeline: Timeline = TIMELINE) -> JobResult:
@@ -84,7 +92,7 @@ def model_inputs(
     tables: RetailTables, timeline: Timeline = TIMELINE, totals: DataFrame | None = None
 ) -> ModelInputs:
     """Standardise the features by their spread in the training months, the target left out."""
-    totals = monthly_totals(tables.sales) if totals is None else totals
+    totals = monthly_labels(tables) if totals is None else totals
     rows = materialize_features(feature_rows(totals, tables.pairs, tables.items, timeline))
     scaler = Scaler.fit(rows.where(F.col(MONTH) < timeline.target_month), feature_columns(timeline))
     return ModelInputs(scaler.transform(rows), scaler)

@@ -1,8 +1,12 @@
 """The neighbour forecast as a job: per-shop files, a backtest on them, and a submission."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from shelfcast.columns import ID, LABEL, PREDICTION, SHOP, TOTAL
+from shelfcast.functions.aggregates import squared_error, sum_or_zero
 from shelfcast.jobs.result import JobResult, finish, gather
+from shelfcast.operators.joins import union_all
 from shelfcast.operators.neighbours import (
     backtest_predictions,
     backtest_summary,
@@ -14,7 +18,8 @@ from shelfcast.operators.sales import monthly_totals
 from shelfcast.settings import TIMELINE, Timeline
 from shelfcast.sources.retail import RetailTables
 from shelfcast.sources.shop_files import read_shop_store, shop_store, write_shop_store
-from shelfcast.sources.submission import write_submission
+from shelfcast.sources.submission import SUBMISSION_SCHEMA, write_submission
+from shelfcast.storage.formats import read_csv
 from shelfcast.storage.scratch import materialize
 from shelfcast.storage.table import Table
 
@@ -50,6 +55,30 @@ def run_neighbour_forecast(
     return finish("neighbour forecast", forecast, **report, submission=submission)
 
 
+def run_neighbour_chain(
+    tables: RetailTables, output: str, timeline: Timeline = TIMELINE
+) -> JobResult:
+    """Split, backtest and forecast, and then account for each shop from the written files."""
+    stored = read_shop_store(split_by_shop(tables, output))
+    report = run_neighbour_forecast(tables, output, timeline, totals=stored).report
+    backtested = backtest_predictions(stored, timeline.backtest_months)
+    submitted = read_csv(tables.spark, report["submission"], SUBMISSION_SCHEMA)
+    entries = union_all(
+        stored.select(SHOP, TOTAL),
+        backtested.select(SHOP, squared_error(PREDICTION, LABEL).alias("error")),
+        submitted.join(tables.pairs, ID).select(SHOP, ID, LABEL),
+    )
+    accounts = entries.groupBy(SHOP).agg(
+        F.count(TOTAL).alias("stored_rows"),
+        sum_or_zero(TOTAL).alias("stored_units"),
+        F.count("error").alias("backtest_rows"),
+        F.sqrt(F.avg("error")).alias("rmse"),
+        F.count(ID).alias("n_pairs"),
+        sum_or_zero(LABEL).alias("forecast_units"),
+    )
+    return JobResult(accounts, report)
+
+
 def run_pooled_forecast(
     tables: RetailTables,
     output: str,

@@ -2,7 +2,9 @@
 
 import json
 import logging
-from contextlib import suppress
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
+from contextvars import ContextVar
 from typing import Any, NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -13,15 +15,30 @@ from shelfcast.operators.joins import union_all
 
 log = logging.getLogger(__name__)
 
+_listener: ContextVar[dict | None] = ContextVar("report_listener", default=None)
+
 
 class JobResult(NamedTuple):
     rows: DataFrame
     report: dict[str, Any]
 
 
+@contextmanager
+def collected_reports() -> Iterator[dict[str, dict]]:
+    """The reports, by job, of all jobs that finish inside the block."""
+    reports = {}
+    token = _listener.set(reports)
+    try:
+        yield reports
+    finally:
+        _listener.reset(token)
+
+
 def finish(job: str, rows: DataFrame, **report: Any) -> JobResult:
     """Log a job's report and return it with the job's rows."""
     log.info("%s: %s", job, json.dumps(report))
+    if (reports := _listener.get()) is not None:
+        reports[job] = report
     return JobResult(rows, report)
 
 

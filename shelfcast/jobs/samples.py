@@ -18,6 +18,7 @@ from shelfcast.storage.formats import CSV
 from shelfcast.storage.table import Receipt, Table
 
 STAGES = ["samples", "priced", "extract"]
+INPUTS = ["daily_sales", "forecast_pairs", "item_catalog", "shops", "item_categories"]
 
 SAMPLE_SCHEMA = (
     "id bigint, shop_id bigint, item_id bigint, date_block_num int, item_price double, "
@@ -43,7 +44,7 @@ class SampleJob:
         """Run the stages up to one of them, and return that one's stored rows.
 
         With `resume`, a stage is skipped if it was finished with the same parameters and from the
-        present output of the stage before it.
+        present input files or the present output of the stage before it.
         """
         builders = {"samples": self._samples, "priced": self._priced, "extract": self._extract}
         report, input_version = {}, 0
@@ -75,6 +76,8 @@ class SampleJob:
         )
 
     def _parameters(self, stage: str) -> str:
+        if stage == "samples":
+            return f"month {self.scoring_month}, inputs {self.tables.fingerprint(*INPUTS)}"
         return f"shop {self.shop}" if stage == "extract" else f"month {self.scoring_month}"
 
     def _samples(self, meter: Meter) -> DataFrame:

@@ -44,6 +44,7 @@ def cells_with_history(
     months: list[int],
     timeline: Timeline = TIMELINE,
     per_item: Callable[[DataFrame], DataFrame] | None = None,
+    **other_histories: str,
 ) -> DataFrame:
     """The forecast shops' panel cells in the given months, with label and history.
 
@@ -56,7 +57,7 @@ def cells_with_history(
         strips = strips.unionByName(pair_strips(pairs, timeline.target_month))
     if per_item is not None:
         strips = per_item(strips)
-    cells = expand_strips(strips, _totals_behind(totals, months, timeline))
+    cells = expand_strips(strips, _totals_behind(totals, months, timeline), **other_histories)
     return cells.withColumns({LABEL: lagged(0), "observed": value_at(0).isNotNull()})
 
 

@@ -58,7 +58,7 @@ def _count_below(borders: Column, value: Column) -> Column:
     return F.aggregate(F.lit(steps), F.lit(0), advance)
 
 
-def _in_ranges(counts: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+def in_ranges(counts: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
     """Summarise each column, and number ranges of about equally many of its distinct values.
 
     The borders are approximate, so they are fixed first; a recomputed task must see the same ones.
@@ -92,7 +92,7 @@ def describe_weighted(values: DataFrame, columns: list[str]) -> DataFrame:
     counts = values.groupBy("column_name", F.col("value").cast("double").alias("value")).agg(
         F.sum("weight").alias("weight")
     )
-    summary, ranged = _in_ranges(materialize(counts.where(F.col("weight") > 0)), columns)
+    summary, ranged = in_ranges(materialize(counts.where(F.col("weight") > 0)), columns)
     positions = {name: fraction * (F.col("n") - 1) for name, fraction in QUARTILES.items()}
 
     def running_weight(groups: list[str], order: str) -> Column:

@@ -1,14 +1,17 @@
 """The zero-filled panel and the features that are built on it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.columns import CELL, LABEL, MONTH
-from shelfcast.jobs.features import build_features, model_inputs
+from shelfcast.columns import CATEGORY, CELL, LABEL, MONTH
+from shelfcast.jobs.features import build_features, model_inputs, monthly_labels
 from shelfcast.operators import splits
-from shelfcast.operators.features import feature_columns
+from shelfcast.operators.drift import feature_drift
+from shelfcast.operators.features import feature_columns, feature_rows
+from shelfcast.operators.lags import LAGGABLE_COLUMNS, cells_with_lags, lag_names
 from shelfcast.operators.panel import Panel
-from shelfcast.operators.sales import monthly_totals
 from shelfcast.plans.shared_sql import PANEL
 from shelfcast.settings import TIMELINE, Timeline
 from shelfcast.sources.retail import RetailTables
@@ -48,12 +51,89 @@ SELECT shop_id, item_id, date_block_num, item_cnt_month, {_STANDARDISED} FROM fe
 
 def zero_filled_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's active shops with each of its active items, and 0 where nothing was sold."""
-    return Panel(monthly_totals(RetailTables(spark, data_dir).sales)).cells()
+    return Panel(monthly_labels(RetailTables(spark, data_dir))).cells()
 
 
 ZERO_FILLED_PANEL_SQL = f"WITH {PANEL} FROM panel"
 
 
+def multi_column_lags(
+    spark: SparkSession,
+    data_dir: str,
+    timeline: Timeline = TIMELINE,
+    columns: Sequence[str] = LAGGABLE_COLUMNS,
+) -> DataFrame:
+    """The feature table's rows with lags of the pair's price and of its item's and shop's sales."""
+    tables = RetailTables(spark, data_dir)
+    cells = cells_with_lags(monthly_labels(tables, priced=True), tables.pairs, columns, timeline)
+    return cells.select(*CELL, *lag_names(columns, timeline))
+
+
+_LAG_VALUES = ", ".join(
+    f"coalesce(lag_{lag}.{column}, 0) AS {name}"
+    for name, (column, lag) in lag_names(LAGGABLE_COLUMNS).items()
+)
+_LAG_JOINS = " ".join(
+    f"""LEFT JOIN valued AS lag_{k} ON lag_{k}.shop_id = c.shop_id AND lag_{k}.item_id = c.item_id
+        AND lag_{k}.date_block_num = c.date_block_num - {k}"""
+    for k in TIMELINE.lags
+)
+MULTI_COLUMN_LAGS_SQL = f"""
+WITH {PANEL},
+prices AS (
+    SELECT shop_id, item_id, date_block_num, avg(item_price) AS price FROM valid GROUP BY ALL),
+valued AS (
+    SELECT shop_id, item_id, date_block_num, price AS item_price,
+        avg(item_cnt_month) OVER (PARTITION BY date_block_num, item_id) AS item_mean,
+        avg(item_cnt_month) OVER (PARTITION BY date_block_num, shop_id) AS shop_mean
+    FROM training LEFT JOIN prices USING (shop_id, item_id, date_block_num))
+SELECT c.shop_id, c.item_id, c.date_block_num, {_LAG_VALUES}
+FROM combined AS c {_LAG_JOINS} WHERE c.date_block_num >= 12"""
+
+
+def scoring_feature_drift(
+    spark: SparkSession, data_dir: str, timeline: Timeline = TIMELINE
+) -> DataFrame:
+    """How far each feature of the pairs to forecast lies from the training and validation rows.
+
+    A validation error says little about pairs that look unlike the rows it was measured on.
+    """
+    tables = RetailTables(spark, data_dir)
+    rows = feature_rows(monthly_labels(tables), tables.pairs, tables.items, timeline)
+    baselines = {
+        "training": F.col(MONTH) < timeline.last_month,
+        "validation": F.col(MONTH) == timeline.last_month,
+    }
+    scoring = F.col(MONTH) == timeline.target_month
+    return feature_drift(rows, _drifting_features(timeline), scoring, baselines)
+
+
+def _drifting_features(timeline: Timeline = TIMELINE) -> list[str]:
+    """The month differs by design, and the category need not be measured twice."""
+    return [name for name in feature_columns(timeline) if name not in (CATEGORY, f"{MONTH}_ft")]
+
+
+SCORING_FEATURE_DRIFT_SQL = f"""
+WITH {PANEL},
+long AS (UNPIVOT features ON {", ".join(_drifting_features())} INTO NAME feature VALUE x),
+sides AS (
+    FROM (VALUES ('training', 12, 32), ('validation', 33, 33)) AS b(baseline, since, until),
+        unnest({_drifting_features()}) AS f(feature)),
+counts AS (
+    SELECT baseline, feature, x, count(*) FILTER (date_block_num BETWEEN since AND until) AS b,
+        count(*) FILTER (date_block_num = 34) AS s
+    FROM sides LEFT JOIN long USING (feature) GROUP BY ALL),
+gaps AS (
+    SELECT *, abs(sum(b) OVER rising / nullif(sum(b) OVER whole, 0)
+        - sum(s) OVER rising / nullif(sum(s) OVER whole, 0)) AS gap
+    FROM counts WINDOW whole AS (PARTITION BY baseline, feature), rising AS (whole ORDER BY x))
+SELECT baseline, feature, sum(b)::BIGINT AS baseline_rows, sum(s)::BIGINT AS scoring_rows,
+    sum(b * x) / nullif(sum(b), 0) AS baseline_mean, sum(s * x) / nullif(sum(s), 0) AS scoring_mean,
+    max(gap) AS distance,
+    if(distance IS NULL, NULL, sum(if(b = 0, s, 0)) / sum(s)) AS unseen_share
+FROM gaps GROUP BY baseline, feature"""
+
+
 def time_split_folds(
     spark: SparkSession, data_dir: str, timeline: Timeline = TIMELINE
 ) -> DataFrame:
@@ -62,7 +142,7 @@ def time_split_folds(
     `latest` and `expanding` split the feature rows, `leave_out` the observed totals of all shops.
     """
     tables = RetailTables(spark, data_dir)
-    totals = monthly_totals(tables.sales)
+    totals = monthly_labels(tables)
     is_training = F.col(MONTH).between(timeline.first_training_month, timeline.last_month)
     panel = Panel(totals, tables.pairs).where_month(is_training)
     scoring = tables.pairs.withColumn(MONTH, F.lit(timeline.target_month))

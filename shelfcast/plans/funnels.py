@@ -3,17 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.columns import CELL, ID, ITEM, MONTH, PAIR, SHOP
+from shelfcast.columns import CELL, ID, ITEM, LABEL, MONTH, PAIR, SHOP
 from shelfcast.functions.aggregates import as_rows, sum_or_zero
 from shelfcast.functions.values import or_else
 from shelfcast.operators.dimensions import flag_known
 from shelfcast.operators.joins import has_keys, salted_join, union_all
 from shelfcast.operators.panel import Panel
-from shelfcast.operators.sales import is_valid_sale, keyed_sales, monthly_totals
+from shelfcast.operators.sales import is_valid_sale, keyed_sales
 from shelfcast.operators.samples import is_scoring
 from shelfcast.plans.shared_sql import PANEL, SALES
 from shelfcast.settings import TIMELINE, Timeline
 from shelfcast.sources.retail import RetailTables
+from shelfcast.storage.scratch import materialize
 
 
 def _steps(counts: dict[str, Column]) -> Column:
@@ -28,7 +29,10 @@ def feature_row_funnel(
 ) -> DataFrame:
     """The row count after each step from daily sales to the feature table, without building it."""
     tables = RetailTables(spark, data_dir)
-    totals = monthly_totals(tables.sales).where(F.col(MONTH) <= timeline.last_month)
+    # Rows that lack a key are grouped too, so that one scan also counts them.
+    cells = materialize(tables.sales.groupBy(CELL).count())
+    history = cells.where(has_keys(CELL) & (F.col(MONTH) <= timeline.last_month))
+    totals = history.withColumn(LABEL, F.lit(0.0))
     is_warm = F.col(MONTH) >= timeline.first_training_month
 
     def adds(rows: DataFrame, **to_stage: Column | int) -> DataFrame:
@@ -36,7 +40,7 @@ def feature_row_funnel(
 
     size = F.col("panel_rows")
     counts = union_all(
-        adds(tables.sales, daily=1),
+        adds(cells, daily=F.col("count")),
         adds(Panel(totals).by_month(), monthly=F.col("observed_rows"), panel=size),
         adds(
             Panel(totals, tables.pairs).by_month(),
@@ -110,9 +114,10 @@ def scoring_pair_coverage(
 ) -> DataFrame:
     """The months of history behind each pair to forecast or, without any, what about it is new."""
     tables = RetailTables(spark, data_dir)
-    history = keyed_sales(tables.sales).where(F.col(MONTH) <= timeline.last_month)
+    sold = keyed_sales(tables.sales).where(F.col(MONTH) <= timeline.last_month)
+    history = materialize(sold.select(CELL).distinct())
     months = history.groupBy(PAIR).agg(
-        F.count_distinct(MONTH).cast("int").alias("n_months"),
+        F.count("*").cast("int").alias("n_months"),
         F.min(MONTH).alias("first_month"),
         F.max(MONTH).alias("last_month"),
     )

@@ -6,7 +6,11 @@ from pyspark.sql import functions as F
 from shelfcast.columns import CATEGORY, CELL, LABEL, MONTH, PAIR, PREDICTION, SHOP, TOTAL
 from shelfcast.functions.history import neighbour_values
 from shelfcast.functions.values import clip, count_present, mean_present
-from shelfcast.jobs.neighbours import run_neighbour_forecast, run_pooled_forecast
+from shelfcast.jobs.neighbours import (
+    run_neighbour_chain,
+    run_neighbour_forecast,
+    run_pooled_forecast,
+)
 from shelfcast.operators.dimensions import with_category
 from shelfcast.operators.neighbours import neighbour_forecast, neighbour_mean, support_shares
 from shelfcast.operators.pools import item_pools, pooled_means, pooled_medians
@@ -32,6 +36,31 @@ WITH {FORECASTS}
 SELECT id, shop_id, item_id, item_cnt_month, least(n + 1, 3)::INT AS support_flag FROM forecasts"""
 
 
+def neighbour_chain_by_shop(
+    spark: SparkSession, data_dir: str, timeline: Timeline = TIMELINE
+) -> DataFrame:
+    """For each shop: what its files hold, their backtest error, and its part of the submission."""
+    return run_neighbour_chain(RetailTables(spark, data_dir), scratch_folder(spark), timeline).rows
+
+
+NEIGHBOUR_CHAIN_BY_SHOP_SQL = f"""
+WITH {FORECASTS},
+errors AS (
+    SELECT t.shop_id, coalesce(avg(n.item_cnt_month), 0.5) - t.item_cnt_month AS error
+    FROM totals AS t LEFT JOIN totals AS n ON n.shop_id = t.shop_id AND n.item_id = t.item_id
+        AND abs(n.date_block_num - t.date_block_num) IN (1, 2)
+    WHERE t.date_block_num BETWEEN 31 AND 33
+    GROUP BY t.shop_id, t.item_id, t.date_block_num, t.item_cnt_month)
+SELECT shop_id, coalesce(s.n, 0) AS stored_rows, coalesce(s.units, 0) AS stored_units,
+    coalesce(b.n, 0) AS backtest_rows, rmse,
+    coalesce(f.n, 0) AS n_pairs, coalesce(f.units, 0) AS forecast_units
+FROM (SELECT shop_id, count(*) AS n, sum(total) AS units FROM totals GROUP BY ALL) AS s
+FULL JOIN (SELECT shop_id, count(*) AS n, sqrt(avg(error * error)) AS rmse FROM errors GROUP BY ALL)
+    AS b USING (shop_id)
+FULL JOIN (SELECT shop_id, count(*) AS n, sum(item_cnt_month) AS units FROM forecasts GROUP BY ALL)
+    AS f USING (shop_id)"""
+
+
 def pooled_fallback_submission(
     spark: SparkSession, data_dir: str, timeline: Timeline = TIMELINE
 ) -> DataFrame:

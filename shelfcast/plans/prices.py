@@ -7,10 +7,11 @@ from shelfcast.columns import CELL, ITEM, MONTH, PAIR, PRICE
 from shelfcast.functions.aggregates import rmse
 from shelfcast.functions.history import neighbour_values, value_at
 from shelfcast.functions.values import count_present, mean_present
+from shelfcast.jobs.features import monthly_labels
 from shelfcast.operators.joins import lookup_join
 from shelfcast.operators.panel import Panel, expand_strips
 from shelfcast.operators.profiling import approximate_quartiles
-from shelfcast.operators.sales import keyed_sales, monthly_valid_sales, valid_sales
+from shelfcast.operators.sales import monthly_valid_sales, valid_sales
 from shelfcast.operators.samples import adjacent_prices, with_found_price
 from shelfcast.operators.series import with_history
 from shelfcast.plans.shared_sql import PANEL, SALES
@@ -28,8 +29,8 @@ _IS_ADJACENT = """a.shop_id = c.shop_id AND a.item_id = c.item_id
 
 def panel_price_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """A price for every panel cell: its own, else the mean of the adjacent months', else 0."""
-    sales = RetailTables(spark, data_dir).sales
-    cells = expand_strips(Panel(keyed_sales(sales)).strips(), monthly_valid_sales(sales), PRICE)
+    totals = monthly_labels(RetailTables(spark, data_dir), priced=True)
+    cells = expand_strips(Panel(totals).strips(), totals, PRICE)
     found = cells.withColumns({"own": value_at(0), "adjacent": mean_present(neighbour_values(1))})
     source = F.when(F.isnotnull("own"), "own").when(F.isnotnull("adjacent"), "adjacent")
     return with_found_price(found, F.coalesce("own", "adjacent")).select(

@@ -16,8 +16,8 @@ from shelfcast.plans.shared_sql import PANEL
 from shelfcast.settings import MAX_LABEL, MIN_LABEL, TIMELINE, Timeline
 from shelfcast.sources.retail import RetailTables
 
-# A distinct-count sketch has 2 ** 15 registers, for a standard error of about 0.6%.
-SKETCH_BITS = 15
+# The standard error of distinct counts. Their sketches depend only on the set of values seen.
+SKETCH_ERROR = 0.01
 
 
 def panel_profile_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def approx_panel_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's estimated shops, items, series and panel rows. Only sketches are shuffled."""
 
     def distinct(value: Column) -> Column:
-        return F.hll_sketch_estimate(F.hll_sketch_agg(value, SKETCH_BITS))
+        return F.approx_count_distinct(value, SKETCH_ERROR)
 
     return (
         keyed_sales(RetailTables(spark, data_dir).sales)

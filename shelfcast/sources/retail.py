@@ -1,6 +1,7 @@
 """The chain's input tables and their declared schemas."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,12 +25,13 @@ EXPORT_LINES_SCHEMA = "line_id bigint, file_name string, line_no bigint, line_te
 class RetailTables:
     """The inputs in one folder, each as `<name>.parquet` or as a headed `<name>.csv`.
 
-    Either can be a file or a folder of files. A table is opened when it is first asked for, so a
-    folder needs only the tables that its job reads.
+    Either can be a file or a folder of files. `paths` gives tables, by name, any other place. A
+    table is opened when it is first asked for, so only those that a job reads need to exist.
     """
 
     spark: SparkSession
-    folder: str
+    folder: str | None = None
+    paths: Mapping[str, str] = field(default_factory=dict)
 
     @cached_property
     def sales(self) -> DataFrame:
@@ -59,14 +61,29 @@ class RetailTables:
     @cached_property
     def export_lines(self) -> DataFrame:
         """The raw lines of till exports that wait to be loaded."""
-        return self._read("sales_csv_lines", EXPORT_LINES_SCHEMA, free_text=True)
+        return self._read("sales_csv_lines", EXPORT_LINES_SCHEMA)
+
+    def path_of(self, name: str) -> str:
+        if name in self.paths:
+            return self.paths[name]
+        if self.folder is None:
+            raise FileNotFoundError(f"give a path for {name}, or a folder that holds it")
+        stem = f"{self.folder}/{name}"
+        for path in (f"{stem}.parquet", f"{stem}.csv"):
+            if files.exists(self.spark, path):
+                return path
+        raise FileNotFoundError(f"found neither {stem}.parquet nor {stem}.csv")
+
+    def fingerprint(self, *names: str) -> str:
+        """A text that changes whenever a file of the named tables does."""
+        return " ".join(files.fingerprint(self.spark, self.path_of(name)) for name in names)
 
     def _read(
         self, name: str, schema: str, csv_schema: str | None = None, free_text: bool = False
     ) -> DataFrame:
-        stem = f"{self.folder}/{name}"
-        if files.exists(self.spark, f"{stem}.parquet"):
-            return self.spark.read.schema(schema).parquet(f"{stem}.parquet")
-        if files.exists(self.spark, f"{stem}.csv"):
-            return read_csv(self.spark, f"{stem}.csv", csv_schema or schema, multi_line=free_text)
-        raise FileNotFoundError(f"found neither {stem}.parquet nor {stem}.csv")
+        path = self.path_of(name)
+        is_named = path.endswith((".parquet", ".csv"))
+        names = [path] if is_named else files.list_names(self.spark, path)
+        if any(each.endswith((".csv", ".csv.gz", ".csv.bz2")) for each in names):
+            return read_csv(self.spark, path, csv_schema or schema, multi_line=free_text)
+        return self.spark.read.schema(schema).parquet(path)

@@ -18,7 +18,19 @@ _HEADER = {"item": (ITEM, "bigint"), "month": (MONTH, "int"), "cnt": (TOTAL, "do
 
 def shop_store(spark: SparkSession, output: str) -> Table:
     """One folder of CSV files per shop."""
-    return Table(spark, f"{output}/shops", SHOP_FILE_SCHEMA, SHOP, CSV, rebalance=True)
+    return _store_at(spark, f"{output}/shops")
+
+
+def _store_at(spark: SparkSession, root: str) -> Table:
+    return Table(spark, root, SHOP_FILE_SCHEMA, SHOP, CSV, rebalance=True)
+
+
+def read_shop_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """The totals in a shop store, in the output folder of one, or in flat `<shop_id>.csv` files."""
+    for store in (shop_store(spark, folder), _store_at(spark, folder)):
+        if store.exists():
+            return read_shop_store(store)
+    return read_shop_files(spark, folder)
 
 
 def write_shop_store(store: Table, totals: DataFrame) -> None:

@@ -69,6 +69,8 @@ def read_csv_folder(folder: str) -> pd.DataFrame:
 
 
 def shared_data(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

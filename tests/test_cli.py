@@ -3,6 +3,8 @@ import json
 import pytest
 
 from shelfcast.cli import main
+from shelfcast.jobs.evaluation import InvalidSubmission
+from tests.support import read_csv_folder
 
 
 @pytest.fixture
@@ -37,6 +39,51 @@ def test_the_scoring_stream_uses_the_saved_model(spark, run):
     assert spark.read.parquet(*run("stream", "scoring")["folders"]).count() == 6
 
 
+def test_the_neighbour_job_runs_from_the_split_without_raw_sales(run, hand_dir, tmp_path, capsys):
+    run("split-by-shop")
+    pairs = ["--pairs", f"{hand_dir}/forecast_pairs.parquet"]
+    main(["neighbours", *pairs, "--shop-files", f"{tmp_path}/shops", "--output", str(tmp_path)])
+    written = read_csv_folder(json.loads(capsys.readouterr().out)["submission"])
+    assert list(written.item_cnt_month) == [6, 3.5, 0.5, 0, 0.5, 0.5]
+
+
+def test_the_stack_takes_paths_members_and_features_as_options(spark, run, tmp_path):
+    (wanted := tmp_path / "wanted.csv").write_text("ID,shop_id,item_id\n8,1,10\n9,2,11\n")
+    options = "--members linear logistic --encodings --lag-columns item_price shop_mean".split()
+    report = run("stack", "--pairs", str(wanted), *options)
+    assert {error["model"] for error in report["first_level_errors"]} == {"linear", "logistic"}
+    assert list(read_csv_folder(report["submission"]).ID) == [8, 9]
+    (features,) = tmp_path.glob("scaled_features/v*")
+    stored = set(spark.read.parquet(str(features)).columns)
+    assert {"item_id_me", "item_price_lag_12", "shop_mean_lag_1"} <= stored
+    assert "item_mean_lag_1" not in stored
+
+
+def test_a_submission_is_scored_by_id(run, tmp_path):
+    (file := tmp_path / "mine.csv").write_text("ID,item_cnt_month\n5,1\n4,1\n3,0\n2,0\n1,7\n0,4\n")
+    (overall,) = run("score", "--submission", str(file), "--month", "33")["overall"]
+    assert list(overall.values()) == [33, None, 6, 13, 13, 1]
+
+
+def test_a_faulty_submission_is_refused_with_its_ids(run, tmp_path):
+    lines = "ID,item_cnt_month 0,1 0,1 1,NaN 2, 3,inf 77,1 x,1".split()
+    (file := tmp_path / "mine.csv").write_text("\n".join(lines))
+    with pytest.raises(InvalidSubmission) as refusal:
+        run("score", "--submission", str(file), "--month", "33")
+    assert str(refusal.value).split("; ") == [
+        "month 33: 3 IDs without a finite value (1, 2, 3)",
+        "month 33: 2 missing IDs (4, 5)",
+        "month 33: 1 repeated IDs (0)",
+        "month 33: 2 unknown IDs (x, 77)",
+    ]
+
+
+def test_a_query_prints_its_report(run):
+    report = run("query", "baseline_stack_forecast")["baseline stack"]
+    assert len(report["weights"]) == 4
+    assert report["validation_rmse"] > 0
+
+
 def test_a_query_is_stored_as_parquet(spark, run):
     stored = spark.read.parquet(*run("query", "ordered_series")["folders"])
     assert stored.where("level = 'shop' AND key_value = 1").first().months == [22, 31, 32, 33]
@@ -47,7 +94,9 @@ def test_a_query_is_stored_as_parquet(spark, run):
     [
         "features",
         "split-by-shop",
+        "neighbour-chain",
         "pooled",
+        "stream panel --compact",
         "encode",
         "backlog",
         *(f"stream {name}" for name in ("totals", "panel", "neighbours", "enrich", "monitor")),

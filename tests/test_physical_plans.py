@@ -3,8 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from shelfcast.plans import backtests, features, neighbours, prices, sales_reports, series
+from shelfcast.plans import backtests, features, funnels, neighbours, prices, sales_reports, series
 from tests.support import shared_data
 
 
@@ -55,3 +56,25 @@ def test_the_backtest_reads_only_its_months_and_columns(plan_of):
     assert "GreaterThanOrEqual(date_block_num,29), LessThanOrEqual(date_block_num,35)" in plan
     assert "item_price" not in plan
     assert "sale_date" not in plan
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        features.scaled_feature_table,
+        features.zero_filled_panel,
+        features.multi_column_lags,
+        funnels.feature_row_funnel,
+        funnels.scoring_pair_coverage,
+        prices.panel_price_fill,
+    ],
+)
+def test_the_raw_sales_are_scanned_once(plan_of, monkeypatch, query):
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, path):
+        writer._df.explain("formatted")
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    assert plan_of(query).count("daily_sales.parquet") == 1

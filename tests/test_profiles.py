@@ -6,7 +6,7 @@ import pytest
 from shelfcast.columns import CELL, ITEM, MONTH, PAIR, PRICE, SHOP, UNITS
 from shelfcast.operators import profiling
 from shelfcast.plans import prices, profiles
-from tests.support import run_sql, shared_data
+from tests.support import assert_same_rows, run_sql, shared_data
 
 
 @pytest.fixture(params=["typical", "awkward"])
@@ -84,3 +84,11 @@ def test_approx_panel_size(spark, folder, sales):
         assert (row.n_shops, row.n_items, row.n_series) == pytest.approx(exact, rel=0.05, abs=2)
         assert (row.n_rows, row.panel_rows) == (len(rows), row.n_shops * row.n_items)
     assert not result
+
+
+def test_repeating_rows_changes_no_estimate_of_the_panel_size(spark, tmp_path):
+    once = shared_data("sf0.1")
+    sales = spark.read.parquet(f"{once}/daily_sales.parquet")
+    sales.union(sales).repartition(5).write.parquet(f"{tmp_path}/daily_sales.parquet")
+    estimates = (profiles.approx_panel_size(spark, each) for each in (once, str(tmp_path)))
+    assert_same_rows(*(each.drop("n_rows") for each in estimates))

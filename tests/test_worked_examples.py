@@ -49,8 +49,9 @@ def test_another_timeline_moves_the_target_and_hides_its_sales(spark, hand_dir):
 
 def test_the_feature_job_reports_on_its_inputs(spark, hand_dir):
     ranges = {"first_month": 22, "last_month": 33, "min_label": 0, "max_label": 20}
+    unlisted_item = {"table_name": "scoring", "column_name": "item_category_id", "n_missing": 1}
     assert build_features(RetailTables(spark, hand_dir)).report == {
-        "columns_with_missing_values": [],
+        "columns_with_missing_values": [{**unlisted_item, "n_rows": 6, "has_missing": True}],
         "panel_of_all_shops": [{"n_rows": 16, **ranges}],
         "panel_of_forecast_shops": [{"n_rows": 13, **ranges}],
     }
