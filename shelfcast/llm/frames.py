@@ -63,6 +63,15 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return one_row_per_id(docs).select("doc_id", whole_text())
 
 
+def uniform(*columns: Column | str) -> Column:
+    """A number from 0 up to 1 that looks random but depends only on the columns."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2.0**53
+
+
 def hash_sample(rows: DataFrame, max_rows: int, key: str = "doc_id") -> DataFrame:
-    """At most so many rows, the same ones however the table is partitioned. For fitting models."""
-    return rows.orderBy(F.xxhash64(key), key).limit(max_rows)
+    """At most so many rows, the same ones however the table is partitioned. For fitting models.
+
+    The rows are thinned first, or every partition would send its best to the task that picks.
+    """
+    likely = rows.where(uniform(key) * rows.count() < 2 * max_rows + 100)
+    return likely.orderBy(uniform(key), key).limit(max_rows)

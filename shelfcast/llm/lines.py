@@ -10,7 +10,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -72,6 +72,18 @@ def _confirmed_lines(suspects: DataFrame, min_documents: int, keep_first: bool)
     return lines.groupBy("doc_id").agg(F.sort_array(F.collect_list("col")).alias("dropped_lines"))
 
 
+def _joined_without(lines: Column, dropped: Column) -> Column:
+    """In linear time: the ascending numbers become a flag for each line up to the last of them."""
+
+    def flags_up_to(number: Column, place: Column) -> Column:
+        n_kept = number - F.coalesce(F.get(dropped, place - 1) + 1, F.lit(0))
+        return F.array_append(F.array_repeat(F.lit(False), n_kept), True)
+
+    flags = F.flatten(F.transform(dropped, flags_up_to))
+    kept = F.zip_with(lines, flags, lambda line, drop: F.when(drop, None).otherwise(line))
+    return F.array_join(kept, "\n")
+
+
 def drop_repeated_lines(
     docs: DataFrame,
     min_documents: int = 10,
@@ -95,11 +107,10 @@ def drop_repeated_lines(
         raise ValueError("min_documents must be at least 2")
     docs = one_row_per_id(docs)
     suspects = materialize(suspected_lines(docs.select("doc_id", whole_text()), max_filter_bytes))
-    kept = F.array_except(F.sequence(F.lit(0), F.col("n_lines") - 1), "dropped_lines")
     return (
         attach(docs, _confirmed_lines(suspects, min_documents, keep_first))
         .withColumn("dropped_lines", F.coalesce("dropped_lines", F.array()))
         .withColumn("text", F.split(whole_text(), "\n"))
         .withColumn("n_lines", F.size("text"))
-        .withColumn("text", F.array_join(F.transform(kept, lambda n: F.col("text")[n]), "\n"))
+        .withColumn("text", _joined_without(F.col("text"), F.col("dropped_lines")))
     )

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.frames import join_side, one_row_per_id
+from shelfcast.llm.frames import join_side, one_row_per_id, uniform
 from shelfcast.llm.topics import fit_topics, with_topics
 from shelfcast.storage.scratch import materialize, small_frame
 
@@ -118,11 +118,11 @@ def mix_to_targets(
 
     rows = zip(cells.T.tolist(), probabilities.tolist(), strict=True)
     rates = join_side(small_frame(docs.sparkSession, rows, "cell array<long>, probability double"))
-    docs = docs.withColumn("probability", _cell(targets)).alias("docs")
+    # The cell waits under an output's name, where it cannot displace a column of the caller's.
+    docs = docs.withColumn("probability", _cell(targets))
     rated = docs.join(rates, docs["probability"] == rates["cell"])
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / 2.0**53
     rated = rated.drop(docs["probability"]).drop(rates["cell"])
-    return rated.withColumn("sampled", draw < F.col("probability"))
+    return rated.withColumn("sampled", uniform("doc_id", F.lit(seed)) < F.col("probability"))
 
 
 def balance_corpus(docs: DataFrame, token_share: float = 0.6, n_topics: int = 8) -> DataFrame:

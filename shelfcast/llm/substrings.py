@@ -74,6 +74,8 @@ def repeated_intervals(texts: DataFrame, window: int) -> DataFrame:
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = Buckets.for_records(n_bytes / TYPICAL_WORD_BYTES)
     send = partial(_send_windows, buckets, window)
+    # Where a window goes depends on its chunk, so a retried task must cut the same chunks.
+    texts = texts.sortWithinPartitions("doc_id")
     windows = map_chunks(texts, send, PACKED_SCHEMA, RECORDS_PER_BUCKET * TYPICAL_WORD_BYTES)
     repeats = buckets.apply(windows, partial(_send_repeats, buckets), PACKED_SCHEMA)
     merge = partial(_merge_windows, window)

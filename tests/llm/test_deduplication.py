@@ -12,7 +12,7 @@ from shelfcast.llm.lines import drop_repeated_lines, suspected_lines
 from shelfcast.llm.substrings import remove_repeated_substrings
 from shelfcast.storage.scratch import small_frame
 from tests.llm.corpora import by_id, documents, links_and_components, prose
-from tests.support import rows_of
+from tests.support import rows_of, spark_settings
 
 
 def test_records_reach_the_bucket_of_their_key_through_several_shuffles(spark):
@@ -58,6 +58,12 @@ def test_first_occurrence_stays_even_with_a_saturated_filter(spark):
     assert dict(rows_of(found, "doc_id", "text")) == expected | others
 
 
+def test_a_text_of_very_many_lines_takes_linear_time_even_under_a_filter(spark):
+    long = "\n".join(f"footer\nline {n}" for n in range(200_000))
+    cleaned = drop_repeated_lines(documents(spark, [long, "footer"]), min_documents=2)
+    assert rows_of(cleaned.where("text <> ''"), "text") == [(long.replace("footer\n", ""),)]
+
+
 def test_only_suspected_lines_leave_their_task(spark):
     texts = ["\n".join(["footer", *(f"line {n} {m}" for m in range(100))]) for n in range(100)]
     keys = [key for (key,) in rows_of(suspected_lines(documents(spark, texts), 1 << 20), "key")]
@@ -126,7 +132,8 @@ def test_jaccard_join_matches_brute_force_when_groups_span_many_tiles(spark, mon
     sets = [{tuple(x[n : n + 5]) for n in range(max(1, len(x) - 4))} for x in lowered]
     pairs = combinations(range(len(sets)), 2)
     links = [(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
-    found = by_id(jaccard.jaccard_join(documents(spark, [" ".join(words) for words in corpus])))
+    with spark_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "25"}):
+        found = by_id(jaccard.jaccard_join(documents(spark, [" ".join(x) for x in corpus])))
     expected = links_and_components(range(len(sets)), links)
     assert {n: (row.n_links, row.class_id) for n, row in found.items()} == expected
     assert all(row.kept == (n == row.class_id) for n, row in found.items())
