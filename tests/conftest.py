@@ -1,6 +1,8 @@
 from collections.abc import Iterator
+from types import FunctionType
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 from shelfcast.operators import joins
@@ -13,6 +15,22 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return local_session(str(tmp_path_factory.mktemp("checkpoints")))
 
 
+@pytest.fixture(scope="session", autouse=True)
+def executors_lack_the_package() -> Iterator[None]:
+    """Fail any task that would have to import this package instead of bringing its code along."""
+    reduce = cloudpickle.Pickler.reducer_override
+
+    def checked(pickler: cloudpickle.Pickler, value: object) -> object:
+        reduced = reduce(pickler, value)
+        if reduced is NotImplemented and isinstance(value, type | FunctionType):
+            assert not value.__module__.startswith("shelfcast"), f"executors cannot import {value}"
+        return reduced
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(cloudpickle.Pickler, "reducer_override", checked)
+        yield
+
+
 @pytest.fixture(scope="session")
 def hand_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return datasets.write_tables(tmp_path_factory.mktemp("hand"), datasets.hand_tables())
