@@ -7,6 +7,7 @@ from shelfcast.columns import CATEGORY, ITEM, LABEL, MONTH, PREDICTION, SHOP
 from shelfcast.functions.aggregates import as_rows, rmse, squared_error
 from shelfcast.functions.history import neighbour_offsets, value_at
 from shelfcast.functions.values import mean_present, or_else
+from shelfcast.jobs.features import monthly_labels
 from shelfcast.jobs.neighbours import backtest, split_by_shop
 from shelfcast.models.baselines import BASELINES, baseline_rows
 from shelfcast.models.walk_forward import ACTUAL, errors_by_month
@@ -167,7 +168,7 @@ def constant_baseline(
     spark: SparkSession, data_dir: str, constant: float = DEFAULT_FORECAST
 ) -> DataFrame:
     """The monthly error of always forecasting one number, on observed cells and on the panel."""
-    months = Panel(monthly_totals(RetailTables(spark, data_dir).sales)).by_month(
+    months = Panel(monthly_labels(RetailTables(spark, data_dir))).by_month(
         squared_error=squared_error(F.lit(constant), LABEL)
     )
 
@@ -199,7 +200,7 @@ def baseline_leaderboard(
     """Simple forecasts scored on the walk-forward rows and months: the errors a model must beat."""
     tables = RetailTables(spark, data_dir)
     rows = baseline_rows(
-        monthly_totals(tables.sales), tables.pairs, timeline.validation_months, timeline
+        monthly_labels(tables), tables.pairs, timeline.validation_months, timeline
     )
     models = {"constant": F.lit(DEFAULT_FORECAST)} | {name: F.col(name) for name in BASELINES}
     return errors_by_month(rows, models, ACTUAL).drop("mean_label")

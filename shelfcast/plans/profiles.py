@@ -15,6 +15,7 @@ from shelfcast.operators.sales import keyed_sales, monthly_totals
 from shelfcast.plans.shared_sql import PANEL
 from shelfcast.settings import MAX_LABEL, MIN_LABEL, TIMELINE, Timeline
 from shelfcast.sources.retail import RetailTables
+from shelfcast.storage.scratch import materialize
 
 # The standard error of distinct counts. Their sketches depend only on the set of values seen.
 SKETCH_ERROR = 0.01
@@ -22,7 +23,7 @@ SKETCH_ERROR = 0.01
 
 def panel_profile_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's panel size, its share of zeros, and how many totals clipping changes."""
-    months = Panel(monthly_totals(RetailTables(spark, data_dir).sales)).by_month(
+    months = Panel(materialize(monthly_totals(RetailTables(spark, data_dir).sales))).by_month(
         clipped_low=(F.col(TOTAL) < MIN_LABEL).cast("int"),
         clipped_high=(F.col(TOTAL) > MAX_LABEL).cast("int"),
         observed_zeros=(F.col(LABEL) == 0).cast("int"),
