@@ -15,19 +15,23 @@ The comparisons within one group of different near copies remain quadratic, as e
 demand, but they are matrix products spread over many tiles.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.llm import arrays
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.frames import attach, join_side
 from shelfcast.storage.scratch import materialize
 
 BLOCK_ROWS = 512
 BLOCK_BYTES = 3 << 20
+SHEET_BYTES = BLOCK_BYTES // 8
 
 # Gives the symmetric Boolean matrix that says which contents are similar enough.
 Comparison = Callable[[pa.Array], np.ndarray]
@@ -50,24 +54,20 @@ def _itineraries(originals: DataFrame) -> DataFrame:
     met = attach(members, present, "bucket", "inner").groupBy("id")
     met = met.agg(F.collect_set(F.struct("group", "n")).alias("met"))
     home = F.struct("group", F.pmod(F.xxhash64("id"), "n").alias("number"))
-    return homes.join(met, "id").select("id", "n_copies", home.alias("home"), "met")
+    return homes.join(met, "id").select("id", "n_copies", "load", home.alias("home"), "met")
 
 
 def _tiles(contents: DataFrame, itineraries: DataFrame) -> DataFrame:
     other = F.struct("group", "number")
+    tile = F.array(F.least("home", other), F.greatest("home", other)).cast("string")
     side = F.when(F.col("home") < other, -1).when(F.col("home") > other, 1).otherwise(0)
     return (
         attach(contents, itineraries, "id", "inner")
         .select("*", F.inline("met"))
         .withColumn("number", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
-        .select(
-            F.least("home", other).alias("first"),
-            F.greatest("home", other).alias("second"),
-            side.alias("side"),
-            "id",
-            "n_copies",
-            "content",
-        )
+        .select(tile.alias("tile"), side.alias("side"), "id", "n_copies", "load", "content")
+        .repartition("tile")
+        .sortWithinPartitions("tile", "id")
     )
 
 
@@ -81,14 +81,28 @@ def _lowest_reachable(linked: np.ndarray) -> np.ndarray:
         labels = lowest[lowest]
 
 
-def _compare_tile(similar: Comparison, tile: pa.Table) -> pa.Table:
-    tile = tile.sort_by("id")
-    ids, n_copies, sides = (tile[name].to_numpy() for name in ("id", "n_copies", "side"))
-    # Two members of one block are compared only in that block's own tile, where the side is 0.
-    linked = similar(tile["content"].combine_chunks()) & (sides[:, None] == -sides)
-    np.fill_diagonal(linked, False)
-    found = {"id": ids, "n_links": linked @ n_copies, "lowest": ids[_lowest_reachable(linked)]}
-    return pa.table(found).filter(linked.any(axis=1))
+def _sheets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut rows in tile order between tiles. Most tiles are a mere pair, so they go together."""
+    rest = []
+    for batch in batches:
+        rows = pa.concat_batches([*rest, batch])
+        starts = arrays.run_offsets(arrays.factorize(rows["tile"])[0])[:-1]
+        sheet = arrays.offsets_of(rows["load"].to_numpy())[starts] // SHEET_BYTES
+        cuts = starts[arrays.run_offsets(sheet)[:-1]].tolist()
+        yield from (rows[start:end] for start, end in pairwise(cuts))
+        rest = [rows[cuts[-1] :]]
+    yield from rest
+
+
+def _compare(similar: Comparison, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for sheet in _sheets(batches):
+        ids, n_copies, sides = (sheet[name].to_numpy() for name in ("id", "n_copies", "side"))
+        tiles, _ = arrays.factorize(sheet["tile"])
+        # Two members of one block are compared only in that block's own tile, where the side is 0.
+        linked = similar(sheet["content"]) & (tiles[:, None] == tiles) & (sides[:, None] == -sides)
+        np.fill_diagonal(linked, False)
+        found = {"id": ids, "n_links": linked @ n_copies, "lowest": ids[_lowest_reachable(linked)]}
+        yield pa.record_batch(found).filter(linked.any(axis=1))
 
 
 def link_similar(
@@ -110,9 +124,8 @@ def link_similar(
         .agg(F.min("id").alias("id"), F.count("*").alias("n_copies"))
     ).where(F.size("buckets") > 0)
 
-    tiles = _tiles(items, _itineraries(originals)).groupBy("first", "second")
-    schema = "id long, n_links long, lowest long"
-    found = materialize(tiles.applyInArrow(lambda tile: _compare_tile(similar, tile), schema))
+    tiles, compare = _tiles(items, _itineraries(originals)), partial(_compare, similar)
+    found = materialize(tiles.mapInArrow(compare, "id long, n_links long, lowest long"))
     classes = (
         originals.join(found.groupBy("id").agg(F.sum("n_links").alias("n_others")), "id", "left")
         .withColumn("n_links", F.col("n_copies") - 1 + F.coalesce("n_others", F.lit(0)))
