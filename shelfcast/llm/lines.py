@@ -1,11 +1,13 @@
 """Line deduplication: drop the lines, such as menus and footers, that many documents share.
 
 Most lines are unique. Two Bloom filters rule those out where they lie, and only the suspected
-repeats are shuffled, to be counted by their exact text.
+repeats are shuffled, to be counted exactly.
 """
 
 from collections import defaultdict
 from functools import partial
+from hashlib import sha256
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,7 @@ from shelfcast.llm.frames import attach, one_row_per_id, whole_text
 from shelfcast.llm.text import map_chunks
 from shelfcast.storage.scratch import materialize
 
-_SUSPECT_SCHEMA = "key string, doc_id long, lines array<int>"
+_SUSPECT_SCHEMA = "key binary, doc_id long, lines array<int>"
 
 
 def _lines_by_key(text: bytes) -> dict[bytes, list[int]]:
@@ -43,14 +45,21 @@ def _key_hashes(docs: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch({"hashes": arrays.as_lists(offsets, hashes)})
 
 
+def _short(key: bytes) -> bytes:
+    """The key itself, or its SHA-256 digest if that is no longer."""
+    return key if len(key) < 32 else sha256(key).digest()
+
+
 def _suspects(twice: Broadcast, docs: pa.RecordBatch) -> pa.RecordBatch:
     keyed, hashes = _hash_keys(docs)
-    every_key = {
-        "key": pa.array([key for keys in keyed for key in keys], pa.binary()).view(pa.string()),
-        "doc_id": np.repeat(docs["doc_id"].to_numpy(), [len(keys) for keys in keyed]),
-        "lines": pa.array([n for keys in keyed for n in keys.values()], pa.list_(pa.int32())),
+    suspected = bloom.might_repeat(twice.value, hashes)
+    found = list(compress((item for keys in keyed for item in keys.items()), suspected))
+    columns = {
+        "key": pa.array([_short(key) for key, _ in found], pa.binary()),
+        "doc_id": np.repeat(docs["doc_id"].to_numpy(), [len(keys) for keys in keyed])[suspected],
+        "lines": pa.array([numbers for _, numbers in found], pa.list_(pa.int32())),
     }
-    return pa.record_batch(every_key).filter(bloom.might_repeat(twice.value, hashes))
+    return pa.record_batch(columns)
 
 
 def suspected_lines(texts: DataFrame, max_filter_bytes: int) -> DataFrame:

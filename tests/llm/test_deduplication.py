@@ -67,7 +67,7 @@ def test_a_text_of_very_many_lines_takes_linear_time_even_under_a_filter(spark):
 def test_only_suspected_lines_leave_their_task(spark):
     texts = ["\n".join(["footer", *(f"line {n} {m}" for m in range(100))]) for n in range(100)]
     keys = [key for (key,) in rows_of(suspected_lines(documents(spark, texts), 1 << 20), "key")]
-    assert keys.count("footer") == 100
+    assert keys.count(b"footer") == 100
     assert len(keys) < 200
 
 
