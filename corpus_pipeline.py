@@ -12,6 +12,7 @@ text as empty, and gives no rows for no rows. All but the last return just `DOCU
 
 import argparse
 from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,18 +30,34 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
+# Spark's 64 MB would be held several times over, outside the heap, by every task.
+BATCH_SETTING, BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+
+
+def _in_small_batches(stage: Stage) -> Stage:
+    """Have the session hand texts to Python in small batches, unless it has chosen a size."""
+
+    @wraps(stage)
+    def configured(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set(BATCH_SETTING, spark.conf.get(BATCH_SETTING, BATCH_SIZE))
+        return stage(spark, docs, sf_dir)
+
+    return configured
+
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     kept = attach(one_row_per_id(docs), rejected.select("doc_id"), how="left_anti")
     return kept.select(DOCUMENT_COLUMNS)
 
 
+@_in_small_batches
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the folder's labels make likelier toxic than not."""
     scored = score_toxicity(docs, toxicity_model(spark, sf_dir))
     return scored.where(F.col("toxicity") < 0.5).select(DOCUMENT_COLUMNS)
 
 
+@_in_small_batches
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the lines that ten or more documents share, and documents that had nothing else.
 
@@ -52,16 +69,19 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return counted.select(DOCUMENT_COLUMNS)
 
 
+@_in_small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each class of near duplicates. Texts without words all stay."""
     return _without(docs, jaccard_join(docs, n=5, threshold=0.8).where(~F.col("kept")))
 
 
+@_in_small_batches
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample 60% of the words, favouring rare sources, languages and topics, null included."""
     return _without(docs, balance_corpus(docs, token_share=0.6).where(~F.col("sampled")))
 
 
+@_in_small_batches
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents' pieces, with their token ids and places in sequences of 2,048 tokens."""
     return pack_documents(docs, max_tokens=2048)
