@@ -30,7 +30,7 @@ TYPOGRAPHIC_MARKS = "“”„‘’«»‹›¡¿…–—·。、，！？"
 MIN_LOG_ODDS = 1.5
 
 N_FOLDS = 5
-COUNTING_BYTES = 4 << 20
+COUNTING_BYTES = 2 << 20
 
 _CELLS = [f"fold_{fold}_label_{label}" for fold in range(N_FOLDS) for label in (0, 1)]
 

@@ -29,9 +29,9 @@ from shelfcast.llm.components import connected_components
 from shelfcast.llm.frames import attach, join_side
 from shelfcast.storage.scratch import materialize
 
-BLOCK_ROWS = 512
-BLOCK_BYTES = 3 << 20
-SHEET_BYTES = BLOCK_BYTES // 8
+BLOCK_ROWS = 256
+BLOCK_BYTES = 3 << 19
+SHEET_BYTES = BLOCK_BYTES // 4
 
 # Gives the symmetric Boolean matrix that says which contents are similar enough.
 Comparison = Callable[[pa.Array], np.ndarray]

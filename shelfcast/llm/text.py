@@ -112,8 +112,14 @@ def chunk_slices(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> list[slice]:
     return [slice(*pair) for pair in pairwise(run_offsets(bytes_before // max_bytes).tolist())]
 
 
+def _release_memory() -> None:
+    """Workers outlive their tasks, and Arrow would keep the most that any of them ever needed."""
+    pa.default_memory_pool().release_unused()
+
+
 def in_chunks(function: Callable[..., pa.Array], texts: pa.Array, *others: pa.Array) -> pa.Array:
     """Apply a function that gives one value per text, with bounded working memory."""
+    _release_memory()
     parts = ([each[part] for each in (texts, *others)] for part in chunk_slices(texts))
     return pa.concat_arrays([function(*part) for part in parts])
 
@@ -121,7 +127,15 @@ def in_chunks(function: Callable[..., pa.Array], texts: pa.Array, *others: pa.Ar
 def chunks(
     batches: Iterable[pa.RecordBatch], max_bytes: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    return (batch[part] for batch in batches for part in chunk_slices(batch["text"], max_bytes))
+    """The rows in chunks of about `max_bytes` of text, whatever the size of the batches."""
+    rest = []
+    for batch in batches:
+        docs = pa.concat_batches([*rest, batch])
+        *full, last = (docs[part] for part in chunk_slices(docs["text"], max_bytes))
+        yield from full
+        rest = [last]
+        _release_memory()
+    yield from rest
 
 
 def map_chunks(

@@ -9,7 +9,8 @@ from tokenizers import Tokenizer
 from shelfcast.llm import arrays
 from shelfcast.llm.text import Spans, byte_class, in_class, split_words
 
-CACHE_SLOTS = 1 << 22
+# A full cache takes about 60 MB.
+CACHE_SLOTS = 1 << 21
 CACHE_IDS = 1 << 23
 
 _LETTERS = byte_class(rb"[A-Za-z]")
@@ -43,6 +44,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._id_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
         self._forget()
         by_words, whole = self._encode_words(pa.array([_PROBE])), self._encode_whole([_PROBE])
         self.caches_words = np.array_equal(by_words[0], whole[0])
@@ -73,7 +75,8 @@ class Encoder:
         entries[unknown, 1] = places[which]
 
         starts, sizes = entries[:, 1] >> 32, entries[:, 1] & 0xFFFFFFFF
-        return self._ids[arrays.ranges(starts, sizes)], arrays.offsets_of(sizes)[words.offsets]
+        ids = self._ids[arrays.ranges(starts, sizes)].astype("<u4")
+        return ids, arrays.offsets_of(sizes)[words.offsets]
 
     def _store(self, words: list[str]) -> np.ndarray:
         ids, offsets = self._encode_whole(words)
@@ -85,4 +88,4 @@ class Encoder:
 
     def _forget(self) -> None:
         self._slots = np.zeros((CACHE_SLOTS, 2), np.int64)
-        self._ids, self._n_ids = np.zeros(0, "<u4"), 0
+        self._ids, self._n_ids = np.zeros(0, self._id_type), 0

@@ -34,7 +34,7 @@ ECHO_WORDS = 30
 # Catches nearly all pairs of texts that share 80% of their word triples.
 COPY_BANDING = Banding(n_bands=8, n_rows=3)
 
-SCORING_BYTES = 4 << 20
+SCORING_BYTES = 2 << 20
 
 PASSAGES_TYPE = "array<struct<start: long, end: long, score: double, e_value: double>>"
 
@@ -164,7 +164,7 @@ def fit_toxicity(
     counts = count_terms(training, max_terms)
     score = partial(_held_out_scores, [counts.lexicon(prior, fold) for fold in range(N_FOLDS)])
     schema = "doc_id long, label int, n_words long, scores array<double>"
-    held_out = map_chunks(training, score, schema, N_FOLDS * SCORING_BYTES)
+    held_out = map_chunks(training, score, schema, 2 * SCORING_BYTES)
     return ToxicityModel(counts.lexicon(prior), *_calibrate(held_out.toArrow().sort_by("doc_id")))
 
 
