@@ -111,7 +111,8 @@ class Table:
     def read(self, partitions: Iterable | None = None, missing_ok: bool = False) -> DataFrame:
         """The current rows, or just some partitions. Later commits do not change the frame.
 
-        A table without any commit is an error, or with `missing_ok` has no rows.
+        Only a frame of an export must be used before that is replaced, which hides its files. A
+        table without any commit is an error, or with `missing_ok` has no rows.
         """
         version = self.version()
         if version == 0 and not missing_ok:
