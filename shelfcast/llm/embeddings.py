@@ -59,6 +59,7 @@ def near_duplicate_vectors(
     recall: float = 0.999,
     n_probes: int = 3,
     seed: int = 0,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link the rows (`vec_id`, `embedding`) whose cosine, in doubles, is `threshold` or more.
 
@@ -69,6 +70,9 @@ def near_duplicate_vectors(
     No link is below the threshold. A pair exactly at it is found with probability `recall`, and a
     closer one more surely still. Buckets get finer as the table grows, to keep chance pairs rare.
 
+    Counting links takes time quadratic in a group of near copies. Without `count_links`, such a
+    group takes linear time, the components are the same, and `n_links` is left out.
+
     Returns per row `vec_id`, `n_links` to other rows, `component_id`, the smallest id that it
     reaches over links, and `kept`, true for that row. Odd rows follow the package's rules.
     """
@@ -96,5 +100,6 @@ def near_duplicate_vectors(
         n_bytes=8 * length,
         buckets=buckets("content.vector", F.xxhash64("content.group", length)),
         similar=lambda contents: _similar(contents, threshold),
-    ).toDF("vec_id", "n_links", "component_id")
+        count_links=count_links,
+    ).withColumnRenamed("id", "vec_id")
     return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))

@@ -93,6 +93,7 @@ def jaccard_join(
     recall: float = 0.9999,
     max_hashes: int = 192,
     seed: int = 0,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link the documents whose sets of word n-grams have a similarity of `threshold` or more.
 
@@ -102,6 +103,9 @@ def jaccard_join(
     No link is below the threshold. A pair exactly at it is found with probability `recall`, and a
     closer one more surely still; the bands are chosen for that, out of `max_hashes` min-hashes.
 
+    Counting links takes time quadratic in a group of near copies. Without `count_links`, such a
+    group takes linear time, the classes are the same, and `n_links` is left out.
+
     Returns per document `doc_id`, `n_links` to other documents, `class_id`, the smallest id that it
     reaches over links, and `kept`, true for that document. Odd rows follow the package's rules.
     """
@@ -117,5 +121,6 @@ def jaccard_join(
         n_bytes=F.octet_length("content"),
         buckets=bands("content"),
         similar=lambda texts: jaccard_matrix(texts, n) >= threshold,
-    ).toDF("doc_id", "n_links", "class_id")
+        count_links=count_links,
+    ).withColumnsRenamed({"id": "doc_id", "component_id": "class_id"})
     return linked.withColumn("kept", F.col("doc_id") == F.col("class_id"))

@@ -11,8 +11,10 @@ and each recurs in many buckets. Instead:
 4. A task compares a tile's contents exactly. It returns, per member, a count of links and one edge,
    which together keep the tile's components.
 
-The comparisons within one group of different near copies remain quadratic, as exact link counts
-demand, but they are matrix products spread over many tiles.
+Exact link counts make the comparisons within one group of different near copies quadratic, though
+they are matrix products spread over many tiles. Components alone do not. Every block is then first
+compared with just the first block of each group, which connects nearly all near copies in linear
+time, and of the remaining pairs those are spared that already lie in one large component.
 """
 
 from collections.abc import Callable, Iterator
@@ -37,15 +39,17 @@ SHEET_BYTES = BLOCK_BYTES // 4
 Comparison = Callable[[pa.Array], np.ndarray]
 
 
-def _itineraries(originals: DataFrame) -> DataFrame:
-    """For each original with candidates: its `home` block and the groups it has `met`."""
+def _bucket_members(originals: DataFrame) -> DataFrame:
+    """The originals of each `bucket` that has several, beside its `lowest` id."""
     filed = originals.select("id", "n_copies", "load", F.explode("buckets").alias("bucket"))
     sizes = filed.groupBy("bucket").agg(F.min("id").alias("lowest"), F.max("id").alias("highest"))
     shared = sizes.where("lowest < highest").drop("highest")
-    members = materialize(attach(filed, shared, "bucket", "inner"))
+    return materialize(attach(filed, shared, "bucket", "inner"))
 
-    homes = members.groupBy("id", "n_copies", "load").agg(F.min("lowest").alias("group"))
-    homes = materialize(homes)
+
+def _itineraries(members: DataFrame, grouped: DataFrame) -> DataFrame:
+    """For each original that has a `group`: its `home` block and the groups it has `met`."""
+    homes = materialize(grouped)
     blocks = join_side(homes.groupBy("group").agg(F.ceil(F.sum("load") / BLOCK_BYTES).alias("n")))
     homes = homes.join(blocks, "group")
 
@@ -105,17 +109,51 @@ def _compare(similar: Comparison, batches: Iterator[pa.RecordBatch]) -> Iterator
         yield pa.record_batch(found).filter(linked.any(axis=1))
 
 
+def _connecting_links(
+    members: DataFrame, itineraries: DataFrame, verify: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Enough of the links that `verify` finds on the itineraries to give the same components."""
+    itineraries, is_first = materialize(itineraries), F.col("home.number") == 0
+    first_blocks = F.transform("met", lambda met: met.withField("n", F.lit(1).cast("long")))
+    rest = itineraries.where(~is_first)
+    found = verify(itineraries.where(is_first).union(rest.withColumn("met", first_blocks)))
+    if rest.isEmpty():
+        return found
+
+    # A large component becomes a group of its own. Small ones would only fill blocks poorly.
+    rest = rest.join(connected_components(found.select("id", "lowest")), "id", "left")
+    rest = rest.withColumn("component_id", F.coalesce("component_id", "id"))
+    sizes = rest.groupBy("component_id").agg((F.sum("load") > BLOCK_BYTES).alias("connected"))
+    name = F.when(F.col("connected"), F.col("component_id")).otherwise(F.col("home.group"))
+    group = F.struct(name.alias("name"), "connected").alias("group")
+    regrouped = attach(rest, sizes, "component_id").select("id", "n_copies", "load", group)
+
+    unsure = F.filter("met", lambda met: ~met.group.connected | (met.group != F.col("home.group")))
+    remaining = _itineraries(members, regrouped).withColumn("met", unsure)
+    return found.union(verify(remaining.where(F.size("met") > 0)))
+
+
 def link_similar(
-    items: DataFrame, fingerprint: Column, n_bytes: Column, buckets: Column, similar: Comparison
+    items: DataFrame,
+    fingerprint: Column,
+    n_bytes: Column,
+    buckets: Column,
+    similar: Comparison,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link the items (`id`, `content`) that share a bucket and pass the exact comparison.
 
     The columns are computed from the content: a digest that tells exact copies, its size, and an
     array of bucket hashes. An item without buckets links with nothing, not even with its copies.
 
-    Returns every item's `id`, `n_links` to other items, and `component_id`, the smallest id that
-    it reaches over links.
+    Returns every item's `id`, with `count_links` its `n_links` to other items, and `component_id`,
+    the smallest id that it reaches over links.
     """
+
+    def verify(itineraries: DataFrame) -> DataFrame:
+        tiles, compare = _tiles(items, itineraries), partial(_compare, similar)
+        return materialize(tiles.mapInArrow(compare, "id long, n_links long, lowest long"))
+
     # Counting small rows as larger than they are bounds the rows of a block as well as its bytes.
     load = F.least(F.greatest(n_bytes, F.lit(BLOCK_BYTES // BLOCK_ROWS)), F.lit(BLOCK_BYTES))
     originals = materialize(
@@ -124,8 +162,10 @@ def link_similar(
         .agg(F.min("id").alias("id"), F.count("*").alias("n_copies"))
     ).where(F.size("buckets") > 0)
 
-    tiles, compare = _tiles(items, _itineraries(originals)), partial(_compare, similar)
-    found = materialize(tiles.mapInArrow(compare, "id long, n_links long, lowest long"))
+    members = _bucket_members(originals)
+    grouped = members.groupBy("id", "n_copies", "load").agg(F.min("lowest").alias("group"))
+    itineraries = _itineraries(members, grouped)
+    found = verify(itineraries) if count_links else _connecting_links(members, itineraries, verify)
     classes = (
         originals.join(found.groupBy("id").agg(F.sum("n_links").alias("n_others")), "id", "left")
         .withColumn("n_links", F.col("n_copies") - 1 + F.coalesce("n_others", F.lit(0)))
@@ -134,8 +174,9 @@ def link_similar(
         .select("fingerprint", "n_links", F.coalesce("component_id", "id").alias("component_id"))
     )
     copies = items.select("id", fingerprint.alias("fingerprint"))
-    return attach(copies, classes, "fingerprint").select(
+    linked = attach(copies, classes, "fingerprint").select(
         "id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.coalesce("component_id", "id").alias("component_id"),
     )
+    return linked if count_links else linked.drop("n_links")

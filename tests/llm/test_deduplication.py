@@ -113,6 +113,14 @@ def test_components_of_chains_stars_and_a_random_graph(spark):
     assert rows_of(found) == sorted((n, low) for n, (_, low) in expected.items() if low != n)
 
 
+def all_pairs_join(corpus):
+    lowered = [[word.lower() for word in words] for words in corpus]
+    sets = [{tuple(x[n : n + 5]) for n in range(max(1, len(x) - 4))} for x in lowered]
+    pairs = combinations(range(len(sets)), 2)
+    links = [(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
+    return links_and_components(range(len(sets)), links)
+
+
 @pytest.mark.usefixtures("no_broadcasts")
 def test_jaccard_join_matches_brute_force_when_groups_span_many_tiles(spark, monkeypatch):
     monkeypatch.setattr(linking, "BLOCK_ROWS", 16)
@@ -128,17 +136,50 @@ def test_jaccard_join_matches_brute_force_when_groups_span_many_tiles(spark, mon
     corpus += [["Too", "short"], ["too", "SHORT"], ["too"], ["la"] * 9, ["la"] * 30]
     random.shuffle(corpus)
 
-    lowered = [[word.lower() for word in words] for words in corpus]
-    sets = [{tuple(x[n : n + 5]) for n in range(max(1, len(x) - 4))} for x in lowered]
-    pairs = combinations(range(len(sets)), 2)
-    links = [(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
     with spark_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "25"}):
         found = by_id(jaccard.jaccard_join(documents(spark, [" ".join(x) for x in corpus])))
-    expected = links_and_components(range(len(sets)), links)
-    assert {n: (row.n_links, row.class_id) for n, row in found.items()} == expected
+    assert {n: (row.n_links, row.class_id) for n, row in found.items()} == all_pairs_join(corpus)
     assert all(row.kept == (n == row.class_id) for n, row in found.items())
 
 
+def classes_without_counts(spark, corpus):
+    docs = documents(spark, [" ".join(words) for words in corpus])
+    found = jaccard.jaccard_join(docs, count_links=False)
+    assert found.columns == ["doc_id", "class_id", "kept"]
+    return dict(rows_of(found, "doc_id", "class_id"))
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_classes_without_counts_keep_the_single_links_between_crowds(spark, monkeypatch):
+    monkeypatch.setattr(linking, "BLOCK_ROWS", 4)
+    # Excerpts ten words apart just link, so each is the only bridge between its neighbours.
+    words = [f"c{n}" for n in range(300)]
+    corpus = [words[start : start + 104] for start in (*range(0, 70, 10), 75, 85, 100)]
+    corpus += [[*words[start : start + 104], f"own{n}"] for start in (0, 30, 75) for n in range(40)]
+    corpus += corpus[:3] + [prose(n, 60) for n in range(10)]
+    Random(0).shuffle(corpus)
+
+    expected = {n: lowest for n, (_, lowest) in all_pairs_join(corpus).items()}
+    assert len(set(expected.values())) == 13
+    assert classes_without_counts(spark, corpus) == expected
+
+
+def test_classes_without_counts_send_each_near_copy_to_few_tiles(spark, monkeypatch):
+    monkeypatch.setattr(linking, "BLOCK_ROWS", 16)
+    tiles, n_sent = linking._tiles, []
+
+    def counted(*arguments):
+        n_sent.append(tiles(*arguments).count())
+        return tiles(*arguments)
+
+    monkeypatch.setattr(linking, "_tiles", counted)
+    # The smallest id shares buckets with the crowd, but is too different to link with it.
+    hot = [f"c{n}" for n in range(100)]
+    corpus = [hot[:75], *([*hot, f"own{n}"] for n in range(2000))]
+    assert classes_without_counts(spark, corpus) == {n: min(n, 1) for n in range(len(corpus))}
+    assert sum(n_sent) < 4 * len(corpus)
+
+
 def linked_vectors(spark, rows):
     numbered = [(n, *row) for n, row in enumerate(rows)]
     vectors = small_frame(spark, numbered, "vec_id long, embedding array<double>, label int")
@@ -161,6 +202,16 @@ def test_vector_links_have_full_precision_and_nearly_full_recall(spark, monkeypa
     assert np.mean([found[n] == expected[n] for n in expected]) >= 0.99
 
 
+def test_vector_components_are_the_same_without_link_counts(spark, monkeypatch):
+    monkeypatch.setattr(linking, "BLOCK_ROWS", 16)
+    random = np.random.default_rng(1)
+    loose = random.normal(size=(2, 48))[np.arange(400) % 2] + 0.32 * random.normal(size=(400, 48))
+    vectors = small_frame(spark, enumerate(loose.tolist()), "vec_id long, embedding array<double>")
+    counted = rows_of(near_duplicate_vectors(vectors).drop("n_links"))
+    assert 2 < sum(kept for *_, kept in counted) < 300
+    assert rows_of(near_duplicate_vectors(vectors, count_links=False)) == counted
+
+
 def test_vectors_without_direction_or_label_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     rows = [([1.0, 2.0], 1), ([1.0, 2.0], 1), ([1e300, 2e300], 1), ([1e-300, 2e-300], 1)]
