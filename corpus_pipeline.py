@@ -72,7 +72,8 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 @_in_small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each class of near duplicates. Texts without words all stay."""
-    return _without(docs, jaccard_join(docs, n=5, threshold=0.8).where(~F.col("kept")))
+    classes = jaccard_join(docs, n=5, threshold=0.8, count_links=False)
+    return _without(docs, classes.where(~F.col("kept")))
 
 
 @_in_small_batches
