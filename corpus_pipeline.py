@@ -4,15 +4,18 @@
 
 The input folder holds the Parquet tables `documents` and `labels`. Each stage's result is written
 to the shared checkpoint folder and read again by the next, so a lost executor repeats at most a
-part of one stage.
+part of one stage. With `--work FOLDER` the results are kept there instead, and a run that was
+stopped goes on after its last finished stage. The job prints how many rows each stage left.
 
 Every stage skips rows without an id, takes rows that share one as a single document, reads a null
 text as empty, and gives no rows for no rows. All but the last return just `DOCUMENT_COLUMNS`.
 """
 
 import argparse
+import json
 from collections.abc import Callable
 from functools import wraps
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +27,7 @@ from shelfcast.llm.mixing import balance_corpus
 from shelfcast.llm.packing import assemble_sequences, pack_documents
 from shelfcast.llm.queries import toxicity_model
 from shelfcast.llm.toxicity import score_toxicity
+from shelfcast.storage import files
 from shelfcast.storage.scratch import scratch_folder, scratch_scope
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -97,29 +101,58 @@ STAGES: list[tuple[str, Stage]] = [
 ]
 
 
-def _written(stage: Stage, spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A stage's result, read back. The stage's own intermediate tables are removed at once."""
-    path = f"{scratch_folder(spark)}/rows"
-    with scratch_scope():
-        stage(spark, docs, sf_dir).write.parquet(path)
-    return spark.read.parquet(path)
+def _written(stage: Stage, docs: DataFrame, sf_dir: str, folder: str) -> DataFrame:
+    """A stage's result, read from the folder, where it is first written if it is not there yet.
+
+    A marker names the attempt that finished. The stage's intermediate tables are removed at once.
+    """
+    spark, marker = docs.sparkSession, f"{folder}/_finished"
+    if not files.exists(spark, marker):
+        attempt = uuid4().hex
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{attempt}")
+        files.publish_text(spark, marker, attempt)
+    return spark.read.parquet(f"{folder}/{files.read_text(spark, marker)}")
+
+
+def _folder_for_inputs(spark: SparkSession, sf_dir: str, work: str) -> str:
+    tables = (f"{sf_dir}/{name}.parquet" for name in ("documents", "labels"))
+    return f"{work}/inputs_{'_'.join(files.fingerprint(spark, table) for table in tables)}"
+
+
+def run_stages(spark: SparkSession, sf_dir: str, work: str | None = None) -> dict[str, DataFrame]:
+    """Apply the stages in turn to the folder's documents, and return every result by stage.
+
+    Stages that finished in the shared folder `work` are not run again, unless an input file has
+    changed since. Take a new folder after changing a stage or the tokenizer.
+    """
+    folder = _folder_for_inputs(spark, sf_dir, work) if work else scratch_folder(spark)
+    docs, results = read_table(spark, sf_dir, "documents"), {}
+    for name, stage in STAGES:
+        docs = results[name] = _written(stage, docs, sf_dir, f"{folder}/{name}")
+    return results
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents and return the packed pieces."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = _written(stage, spark, docs, sf_dir)
-    return docs
+    *_, pieces = run_stages(spark, sf_dir).values()
+    return pieces
 
 
-def main() -> None:
+def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("input", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="new folder for the sequences, as Parquet")
-    arguments = parser.parse_args()
+    parser.add_argument("--work", help="shared folder that keeps each stage's result, to resume")
+    arguments = parser.parse_args(argv)
     spark = SparkSession.builder.appName("corpus-pipeline").getOrCreate()
-    assemble_sequences(run(spark, arguments.input)).write.parquet(arguments.output)
+    results = run_stages(spark, arguments.input, arguments.work)
+    *_, pieces = results.values()
+    assemble_sequences(pieces).write.parquet(arguments.output)
+
+    tables = {"documents": read_table(spark, arguments.input, "documents"), **results}
+    tables["sequences"] = spark.read.parquet(arguments.output)
+    print(json.dumps({name: rows.count() for name, rows in tables.items()}))
 
 
 if __name__ == "__main__":
