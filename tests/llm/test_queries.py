@@ -93,16 +93,9 @@ def test_held_out_labels_influence_no_score(spark, folder, tmp_path):
     assert_same_rows(*scores)
 
 
-def test_each_stage_of_the_pipeline_takes_effect(spark, folder, texts, monkeypatch):
-    results, written = [], corpus_pipeline._written
-
-    def recorded(*arguments):
-        results.append(written(*arguments))
-        return results[-1]
-
-    monkeypatch.setattr(corpus_pipeline, "_written", recorded)
-    pieces = corpus_pipeline.run(spark, folder)
-    polite, trimmed, distinct, mixed = map(by_id, results[:-1])
+def test_each_stage_of_the_pipeline_takes_effect(spark, folder, texts):
+    *results, pieces = corpus_pipeline.run_stages(spark, folder).values()
+    polite, trimmed, distinct, mixed = map(by_id, results)
 
     labels = rows_of(read_table(spark, folder, "labels"), "doc_id", "toxic")
     outcomes = Counter((toxic, doc_id in polite) for doc_id, toxic in labels)
