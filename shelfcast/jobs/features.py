@@ -52,18 +52,27 @@ def check_inputs(totals: DataFrame, tables: RetailTables, timeline: Timeline = T
     sides = {"training": history, "scoring": tables.pairs}
     categories = tables.items.select(ITEM, CATEGORY)
     missing = missing_values({name: x.join(categories, ITEM, "left") for name, x in sides.items()})
-    outline = [
-        sum_or_zero("panel_rows").alias("n_rows"),
-        F.min(MONTH).alias("first_month"),
-        F.max(MONTH).alias("last_month"),
-        F.min("min_label").alias("min_label"),
-        F.max("max_label").alias("max_label"),
-    ]
-    return gather(
-        columns_with_missing_values=missing.where("has_missing"),
-        panel_of_all_shops=Panel(history).by_month().agg(*outline),
-        panel_of_forecast_shops=Panel(history, tables.pairs).by_month().agg(*outline),
+
+    def outline(restricted: bool) -> Column:
+        def of(column: str) -> Column:
+            return F.when(F.col("restricted") == restricted, F.col(column))
+
+        figures = F.struct(
+            sum_or_zero(of("panel_rows")).alias("n_rows"),
+            F.min(of(MONTH)).alias("first_month"),
+            F.max(of(MONTH)).alias("last_month"),
+            F.min(of("min_label")).alias("min_label"),
+            F.max(of("max_label")).alias("max_label"),
+        )
+        return F.array(figures)
+
+    months = Panel(history, tables.pairs).by_month_and_restriction()
+    panels = months.agg(
+        outline(restricted=False).alias("panel_of_all_shops"),
+        outline(restricted=True).alias("panel_of_forecast_shops"),
     )
+    found = gather(missing=missing.where("has_missing"), panels=panels)
+    return {"columns_with_missing_values": found["missing"], **found["panels"][0]}
 
 
 def build_features(tables: RetailTables, timeline: Timeline = TIMELINE) -> JobResult:

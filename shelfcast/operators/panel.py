@@ -6,6 +6,7 @@ never shuffled. Until then the panel travels as *strips*: an item, a month, and
 32 shops. Counts and means over the panel do not make the zero rows at all.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -52,7 +53,7 @@ class Panel:
 
     def observed(self) -> DataFrame:
         """The cells that have a total."""
-        return self._flagged_totals().where("kept").drop("kept")
+        return self._flagged(self.totals).where("kept").drop("kept")
 
     def strips(self) -> DataFrame:
         """The panel as strips, for `expand_strips`."""
@@ -66,6 +67,20 @@ class Panel:
 
     def by_month(self, **summands: Column) -> DataFrame:
         """Each month's size, label sum and label range, and further sums over observed cells."""
+        return self._monthly_figures(self._of_kept_shops, [MONTH], summands)
+
+    def by_month_and_restriction(self) -> DataFrame:
+        """`by_month` in one aggregation, of all shops and `restricted` to the kept ones."""
+        scopes = F.when(F.col("kept"), F.lit([False, True])).otherwise(F.lit([False]))
+
+        def in_scopes(per_shop: DataFrame) -> DataFrame:
+            return self._flagged(per_shop, skewed=False).withColumn("restricted", F.explode(scopes))
+
+        return self._monthly_figures(in_scopes, [MONTH, "restricted"], {})
+
+    def _monthly_figures(
+        self, of_shops: Callable[[DataFrame], DataFrame], keys: list[str], summands: dict
+    ) -> DataFrame:
         summands = {"observed_rows": F.lit(1), "label_sum": F.col(LABEL), **summands}
         figures = [(name, F.sum, summand) for name, summand in summands.items()]
         figures += [("min_label", F.min, LABEL), ("max_label", F.max, LABEL)]
@@ -73,8 +88,8 @@ class Panel:
             *(combine(value).alias(name) for name, combine, value in figures)
         )
         shop_side = (
-            self._of_kept_shops(per_shop)
-            .groupBy(MONTH)
+            of_shops(per_shop)
+            .groupBy(keys)
             .agg(F.count("*").alias("n_shops"), *(combine(n).alias(n) for n, combine, _ in figures))
         )
         item_side = self.totals.groupBy(MONTH).agg(F.count_distinct(ITEM).alias("n_items"))
@@ -93,7 +108,7 @@ class Panel:
         once, here, so the result is cheap to use again. Without a catalogue it has no categories.
         """
         sums = materialize(
-            self._flagged_totals()
+            self._flagged(self.totals)
             .groupingSets([[MONTH, SHOP, "kept"], [MONTH, ITEM]], MONTH, SHOP, "kept", ITEM)
             .agg(sum_or_zero(F.when(F.col("kept"), F.col(LABEL))).alias("label_sum"))
         )
@@ -127,10 +142,10 @@ class Panel:
             return per_shop
         return per_shop.join(self.pairs.select(SHOP).distinct(), SHOP)
 
-    def _flagged_totals(self) -> DataFrame:
+    def _flagged(self, rows: DataFrame, skewed: bool = True) -> DataFrame:
         if self.pairs is None:
-            return self.totals.withColumn("kept", F.lit(True))
-        return flag_listed(self.totals, self.pairs.select(SHOP).distinct(), SHOP, "kept")
+            return rows.withColumn("kept", F.lit(True))
+        return flag_listed(rows, self.pairs.select(SHOP).distinct(), SHOP, "kept", skewed)
 
 
 def changed_cells(before: DataFrame, changed: DataFrame) -> DataFrame:
