@@ -3,6 +3,10 @@
 A hash sets a few bits of one 64-bit word in the *once* filter. A bit that is set again is also set
 in the *twice* filter. That rule merges filters too, so tasks fill their own and Spark combines them
 word by word. A task's filters are nearly empty, and it holds only their words that are not zero.
+
+While they are filled, the filters lie spread over the cluster and grow with the input. Only the
+twice filter is then *folded* to a size that can be broadcast, by laying its stretches over each
+other. How full that gets depends on the hashes that repeat, not on all the others.
 """
 
 import math
@@ -12,14 +16,18 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import run_offsets, scramble
 from shelfcast.llm.packed import PACKED_SCHEMA, RECORDS_PER_BUCKET, Buckets
 
-# With these, about one in 200 hashes that occur once is taken for a repeat.
+# With so many bits for each hash that repeats, about one in 200 others is taken for a repeat.
 BITS_PER_HASH = 16
 BITS_SET = 4
 
+# Before folding. Only about one in 500 hashes that occur once then sets a twice bit by chance.
+WORDS_PER_HASH = 64
+
 
 def _locate(hashes: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
     """Each hash's word, and its bits there."""
@@ -52,7 +60,7 @@ def _fill(
 
 def _twice_words(filters: np.ndarray) -> pa.RecordBatch:
     places, _, twice = _merge(filters)
-    return pa.record_batch({"place": places.astype(np.int32), "bits": twice}).filter(twice != 0)
+    return pa.record_batch({"place": places, "bits": twice}).filter(twice != 0)
 
 
 def twice_seen_filter(hash_lists: DataFrame, n_hashes: int, max_bytes: int) -> np.ndarray:
@@ -62,8 +70,14 @@ def twice_seen_filter(hash_lists: DataFrame, n_hashes: int, max_bytes: int) -> n
     """
     n_words = max(1, min(math.ceil(n_hashes * BITS_PER_HASH / 64), max_bytes // 8))
     buckets = Buckets.for_records(n_hashes)
-    filled = hash_lists.mapInArrow(partial(_fill, n_words, buckets), PACKED_SCHEMA)
-    words = buckets.apply(filled, _twice_words, "place int, bits long").toArrow()
+    n_folds = max(1, math.ceil(n_hashes * WORDS_PER_HASH / n_words))
+    filled = hash_lists.mapInArrow(partial(_fill, n_folds * n_words, buckets), PACKED_SCHEMA)
+    words = (
+        buckets.apply(filled, _twice_words, "place long, bits long")
+        .groupBy((F.col("place") % n_words).cast("int").alias("place"))
+        .agg(F.bit_or("bits").alias("bits"))
+        .toArrow()
+    )
     twice = np.zeros(n_words, np.int64)
     for batch in words.to_batches():
         twice[batch["place"].to_numpy()] = batch["bits"].to_numpy()

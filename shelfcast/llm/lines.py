@@ -106,8 +106,8 @@ def drop_repeated_lines(
     repeats within a document count once. With `keep_first`, each key keeps its first line in the
     document with the smallest id.
 
-    The filter takes two bytes a line, up to `max_filter_bytes`. Beyond that more lines are
-    suspected and shuffled, but the result is the same.
+    The broadcast filter has at most `max_filter_bytes`, and needs two for each distinct key that
+    repeats. With fewer, more lines are suspected and shuffled, but the result is the same.
 
     Returns the documents with the remaining `text`, `n_lines` before dropping, and the numbers of
     the `dropped_lines`, from 0. Odd rows follow the package's rules.

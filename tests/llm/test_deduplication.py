@@ -71,6 +71,14 @@ def test_only_suspected_lines_leave_their_task(spark):
     assert len(keys) < 200
 
 
+def test_unique_lines_do_not_fill_the_broadcast_filter(spark):
+    texts = ["\n".join([f"pair {n // 2}", *(f"{n} {m}" for m in range(2000))]) for n in range(100)]
+    suspects = suspected_lines(documents(spark, texts), max_filter_bytes=2048)
+    keys = [key for (key,) in rows_of(suspects, "key")]
+    assert sum(key.startswith(b"pair") for key in keys) == 100
+    assert len(keys) < 300
+
+
 def test_repeated_windows_merge_into_maximal_intervals(spark):
     texts = {
         7: "x  a b c\td e f\ny B c d b c d",
