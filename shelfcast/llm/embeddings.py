@@ -1,5 +1,8 @@
 """Near-duplicate embeddings: cross-polytope buckets propose pairs, and exact cosines decide."""
 
+import math
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -42,14 +45,44 @@ def _buckets(
     return pa.array(found, pa.list_(pa.int64()))
 
 
-def _similar(contents: pa.StructArray, threshold: float) -> np.ndarray:
+def _comparable(contents: pa.StructArray, group: str, length: int) -> np.ndarray:
     groups, vectors = contents.flatten()
-    groups, lengths = arrays.factorize(groups)[0], _lengths(vectors)
-    similar = np.zeros((len(contents),) * 2, bool)
-    for length in np.unique(lengths):
-        rows, units = _unit_vectors(vectors, np.flatnonzero(lengths == length))
-        similar[np.ix_(rows, rows)] = units @ units.T >= threshold
-    return similar & (groups[:, None] == groups)
+    in_group = groups.to_numpy(zero_copy_only=False) == np.array(group, object)
+    return np.flatnonzero(in_group & (_lengths(vectors) == length))
+
+
+class Angle(NamedTuple):
+    """The angle between equally long vectors of a group. A centre is a group and a direction."""
+
+    threshold: float
+
+    @property
+    def reach(self) -> float:
+        return math.acos(self.threshold)
+
+    def similar(self, contents: pa.StructArray) -> np.ndarray:
+        groups, vectors = contents.flatten()
+        groups, lengths = arrays.factorize(groups)[0], _lengths(vectors)
+        similar = np.zeros((len(contents),) * 2, bool)
+        for length in np.unique(lengths):
+            rows, units = _unit_vectors(vectors, np.flatnonzero(lengths == length))
+            similar[np.ix_(rows, rows)] = units @ units.T >= self.threshold
+        return similar & (groups[:, None] == groups)
+
+    def centre(self, contents: pa.StructArray) -> tuple[str, np.ndarray]:
+        group, vector = contents[0].as_py().values()
+        rows = _comparable(contents, group, len(vector))
+        _, units = _unit_vectors(contents.field("vector"), rows)
+        # Vectors that point away from the first one could cancel the sum.
+        total = units[units @ units[0] > 0].sum(axis=0)
+        return group, total / np.linalg.norm(total)
+
+    def distances(self, centre: tuple[str, np.ndarray], contents: pa.StructArray) -> np.ndarray:
+        (group, direction), angles = centre, np.full(len(contents), np.inf)
+        if len(rows := _comparable(contents, group, len(direction))):
+            rows, units = _unit_vectors(contents.field("vector"), rows)
+            angles[rows] = np.arccos(np.clip(units @ direction, -1, 1))
+        return angles
 
 
 def near_duplicate_vectors(
@@ -70,8 +103,9 @@ def near_duplicate_vectors(
     No link is below the threshold. A pair exactly at it is found with probability `recall`, and a
     closer one more surely still. Buckets get finer as the table grows, to keep chance pairs rare.
 
-    Counting links takes time quadratic in a group of near copies. Without `count_links`, such a
-    group takes linear time, the components are the same, and `n_links` is left out.
+    Counting the links of a group of near copies takes linear time if they stay close to their
+    mean, and quadratic time among those that stray. Without `count_links` even they take linear
+    time if they mostly link, the components are the same, and `n_links` is left out.
 
     Returns per row `vec_id`, `n_links` to other rows, `component_id`, the smallest id that it
     reaches over links, and `kept`, true for that row. Odd rows follow the package's rules.
@@ -99,7 +133,7 @@ def near_duplicate_vectors(
         fingerprint=F.unhex(F.sha2(F.to_json("content"), 256)),
         n_bytes=8 * length,
         buckets=buckets("content.vector", F.xxhash64("content.group", length)),
-        similar=lambda contents: _similar(contents, threshold),
+        metric=Angle(threshold),
         count_links=count_links,
     ).withColumnRenamed("id", "vec_id")
     return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))

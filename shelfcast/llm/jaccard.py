@@ -64,13 +64,18 @@ def band_hashes(banding: Banding, n: int, seed: int, texts: pa.Array) -> pa.List
     return arrays.as_lists(arrays.offsets_of(has_words * banding.n_bands), bands.T.ravel())
 
 
+def _ngram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct n-grams, and in order each pair of an n-gram's number and a text that has it."""
+    grams, offsets = _ngrams(texts, n)
+    numbers, distinct = arrays.factorize(grams)
+    entries = np.sort(numbers * len(texts) + arrays.owners(offsets))
+    return distinct.to_numpy(), *np.divmod(entries[arrays.run_offsets(entries)[:-1]], len(texts))
+
+
 def jaccard_matrix(texts: pa.Array, n: int) -> np.ndarray:
     """The exact similarities of some texts that have words."""
-    grams, offsets = _ngrams(texts, n)
-    size = len(texts)
-    entries = np.sort(arrays.factorize(grams)[0] * size + arrays.owners(offsets))
-    gram, text = np.divmod(entries[arrays.run_offsets(entries)[:-1]], size)
-    set_sizes, holders = np.bincount(text), np.bincount(gram)
+    _, gram, text = _ngram_sets(texts, n)
+    size, set_sizes, holders = len(texts), np.bincount(text), np.bincount(gram)
 
     # Only the n-grams that several texts have, but not all, need a column in the product.
     common = np.full((size, size), np.count_nonzero(holders == size), float)
@@ -86,6 +91,37 @@ def jaccard_matrix(texts: pa.Array, n: int) -> np.ndarray:
     return common / (set_sizes[:, None] + set_sizes - common)
 
 
+class JaccardDistance(NamedTuple):
+    """Compares n-gram sets. The centre of some texts is the n-grams that most of them have."""
+
+    n: int
+    threshold: float
+
+    @property
+    def reach(self) -> float:
+        return 1 - self.threshold
+
+    def similar(self, texts: pa.Array) -> np.ndarray:
+        return jaccard_matrix(texts, self.n) >= self.threshold
+
+    def centre(self, texts: pa.Array) -> np.ndarray:
+        distinct, gram, _ = _ngram_sets(texts, self.n)
+        return distinct[2 * np.bincount(gram) > len(texts)]
+
+    def distances(self, centre: np.ndarray, texts: pa.Array) -> np.ndarray:
+        """The n-grams that a text lacks, plus `threshold` for each it adds, per central n-gram.
+
+        At worst, two texts have the centre less what each lacks in common, and the centre plus what
+        each adds in all. That ratio reaches the threshold just if their distances fit the reach.
+        """
+        if not len(centre):
+            return np.full(len(texts), np.inf)
+        distinct, gram, text = _ngram_sets(texts, self.n)
+        common = np.bincount(text, np.isin(distinct, centre, assume_unique=True)[gram])
+        lacking, added = len(centre) - common, np.bincount(text) - common
+        return (lacking + self.threshold * added) / len(centre)
+
+
 def jaccard_join(
     docs: DataFrame,
     n: int = 5,
@@ -103,8 +139,9 @@ def jaccard_join(
     No link is below the threshold. A pair exactly at it is found with probability `recall`, and a
     closer one more surely still; the bands are chosen for that, out of `max_hashes` min-hashes.
 
-    Counting links takes time quadratic in a group of near copies. Without `count_links`, such a
-    group takes linear time, the classes are the same, and `n_links` is left out.
+    Counting the links of a group of near copies takes linear time if they stay close to a common
+    text, and quadratic time among those that stray. Without `count_links` even they take linear
+    time if they mostly link, the classes are the same, and `n_links` is left out.
 
     Returns per document `doc_id`, `n_links` to other documents, `class_id`, the smallest id that it
     reaches over links, and `kept`, true for that document. Odd rows follow the package's rules.
@@ -120,7 +157,7 @@ def jaccard_join(
         fingerprint=F.unhex(F.sha2("content", 256)),
         n_bytes=F.octet_length("content"),
         buckets=bands("content"),
-        similar=lambda texts: jaccard_matrix(texts, n) >= threshold,
+        metric=JaccardDistance(n, threshold),
         count_links=count_links,
     ).withColumnsRenamed({"id": "doc_id", "component_id": "class_id"})
     return linked.withColumn("kept", F.col("doc_id") == F.col("class_id"))

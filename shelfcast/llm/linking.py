@@ -11,13 +11,14 @@ and each recurs in many buckets. Instead:
 4. A task compares a tile's contents exactly. It returns, per member, a count of links and one edge,
    which together keep the tile's components.
 
-Exact link counts make the comparisons within one group of different near copies quadratic, though
-they are matrix products spread over many tiles. Components alone do not. Every block is then first
-compared with just the first block of each group, which connects nearly all near copies in linear
-time, and of the remaining pairs those are spared that already lie in one large component.
+A group of many blocks, a *crowd*, would have quadratically many tiles. To count its links, only the
+pairs that their distances from its centre leave open are compared (see `crowds`). Components alone
+need less still. Every block is then first compared with just the first block of each group, which
+connects nearly all near copies in linear time, and of the remaining pairs those are spared that
+already lie in one large component.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -26,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm import arrays
+from shelfcast.llm import arrays, crowds
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.frames import attach, join_side
 from shelfcast.storage.scratch import materialize
@@ -35,8 +36,8 @@ BLOCK_ROWS = 256
 BLOCK_BYTES = 3 << 19
 SHEET_BYTES = BLOCK_BYTES // 4
 
-# Gives the symmetric Boolean matrix that says which contents are similar enough.
-Comparison = Callable[[pa.Array], np.ndarray]
+# Up to so many blocks, a group's tiles cost less than measuring it as a crowd.
+MAX_TILED_BLOCKS = 3
 
 
 def _bucket_members(originals: DataFrame) -> DataFrame:
@@ -47,9 +48,8 @@ def _bucket_members(originals: DataFrame) -> DataFrame:
     return materialize(attach(filed, shared, "bucket", "inner"))
 
 
-def _itineraries(members: DataFrame, grouped: DataFrame) -> DataFrame:
-    """For each original that has a `group`: its `home` block and the groups it has `met`."""
-    homes = materialize(grouped)
+def _itineraries(members: DataFrame, homes: DataFrame) -> DataFrame:
+    """For each stored original with a `group`: its `home` block and the groups it has `met`."""
     blocks = join_side(homes.groupBy("group").agg(F.ceil(F.sum("load") / BLOCK_BYTES).alias("n")))
     homes = homes.join(blocks, "group")
 
@@ -98,22 +98,55 @@ def _sheets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from rest
 
 
-def _compare(similar: Comparison, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare(metric: crowds.Metric, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for sheet in _sheets(batches):
         ids, n_copies, sides = (sheet[name].to_numpy() for name in ("id", "n_copies", "side"))
         tiles, _ = arrays.factorize(sheet["tile"])
         # Two members of one block are compared only in that block's own tile, where the side is 0.
-        linked = similar(sheet["content"]) & (tiles[:, None] == tiles) & (sides[:, None] == -sides)
+        compared = (tiles[:, None] == tiles) & (sides[:, None] == -sides)
+        linked = metric.similar(sheet["content"]) & compared
         np.fill_diagonal(linked, False)
         found = {"id": ids, "n_links": linked @ n_copies, "lowest": ids[_lowest_reachable(linked)]}
         yield pa.record_batch(found).filter(linked.any(axis=1))
 
 
+def _verify(items: DataFrame, metric: crowds.Metric, itineraries: DataFrame) -> DataFrame:
+    tiles, compare = _tiles(items, itineraries), partial(_compare, metric)
+    return materialize(tiles.mapInArrow(compare, "id long, n_links long, lowest long"))
+
+
+def _counted_links(
+    items: DataFrame, metric: crowds.Metric, members: DataFrame, grouped: DataFrame
+) -> DataFrame:
+    """Rows whose `n_links` add up to each original's links, with edges that keep the components."""
+    grouped = materialize(grouped)
+    sizes = grouped.groupBy("group").agg(F.ceil(F.sum("load") / BLOCK_BYTES).alias("n_blocks"))
+    large = sizes.where(F.col("n_blocks") > MAX_TILED_BLOCKS)
+    if large.isEmpty():
+        return _verify(items, metric, _itineraries(members, grouped))
+
+    crowd, block = F.col("group").alias("crowd"), F.pmod(F.xxhash64("id"), "n_blocks")
+    crowded = attach(grouped, large, "group", "inner")
+    crowded = crowded.select("id", crowd, "n_blocks", block.alias("block"))
+    shelled = grouped.join(crowds.measure_shells(items, crowded, metric), "id", "left")
+    shell = F.coalesce("shell", F.lit(crowds.OUTER_SHELL)).alias("shell")
+    shelled = materialize(shelled.withColumn("group", F.struct(crowd, shell)).drop("shell"))
+
+    def is_open(met: Column) -> Column:
+        own = F.col("home.group")
+        return (met.group.crowd != own.crowd) | ~crowds.is_settled(met.group.shell, own.shell)
+
+    remaining = _itineraries(members, shelled).withColumn("met", F.filter("met", is_open))
+    compared = _verify(items, metric, remaining.where(F.size("met") > 0))
+    return compared.union(crowds.settled_links(shelled.select("id", "n_copies", "group.*")))
+
+
 def _connecting_links(
-    members: DataFrame, itineraries: DataFrame, verify: Callable[[DataFrame], DataFrame]
+    items: DataFrame, metric: crowds.Metric, members: DataFrame, grouped: DataFrame
 ) -> DataFrame:
-    """Enough of the links that `verify` finds on the itineraries to give the same components."""
-    itineraries, is_first = materialize(itineraries), F.col("home.number") == 0
+    """Enough of the links among the originals to give the same components."""
+    verify, is_first = partial(_verify, items, metric), F.col("home.number") == 0
+    itineraries = materialize(_itineraries(members, materialize(grouped)))
     first_blocks = F.transform("met", lambda met: met.withField("n", F.lit(1).cast("long")))
     rest = itineraries.where(~is_first)
     found = verify(itineraries.where(is_first).union(rest.withColumn("met", first_blocks)))
@@ -129,7 +162,7 @@ def _connecting_links(
     regrouped = attach(rest, sizes, "component_id").select("id", "n_copies", "load", group)
 
     unsure = F.filter("met", lambda met: ~met.group.connected | (met.group != F.col("home.group")))
-    remaining = _itineraries(members, regrouped).withColumn("met", unsure)
+    remaining = _itineraries(members, materialize(regrouped)).withColumn("met", unsure)
     return found.union(verify(remaining.where(F.size("met") > 0)))
 
 
@@ -138,7 +171,7 @@ def link_similar(
     fingerprint: Column,
     n_bytes: Column,
     buckets: Column,
-    similar: Comparison,
+    metric: crowds.Metric,
     count_links: bool = True,
 ) -> DataFrame:
     """Link the items (`id`, `content`) that share a bucket and pass the exact comparison.
@@ -149,11 +182,6 @@ def link_similar(
     Returns every item's `id`, with `count_links` its `n_links` to other items, and `component_id`,
     the smallest id that it reaches over links.
     """
-
-    def verify(itineraries: DataFrame) -> DataFrame:
-        tiles, compare = _tiles(items, itineraries), partial(_compare, similar)
-        return materialize(tiles.mapInArrow(compare, "id long, n_links long, lowest long"))
-
     # Counting small rows as larger than they are bounds the rows of a block as well as its bytes.
     load = F.least(F.greatest(n_bytes, F.lit(BLOCK_BYTES // BLOCK_ROWS)), F.lit(BLOCK_BYTES))
     originals = materialize(
@@ -164,8 +192,7 @@ def link_similar(
 
     members = _bucket_members(originals)
     grouped = members.groupBy("id", "n_copies", "load").agg(F.min("lowest").alias("group"))
-    itineraries = _itineraries(members, grouped)
-    found = verify(itineraries) if count_links else _connecting_links(members, itineraries, verify)
+    found = (_counted_links if count_links else _connecting_links)(items, metric, members, grouped)
     classes = (
         originals.join(found.groupBy("id").agg(F.sum("n_links").alias("n_others")), "id", "left")
         .withColumn("n_links", F.col("n_copies") - 1 + F.coalesce("n_others", F.lit(0)))
