@@ -5,14 +5,17 @@ proportional fitting scales the cells' weights along one dimension after the oth
 marginals are met (Deming and Stephan, 1940). A weight is the probability with which the cell's
 documents are sampled, so it stops at 1 and the other cells make up for it.
 
-Values without a target of their own are pooled. The cells are thus bounded by the targets, not by
-the corpus, and a source with a third of all rows is just a few large sums.
+The cells are a table, so there may be any number of values, and a source with a third of all rows
+is just a few large sums. Like a join, raking has two plans with the same result: few cells are
+raked in memory, and many by aggregations and joins.
 """
 
+import math
 from collections.abc import Hashable, Mapping, Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.frames import join_side, one_row_per_id, uniform
@@ -20,29 +23,27 @@ from shelfcast.llm.topics import fit_topics, with_topics
 from shelfcast.storage.scratch import materialize, small_frame
 
 # For each column, its values' shares of the sampled tokens. All other values share what is left.
-Targets = Mapping[str, Mapping[Hashable, float]]
+# They are given as a mapping, or as a table with one row per `value` and its `share`.
+Targets = Mapping[str, Mapping[Hashable, float] | DataFrame]
 
 # Marginals are met to within this share of the sampled tokens.
 TOLERANCE = 1e-4
 MAX_SWEEPS = 100_000
 
+# So many cells take about ten megabytes. More of them stay partitioned.
+MAX_CELLS_IN_MEMORY = 100_000
 
-def _cell(values: Mapping[str, Sequence[Hashable]]) -> Column:
-    """For each dimension, the place of the row's value among those listed, from 1, or else 0."""
 
-    def place(column: str, listed: Sequence[Hashable]) -> Column:
-        null_place = listed.index(None) + 1 if None in listed else 0
-        found = F.array_position(F.array(*map(F.lit, listed), F.col(column)), F.col(column))
-        return F.coalesce(found % (len(listed) + 1), F.lit(null_place))
+def _tokens_by_cell(docs: DataFrame, dimensions: Sequence[str], tokens: str) -> DataFrame:
+    """The cells that occur: a number `cell`, `value_0` and so on by dimension, and `tokens`."""
+    values = [F.col(name).alias(f"value_{n}") for n, name in enumerate(dimensions)]
+    total = F.sum(F.greatest(F.col(tokens), F.lit(0))).cast("double").alias("tokens")
+    summed = docs.groupBy(*values).agg(total)
+    return materialize(summed.withColumn("cell", F.monotonically_increasing_id()))
 
-    return F.array(*(place(column, list(listed)) for column, listed in values.items()))
 
-
-def _tokens_by_cell(docs: DataFrame, values: Mapping, tokens: str) -> tuple[np.ndarray, np.ndarray]:
-    """The cells that occur, with a line per dimension, and their tokens."""
-    summed = docs.groupBy(_cell(values)).agg(F.sum(F.greatest(F.col(tokens), F.lit(0))))
-    rows = np.reshape([[*cell, n] for cell, n in sorted(summed.collect())], (-1, len(values) + 1))
-    return rows.T[:-1].astype(np.intp), rows.T[-1].astype(float)
+def _unmet(gap: float) -> ValueError:
+    return ValueError(f"no sample of this size meets the targets; shares stay {gap:.2%} off")
 
 
 def rake(cells: np.ndarray, tokens: np.ndarray, wanted: Sequence[np.ndarray]) -> np.ndarray:
@@ -57,7 +58,48 @@ def rake(cells: np.ndarray, tokens: np.ndarray, wanted: Sequence[np.ndarray]) ->
             weights = np.minimum(weights * factors[values], 1e100)
         if gap <= TOLERANCE:
             return np.minimum(weights, 1)
-    raise ValueError(f"no sample of this size meets the targets; shares stay {gap:.2%} off")
+    raise _unmet(gap)
+
+
+def _rake_in_memory(cells: DataFrame, n_dimensions: int) -> DataFrame:
+    groups, goals = ([f"{name}_{n}" for n in range(n_dimensions)] for name in ("group", "goal"))
+    table = cells.select("cell", "tokens", *groups, *goals).toArrow()
+    table = table.sort_by([(name, "ascending") for name in (*groups, "tokens")])
+    lines, wanted = [], []
+    for group, goal in zip(groups, goals, strict=True):
+        _, first, line = np.unique(table[group].to_numpy(), return_index=True, return_inverse=True)
+        lines.append(line)
+        wanted.append(table[goal].to_numpy()[first])
+    probabilities = rake(np.array(lines), table["tokens"].to_numpy(), wanted)
+    rates = pa.table({"cell": table["cell"], "probability": probabilities})
+    return cells.join(F.broadcast(cells.sparkSession.createDataFrame(rates)), "cell")
+
+
+def _rake_partitioned(cells: DataFrame, n_dimensions: int, token_share: float) -> DataFrame:
+    """The sweeps of `rake`, with a cell's weight kept as one factor for each of its groups."""
+    factors: dict[int, DataFrame] = {}
+
+    def rated() -> DataFrame:
+        joined = cells
+        for n, table in factors.items():
+            joined = joined.join(table, f"group_{n}")
+        weight = math.prod((F.col(f"factor_{n}") for n in factors), start=F.lit(token_share))
+        return joined.withColumn("probability", F.least(weight, F.lit(1.0)))
+
+    reached = F.sum(F.col("tokens") * F.col("probability"))
+    for _ in range(MAX_SWEEPS):
+        gap = 0.0
+        for n in range(n_dimensions):
+            goal, before = F.first(f"goal_{n}"), F.first(f"factor_{n}") if n in factors else 1.0
+            factor = F.when(reached > 0, goal / reached).otherwise(1.0) * before
+            columns = F.least(factor, F.lit(1e100)), F.abs(reached - goal)
+            summed = rated().groupBy(f"group_{n}").agg(*columns, goal)
+            summed = materialize(summed.toDF(f"group_{n}", f"factor_{n}", "gap", "goal"))
+            gap += summed.agg(F.max("gap") / F.sum("goal")).first()[0]
+            factors[n] = summed.drop("gap", "goal")
+        if gap <= TOLERANCE:
+            return rated()
+    raise _unmet(gap)
 
 
 def tempered_targets(
@@ -65,35 +107,62 @@ def tempered_targets(
     dimensions: Sequence[str],
     token_share: float,
     exponent: float = 0.5,
-    max_values: int = 100,
     tokens: str = "n_tokens",
-) -> Targets:
+) -> dict[str, DataFrame]:
     """Targets that favour rare values, and that a sample of `token_share` can always meet.
 
     They are the marginals of a mix in which each cell counts by its tokens to the power `exponent`,
-    but gives no more than it has. A dimension's `max_values` largest values get their own target.
+    but gives no more than it has. Returns for each dimension every `value` with its `share`.
     """
-    docs, values = one_row_per_id(docs), {}
-    for name in dimensions:
-        sizes = docs.groupBy(F.col(name).alias("value")).agg(F.sum(tokens).alias("n"))
-        values[name] = [row.value for row in sizes.orderBy(F.desc("n"), "value").take(max_values)]
-    cells, available = _tokens_by_cell(docs, values, tokens)
-    if not available.any():
-        return {name: {} for name in dimensions}
-
-    budget, mix, full = token_share * available.sum(), available.copy(), available == 0
-    while not full.all():
-        weights = available[~full] ** exponent
-        mix[~full] = weights / weights.sum() * (budget - available[full].sum())
-        if (mix <= available).all():
+    cells = _tokens_by_cell(one_row_per_id(docs), dimensions, tokens)
+    available = F.col("tokens")
+    weight = F.when(available > 0, available**exponent).otherwise(0.0)
+
+    # What the full cells lack is spread over the others, until that fills no further cell.
+    scale = 0.0
+    while True:
+        full = weight * scale >= available
+        sums = map(F.sum, (available, F.when(full, available), F.when(~full, weight)))
+        total, given, open_weight = (x or 0.0 for x in cells.agg(*sums).first())
+        budget = token_share * total
+        if not open_weight or (budget - given) / open_weight <= scale:
             break
-        full, mix = full | (mix > available), np.minimum(mix, available)
+        scale = (budget - given) / open_weight
+    share = (F.sum(F.least(available, weight * scale)) / (budget or 1.0)).alias("share")
     return {
-        name: dict(zip(listed, np.bincount(line, mix / budget)[1:].tolist(), strict=True))
-        for line, (name, listed) in zip(cells, values.items(), strict=True)
+        name: cells.groupBy(F.col(f"value_{n}").alias("value")).agg(share)
+        for n, name in enumerate(dimensions)
     }
 
 
+def _with_goals(cells: DataFrame, targets: Targets, budget: float) -> DataFrame:
+    """Add each cell's targets: a name `group_0` and tokens `goal_0`, and so on by dimension."""
+    for n, listed in enumerate(targets.values()):
+        value = F.col(f"value_{n}")
+        if not isinstance(listed, DataFrame):
+            schema = f"value {cells.schema[f'value_{n}'].dataType.simpleString()}, share double"
+            listed = small_frame(cells.sparkSession, listed.items(), schema)
+        lowest, total = (x or 0.0 for x in listed.agg(F.min("share"), F.sum("share")).first())
+        if not (lowest > -1e-9 and total < 1 + 1e-9):
+            raise ValueError("target shares must not be negative, and sum to at most 1")
+        group = F.when(F.col("share").isNotNull(), F.to_json(F.struct(value))).otherwise("others")
+        goal = budget * F.greatest(F.coalesce("share", F.lit(1 - total)), F.lit(0.0))
+        cells = cells.join(listed["value", "share"], value.eqNullSafe(F.col("value")), "left")
+        cells = cells.withColumns({f"group_{n}": group, f"goal_{n}": goal}).drop("value", "share")
+    return materialize(cells)
+
+
+def _shortfall(cells: DataFrame, n_dimensions: int, budget: float) -> float:
+    """The share of the budget that the worst dimension misses, however its cells are sampled."""
+    targets = (
+        F.struct(F.lit(n).alias("n"), *(F.col(f"{x}_{n}").alias(x) for x in ("group", "goal")))
+        for n in range(n_dimensions)
+    )
+    groups = cells.select("tokens", F.inline(F.array(*targets))).groupBy("n", "group")
+    filled = groups.agg(F.least(F.sum("tokens"), F.first("goal")).alias("tokens"))
+    return 1 - min(tokens for _, tokens in filled.groupBy("n").sum("tokens").collect()) / budget
+
+
 def mix_to_targets(
     docs: DataFrame, targets: Targets, token_share: float, tokens: str = "n_tokens", seed: int = 0
 ) -> DataFrame:
@@ -106,22 +175,26 @@ def mix_to_targets(
     Returns the documents with their `probability` and whether they were `sampled`. Odd rows follow
     the package's rules.
     """
-    shares = [np.array([1 - sum(listed.values()), *listed.values()]) for listed in targets.values()]
-    if not (0 < token_share <= 1 and shares and all(line.min() > -1e-9 for line in shares)):
-        raise ValueError("token_share must be in (0, 1], and target shares sum to at most 1")
+    if not (0 < token_share <= 1 and targets):
+        raise ValueError("token_share must be in (0, 1], and some column must have targets")
     docs = one_row_per_id(docs)
-    cells, available = _tokens_by_cell(docs, targets, tokens)
-    probabilities = np.full(len(available), float(token_share))
-    if available.any():
-        budget = token_share * available.sum()
-        probabilities = rake(cells, available, [budget * line.clip(0) for line in shares])
-
-    rows = zip(cells.T.tolist(), probabilities.tolist(), strict=True)
-    rates = join_side(small_frame(docs.sparkSession, rows, "cell array<long>, probability double"))
-    # The cell waits under an output's name, where it cannot displace a column of the caller's.
-    docs = docs.withColumn("probability", _cell(targets))
-    rated = docs.join(rates, docs["probability"] == rates["cell"])
-    rated = rated.drop(docs["probability"]).drop(rates["cell"])
+    cells = _tokens_by_cell(docs, list(targets), tokens)
+    n_cells, total = cells.agg(F.count("*"), F.sum("tokens")).first()
+    budget = token_share * (total or 0.0)
+    cells = _with_goals(cells, targets, budget)
+    if not budget:
+        cells = cells.withColumn("probability", F.lit(float(token_share)))
+    elif (gap := _shortfall(cells, len(targets), budget)) > TOLERANCE:
+        raise _unmet(gap)
+    elif n_cells <= MAX_CELLS_IN_MEMORY:
+        cells = _rake_in_memory(cells, len(targets))
+    else:
+        cells = _rake_partitioned(cells, len(targets), token_share)
+
+    values = {name: f"value_{n}" for n, name in enumerate(targets)}
+    docs, rates = docs.drop("probability"), join_side(cells.select(*values.values(), "probability"))
+    same_cell = [docs[name].eqNullSafe(rates[value]) for name, value in values.items()]
+    rated = docs.join(rates, same_cell).select(docs["*"], rates["probability"])
     return rated.withColumn("sampled", uniform("doc_id", F.lit(seed)) < F.col("probability"))
 
 

@@ -126,10 +126,11 @@ def test_sample_meets_all_marginals_at_once(profile):
 @pytest.mark.parametrize("token_share", [0.5, 0.9])
 def test_tempered_targets_shrink_a_hot_source_and_can_be_met(profile, token_share):
     dimensions = ["source", "lang", "topic"]
-    targets = mixing.tempered_targets(profile, dimensions, token_share, max_values=6)
-    assert len(targets["source"]) == 6
+    tables = mixing.tempered_targets(profile, dimensions, token_share)
+    targets = {name: dict(table.collect()) for name, table in tables.items()}
+    assert len(targets["source"]) == 8
     assert targets["source"]["hot"] < 0.3
-    assert_meets(mixing.mix_to_targets(profile, targets, token_share), targets, token_share)
+    assert_meets(mixing.mix_to_targets(profile, tables, token_share), targets, token_share)
 
 
 def test_topics_follow_subjects_rather_than_languages(spark):
