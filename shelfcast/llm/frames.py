@@ -1,10 +1,12 @@
 """Steps that all corpus operators share: settling ids, and bringing decisions back to the rows."""
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from shelfcast.storage.scratch import materialize
+from shelfcast.storage.scratch import materialize, small_frame
 
 # A side of so many numbers takes some tens of megabytes as a hash table.
 MAX_BROADCAST_VALUES = 1_500_000
@@ -63,6 +65,20 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return one_row_per_id(docs).select("doc_id", whole_text())
 
 
+def with_rank(rows: DataFrame, *order: Column | str, n_ranges: int | None = None) -> DataFrame:
+    """Add `rank`, each row's place in the order, from 0. Ranges of rows are sorted side by side."""
+    dealt = rows.repartitionByRange(*([n_ranges] if n_ranges else []), *order)
+    # These ids count from 0 in each partition, whose number they hold above their lowest 33 bits.
+    ids, part = F.monotonically_increasing_id(), F.shiftright("rank", 33)
+    stored = materialize(dealt.sortWithinPartitions(*order).withColumn("rank", ids))
+    sizes = dict(sorted(stored.groupBy(part).count().collect()))
+    starts = zip(sizes, accumulate(sizes.values(), initial=0), strict=False)
+    starts = F.broadcast(small_frame(rows.sparkSession, starts, "part long, start long"))
+    rank = starts["start"] + F.col("rank") % 2**33
+    joined = stored.join(starts, part == starts["part"])
+    return joined.select(*(stored[name] for name in rows.columns), rank.alias("rank"))
+
+
 def uniform(*columns: Column | str) -> Column:
     """A number from 0 up to 1 that looks random but depends only on the columns."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2.0**53

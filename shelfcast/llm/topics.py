@@ -1,8 +1,12 @@
 """Topics for a corpus that has none: spherical k-means over hashed bags of words.
 
-Each language's mean is taken off first, or the clusters would only tell languages apart.
+Each language's mean is taken off first, or the clusters would only tell languages apart. Every
+document's bag is stored once, and the means and each step of k-means are sums over all of them.
 """
 
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -11,12 +15,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm import arrays
-from shelfcast.llm.frames import hash_sample, join_side, one_row_per_id, whole_text
+from shelfcast.llm.frames import attach, one_row_per_id, whole_text, with_rank
 from shelfcast.llm.text import ALPHANUMERIC, in_chunks, map_chunks, split_words
+from shelfcast.storage.scratch import materialize, scratch_scope
 
 N_FEATURES = 256
 N_REFINEMENTS = 25
 
+# Vectors are summed as whole numbers of steps, so that no sum depends on the partitioning.
+STEPS_PER_UNIT = 2**28
+
+BAGS_PER_CHUNK = 512
+
+# Gives for some stored bags the group of each, and the vector that it adds to that group.
+_Grouping = Callable[[pa.RecordBatch], tuple[pa.Array, np.ndarray]]
+
 
 def _unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-9)
@@ -41,30 +54,87 @@ class TopicModel(NamedTuple):
         return pa.StructArray.from_arrays([topics, n_words], ["topic", "n_words"])
 
 
-def _sample_bags(docs: pa.RecordBatch) -> pa.RecordBatch:
-    bags = _bags_of_words(docs["text"])[0].astype(np.float32)
-    lists = arrays.as_lists(np.arange(len(docs) + 1) * N_FEATURES, bags.ravel())
-    return pa.record_batch([docs["doc_id"], docs["lang"], lists], ["doc_id", "lang", "bag"])
+def _packed_bags(docs: pa.RecordBatch) -> pa.RecordBatch:
+    # In whole steps, the only bag of a language equals its mean and leaves no noise to cluster.
+    steps = np.rint(_bags_of_words(docs["text"])[0] * STEPS_PER_UNIT)
+    bags = (steps / STEPS_PER_UNIT).astype(np.float32)
+    packed = arrays.as_binaries(np.arange(len(docs) + 1) * N_FEATURES, bags.ravel())
+    keys = arrays.scramble(docs["doc_id"].to_numpy())
+    return pa.record_batch([keys, docs["lang"], packed], ["key", "lang", "bag"])
+
+
+def _distinct(values: pa.Array) -> tuple[list, np.ndarray]:
+    """The distinct values, null included, and each row's place among them."""
+    encoded = values.dictionary_encode(null_encoding="encode")
+    return encoded.dictionary.to_pylist(), encoded.indices.to_numpy()
+
+
+def _by_language(rows: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
+    bags = np.frombuffer(b"".join(rows["bag"].to_pylist()), np.float32)
+    return rows["lang"], bags.reshape(-1, N_FEATURES)
+
+
+def _centred(means: dict, rows: pa.RecordBatch) -> np.ndarray:
+    languages, bags = _by_language(rows)
+    names, places = _distinct(languages)
+    return _unit_rows(bags - np.array([means[name] for name in names])[places])
+
+
+def _by_first_topic(means: dict, rows: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
+    return rows["topic"], _centred(means, rows)
+
+
+def _by_nearest_topic(model: TopicModel, rows: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
+    bags = _centred(model.language_means, rows)
+    return pa.array((bags @ model.centres.T).argmax(axis=1)), bags
+
+
+def _task_sums(grouping: _Grouping, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each group, the sum of its vectors, followed by their number."""
+    sums = defaultdict(int)
+    for batch in batches:
+        for start in range(0, len(batch), BAGS_PER_CHUNK):
+            groups, vectors = grouping(batch.slice(start, BAGS_PER_CHUNK))
+            steps = np.rint(vectors * STEPS_PER_UNIT).astype(np.int64)
+            names, places = _distinct(groups)
+            for place, name in enumerate(names):
+                members = steps[places == place]
+                sums[name] += np.append(members.sum(axis=0), len(members))
+    if sums:
+        yield pa.record_batch({"group": pa.array([*sums], groups.type), "sums": [*sums.values()]})
+
+
+def _group_means(bags: DataFrame, grouping: _Grouping, group_type: str) -> dict:
+    """Each group's mean vector, in one pass over the bags."""
+    parts = bags.mapInArrow(partial(_task_sums, grouping), f"group {group_type}, sums array<long>")
+    summed = parts.select("group", F.posexplode("sums")).groupBy("group", "pos").sum("col")
+    sums = defaultdict(lambda: np.zeros(N_FEATURES + 1))
+    for group, place, total in summed.collect():
+        sums[group][place] = total
+    return {group: line[:-1] / line[-1] / STEPS_PER_UNIT for group, line in sums.items()}
+
+
+def _centres(bags: DataFrame, grouping: _Grouping, n_topics: int) -> np.ndarray:
+    means = _group_means(bags, grouping, "long")
+    return _unit_rows(np.array([means.get(n, np.zeros(N_FEATURES)) for n in range(n_topics)]))
 
 
-def fit_topics(docs: DataFrame, n_topics: int = 8, max_docs: int = 20_000) -> TopicModel:
-    """Cluster the whole texts of at most `max_docs` documents, chosen by a hash of their ids."""
+def fit_topics(docs: DataFrame, n_topics: int = 8) -> TopicModel:
+    """Cluster the whole texts of all documents, first dealt out evenly by a hash of their ids."""
     docs = one_row_per_id(docs).select("doc_id", F.col("lang").cast("string"), whole_text())
-    sample = docs.join(join_side(hash_sample(docs.select("doc_id"), max_docs)), "doc_id")
-    table = map_chunks(sample, _sample_bags, "doc_id long, lang string, bag array<float>").toArrow()
-    if not table:
-        return TopicModel({}, np.zeros((1, N_FEATURES)))
-    table = table.take(np.argsort(arrays.scramble(table["doc_id"].to_numpy())))
-    bags = table["bag"].combine_chunks().flatten().to_numpy().reshape(-1, N_FEATURES).copy()
-
-    languages, means = table["lang"].to_numpy(), {}
-    for language in set(languages):
-        means[language] = bags[languages == language].mean(axis=0)
-        bags[languages == language] -= means[language]
-    bags, topics = _unit_rows(bags), np.arange(len(bags)) % n_topics
-    for _ in range(N_REFINEMENTS):
-        centres = _unit_rows(np.eye(n_topics, dtype=np.float32)[topics].T @ bags)
-        topics = (bags @ centres.T).argmax(axis=1)
+    with scratch_scope():
+        bags = materialize(map_chunks(docs, _packed_bags, "key long, lang string, bag binary"))
+        means = _group_means(bags, _by_language, "string")
+        if not means:
+            return TopicModel({}, np.zeros((1, N_FEATURES)))
+        topic = (F.col("rank") % n_topics).alias("topic")
+        dealt = attach(bags, with_rank(bags.select("key"), "key").select("key", topic), "key")
+        centres = _centres(dealt, partial(_by_first_topic, means), n_topics)
+        for _ in range(N_REFINEMENTS - 1):
+            model = TopicModel(means, centres)
+            centres = _centres(bags, partial(_by_nearest_topic, model), n_topics)
+            if np.array_equal(centres, model.centres):
+                break
     return TopicModel(means, centres)
 
 

@@ -139,7 +139,7 @@ def test_topics_follow_subjects_rather_than_languages(spark):
         return " ".join(grammar + [f"subject{n // 2 % 2}{word}" for word in prose(-n, 50, 20)])
 
     docs = documents(spark, [text(n) for n in range(200)]).withColumn("lang", F.col("doc_id") % 2)
-    found = by_id(with_topics(docs, fit_topics(docs, n_topics=2, max_docs=80)))
+    found = by_id(with_topics(docs, fit_topics(docs, n_topics=2)))
     pairs = Counter((n // 2 % 2, row.topic) for n, row in found.items())
     assert list(pairs.values()) == [100, 100]
     assert {topic for _, topic in pairs} == {0, 1}
