@@ -18,8 +18,12 @@ class Span(NamedTuple):
 
 EMAIL, IP, CARD, PHONE = range(len(KINDS))
 
-# Every span holds a match of this, so most texts need no closer look.
-TRIGGER = r"[0-9@]|[\[({](?i:at)[\])}]|[\[({ ](?i:dot)[\])} ]"
+_AT = r"(?: ?@ ?| ?[\[({]at[\])}] ?| at )"
+_DOT = r"(?:\.| ?[\[({](?:dot|\.)[\])}] ?| dot )"
+
+# Every span holds a match of this, so other texts need no closer look. Regex engines disagree on
+# what a letter is, so anything but a space counts as part of a domain.
+TRIGGER = rf"[0-9@]|(?i:{_AT}[^ ]+{_DOT}[^ ])"
 
 _NOT_DIGITS = regex.compile("[^0-9]+")
 
@@ -66,11 +70,8 @@ def rule_spans(text: str) -> list[Span]:
     ]
 
 
-_AT = r"(?: ?@ ?| ?[\[({]at[\])}] ?| at )"
-_DOT = r"(?:\.| ?[\[({](?:dot|\.)[\])}] ?| dot )"
 _DOMAIN = regex.compile(rf"{_AT}[\w-]{{1,63}}+(?:{_DOT}[\w-]{{1,63}}+){{1,5}}", regex.IGNORECASE)
 _MAILBOX = regex.compile(rf"(?r)[\w%+-]+(?:{_DOT}[\w%+-]+)*\Z", regex.IGNORECASE)
-_EMAIL_SIGNS = ("@", "at]", "at)", "at}", "dot", "AT]", "AT)", "AT}", "DOT")
 MAX_MAILBOX_LENGTH = 64
 
 _LOOSE_IPV4 = regex.compile(rf"\d(?<!\d\d)\d{{0,2}}(?:{_DOT}\d{{1,3}}){{3}}(?!\d)", regex.ASCII)
@@ -82,11 +83,10 @@ MAX_GROUPS = 7
 
 
 def _loose_emails(text: str) -> Iterator[Span]:
-    if any(sign in text for sign in _EMAIL_SIGNS):
-        for domain in _DOMAIN.finditer(text):
-            earliest = max(0, domain.start() - MAX_MAILBOX_LENGTH)
-            if mailbox := _MAILBOX.match(text, earliest, domain.start()):
-                yield Span(EMAIL, mailbox.start(), domain.end())
+    for domain in _DOMAIN.finditer(text):
+        earliest = max(0, domain.start() - MAX_MAILBOX_LENGTH)
+        if mailbox := _MAILBOX.match(text, earliest, domain.start()):
+            yield Span(EMAIL, mailbox.start(), domain.end())
 
 
 def _loose_ips(text: str) -> Iterator[Span]:

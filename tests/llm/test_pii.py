@@ -1,9 +1,10 @@
 """Every address and number here is made up for the test."""
 
 import re
-from itertools import islice
+from itertools import islice, product
 
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -88,3 +89,18 @@ def test_redaction_of_handwritten_sentences(spark, pii_model):
     assert [found[n].text for n in range(len(cases))] == [b or a for a, b in cases.items()]
     assert found[0].pii_spans == [("email", 7, 30, True, 1), ("ip", 36, 46, True, 1)]
     assert not found[1].pii_spans[0].by_rule
+
+
+def test_every_spelling_of_an_address_is_proposed_and_passes_the_trigger():
+    ats = ["@", " @ ", " at ", " At ", " AT ", " [At] ", "(aT)", "{at}"]
+    dots = [".", " dot ", " Dot ", "[.]", " (.) ", " {dOt} "]
+    texts = [f"jane{at}{host}{dot}com" for at, host, dot in product(ats, ["example", "ü-é"], dots)]
+    assert [proposed_spans(text) for text in texts] == [[(0, 0, len(text))] for text in texts]
+    texts += [text for text, _ in islice(made_up_examples(seed=2), 1000) if proposed_spans(text)]
+    assert all(pc.match_substring_regex(texts, TRIGGER).to_pylist())
+
+
+def test_spelled_out_addresses_are_redacted_without_any_other_sign(spark, pii_model):
+    texts = ["Contact jane at example.com", "Contact jane [At] example.com"]
+    found = by_id(redact_pii(documents(spark, texts), pii_model))
+    assert [row.text for row in found.values()] == ["Contact <EMAIL>"] * 2
