@@ -28,7 +28,7 @@ from shelfcast.llm.text import chunk_slices, in_chunks, map_chunks
 # A passage is significant if a clean text of the same length has fewer than this many as good.
 MAX_E_VALUE = 0.1
 
-# A word that comes again within so many words is an echo, and no further evidence.
+# A word that comes again within so many words of where it last counted is an echo, not evidence.
 ECHO_WORDS = 30
 
 # Catches nearly all pairs of texts that share 80% of their word triples.
@@ -55,7 +55,12 @@ def _hits(words: Words, scores: np.ndarray) -> np.ndarray:
     hits = hits[np.argsort(words.codes[hits], kind="stable")]
     text = np.searchsorted(words.offsets, hits, "right")
     again = (np.diff(words.codes[hits]) == 0) & (np.diff(text) == 0)
-    return np.sort(np.delete(hits, np.flatnonzero(again & (np.diff(hits) <= ECHO_WORDS)) + 1))
+    close = np.flatnonzero(again & (np.diff(hits) <= ECHO_WORDS)) + 1
+    last_counted = hits.copy()
+    for n in close.tolist():
+        if hits[n] - last_counted[n - 1] <= ECHO_WORDS:
+            last_counted[n] = last_counted[n - 1]
+    return np.sort(hits[last_counted == hits])
 
 
 def find_passages(lexicon: Lexicon, texts: pa.Array) -> Passages:
