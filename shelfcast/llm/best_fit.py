@@ -1,5 +1,8 @@
 """Best-fit decreasing bin packing, in logarithmic time per item (Ding et al., 2024)."""
 
+from collections.abc import Mapping
+from typing import NamedTuple
+
 import numpy as np
 
 
@@ -50,3 +53,55 @@ def best_fit_decreasing(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, n
         if room > size:
             open_bins.add(number, room - size)
     return bins, offsets
+
+
+class PackingPlan(NamedTuple):
+    """What `best_fit_decreasing` does, as runs of equal items that go to neighbouring bins.
+
+    A run begins at rank `first_item`. It puts `per_bin` items into each bin, from `offset` on, and
+    goes through the bins from `first_bin` by `step`. The capacity bounds the number of runs.
+    """
+
+    first_item: np.ndarray
+    first_bin: np.ndarray
+    step: np.ndarray
+    per_bin: np.ndarray
+    offset: np.ndarray
+    size: np.ndarray
+
+    def place(self, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bins and offsets of the items with these ranks, the largest item having rank 0."""
+        run = np.searchsorted(self.first_item, ranks, "right") - 1
+        bins_before, items_before = np.divmod(ranks - self.first_item[run], self.per_bin[run])
+        bins = self.first_bin[run] + bins_before * self.step[run]
+        return bins, self.offset[run] + items_before * self.size[run]
+
+
+def plan_packing(counts: Mapping[int, int], capacity: int) -> PackingPlan:
+    """Pack so many items of each size, moving whole ranges of bins that have the same room."""
+    open_ranges, ranges, runs = OpenBins(capacity), [], []
+    n_bins = n_placed = 0
+
+    def file(bins: range, room: int) -> None:
+        if bins and room:
+            open_ranges.add(len(ranges), room)
+            ranges.append(bins)
+
+    for size, left in sorted(counts.items(), reverse=True):
+        while left:
+            if tightest := open_ranges.take_tightest(size):
+                bins, room = ranges[tightest[0]], tightest[1]
+            else:
+                bins, room = range(n_bins, n_bins - (-left // (capacity // size))), capacity
+                n_bins = bins.stop
+            # The tightest bin stays so until it is too full, and the last one filed is taken first.
+            per_bin = room // size
+            n_items = min(left, per_bin * len(bins))
+            n_filled, rest = divmod(n_items, per_bin)
+            n_used = n_filled + (rest > 0)
+            file(bins[n_used:], room)
+            file(bins[:n_filled][::-1], room - per_bin * size)
+            file(bins[n_filled:n_used], room - rest * size)
+            runs.append((n_placed, bins.start, bins.step, per_bin, capacity - room, size))
+            n_placed, left = n_placed + n_items, left - n_items
+    return PackingPlan(*np.array(runs, np.int64).reshape(-1, len(PackingPlan._fields)).T)

@@ -1,8 +1,8 @@
 """Packing documents into training sequences without cutting any that fits into one.
 
-Token ids are stored once. Only ids and lengths of the pieces are shuffled, into shards of bounded
-size that are packed on their own. A shard is a random sample of the pieces, so it packs about as
-tightly as the whole would.
+Token ids are stored once. One best-fit decreasing packing of all pieces is planned from the number
+of pieces of each length. Ids and lengths are then sorted in shards of bounded size, and each piece
+looks its place up by its rank, so the result does not depend on the shards.
 """
 
 import math
@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm import arrays
-from shelfcast.llm.best_fit import best_fit_decreasing
-from shelfcast.llm.frames import id_and_text
+from shelfcast.llm.best_fit import plan_packing
+from shelfcast.llm.frames import id_and_text, with_rank
 from shelfcast.llm.text import chunks
 from shelfcast.llm.tokens import Encoder
 from shelfcast.storage.scratch import materialize
@@ -58,22 +58,20 @@ def _cut_pieces(
         )
 
 
-def _place(max_tokens: int, n_shards: int, pieces: pa.Table) -> pa.Table:
-    pieces = pieces.sort_by([("doc_id", "ascending"), ("piece", "ascending")])
-    bins, offsets = best_fit_decreasing(pieces["length"].to_numpy(), max_tokens)
-    sequences = bins * n_shards + pieces["shard"].to_numpy()
-    return pa.table(
-        [pieces["doc_id"], pieces["piece"], sequences, offsets],
-        ["doc_id", "piece", "sequence_id", "offset"],
-    )
-
-
 def place_pieces(pieces: DataFrame, max_tokens: int, shard_pieces: int) -> DataFrame:
     """Add `sequence_id` and `offset` to rows of `doc_id`, `piece` and `length`."""
-    n_shards = max(1, math.ceil(pieces.count() / shard_pieces))
-    shard = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(n_shards)).alias("shard")
-    shards = pieces.select("doc_id", "piece", "length", shard).groupBy("shard")
-    places = shards.applyInArrow(lambda table: _place(max_tokens, n_shards, table), _PLACE_SCHEMA)
+    counts = dict(pieces.groupBy("length").count().collect())
+    plan = plan_packing(counts, max_tokens)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [batch["doc_id"], batch["piece"], *plan.place(batch["rank"].to_numpy())]
+            yield pa.record_batch(columns, ["doc_id", "piece", "sequence_id", "offset"])
+
+    n_shards = max(1, math.ceil(sum(counts.values()) / shard_pieces))
+    lengths = pieces.select("doc_id", "piece", "length")
+    ranked = with_rank(lengths, F.desc("length"), "doc_id", "piece", n_ranges=n_shards)
+    places = ranked.mapInArrow(place, _PLACE_SCHEMA)
     return pieces.join(places, ["doc_id", "piece"])
 
 

@@ -8,7 +8,13 @@ import pytest
 from tokenizers import Tokenizer
 
 from shelfcast.llm import search
-from shelfcast.llm.packing import DEFAULT_VOCABULARY, assemble_sequences, pack_documents
+from shelfcast.llm.best_fit import best_fit_decreasing, plan_packing
+from shelfcast.llm.packing import (
+    DEFAULT_VOCABULARY,
+    assemble_sequences,
+    pack_documents,
+    place_pieces,
+)
 from tests.llm.corpora import by_id, documents, prose
 from tests.support import rows_of
 
@@ -61,3 +67,22 @@ def test_sequences_are_tight_and_give_every_document_back(spark):
     lengths = [len(sequence.ids) // 4 for sequence in sequences.values()]
     assert max(lengths) == 128
     assert sum(lengths) == sum(map(len, expected)) > 0.96 * 128 * len(lengths)
+
+
+def test_pieces_of_many_shards_are_packed_as_one(spark):
+    pieces = spark.range(600).selectExpr(
+        "id DIV 2 AS doc_id", "INT(id % 2) AS piece", "1 + PMOD(XXHASH64(id), 64) AS length"
+    )
+    placed = place_pieces(pieces, 64, 50).orderBy("doc_id", "piece").toPandas()
+    bins, offsets = best_fit_decreasing(placed["length"].to_numpy(), 64)
+    assert len(placed) == 600
+    assert np.array_equal([placed["sequence_id"], placed["offset"]], [bins, offsets])
+
+
+def test_a_plan_from_counts_places_every_item_as_best_fit_does():
+    random = np.random.default_rng(0)
+    for capacity in random.integers(1, 100, 400).tolist():
+        kinds = random.integers(1, capacity + 1, random.integers(1, 30))
+        sizes = np.sort(random.choice(kinds, random.integers(300)))[::-1]
+        placed = plan_packing(Counter(sizes.tolist()), capacity).place(np.arange(len(sizes)))
+        assert np.array_equal(placed, best_fit_decreasing(sizes, capacity))
