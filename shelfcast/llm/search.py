@@ -94,8 +94,7 @@ def _search_shards(
     query_ids, queries, vocabulary, idf = block.value
     for stored in _stored_arrays(batches):
         searcher = Searcher(Shard(*stored), vocabulary, idf, bm25)
-        wanted = zip(queries, thresholds.value, strict=True)
-        ids, scores = zip(*(searcher.top(terms, k, floor) for terms, floor in wanted), strict=True)
+        ids, scores = zip(*searcher.top_of_each(queries, k, thresholds.value), strict=True)
         del searcher
         yield pa.record_batch(
             {

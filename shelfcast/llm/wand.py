@@ -7,9 +7,11 @@ of its block, reaches the k-th best score so far. Only for pivots are the traili
 
 Here the leading cursors cross a whole shard in one array operation, and pivots are taken in order
 of their bounds, so the threshold rises early. Documents are numbered by length, which makes the
-scores within a block alike and its maxima tight.
+scores within a block alike and its maxima tight. Blocks are small, so that many lists can trail:
+a bound costs far less than a leading posting, since a matrix product gives those of many queries.
 """
 
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -18,10 +20,19 @@ import pyarrow as pa
 from shelfcast.llm import arrays
 from shelfcast.llm.text import ALPHANUMERIC, split_words
 
-BLOCK_DOCS = 8
+BLOCK_DOCS = 2
 
-# A list trails if it has a posting per block on average; in a shorter one there is little to skip.
-MAX_TRAILING_LISTS = 256
+# A list trails if it holds this share of the documents; in a shorter one there is little to skip.
+MIN_TRAILING_SHARE = 1 / 16
+
+# The trailing lists' table has at most so many entries. Lists that do not fit in it lead.
+MAX_TRAILING_SCORES = 1 << 22
+
+# A leading cursor reads so many postings at a time.
+PAGE_POSTINGS = 8
+
+# The block bounds of so many queries are computed together.
+QUERIES_PER_STEP = 256
 
 # Term scores are multiples of this. Their sums are then exact in any order, so bounds hold without
 # a margin and ties are the same however the documents are sharded.
@@ -91,7 +102,6 @@ class Searcher:
     """A shard's lists for a sorted vocabulary of query terms, scored by corpus-wide weights."""
 
     def __init__(self, shard: Shard, vocabulary: np.ndarray, idf: np.ndarray, bm25: Bm25):
-        self.doc_ids = shard.doc_ids
         self.n_scored = 0
         offsets = arrays.offsets_of(shard.list_sizes)
         starts = offsets[np.searchsorted(shard.terms, vocabulary, "left")]
@@ -102,45 +112,89 @@ class Searcher:
             docs, weights = shard.docs[places], np.repeat(idf[terms], sizes[terms])
             return docs, bm25.scores(weights, shard.counts[places], shard.lengths[docs])
 
-        # Trailing lists are laid out by document, so a cursor reaches a pivot in one step.
+        # Documents are laid out with a column per block, which a line of block bounds fits as it is.
         n_blocks = -(-len(shard.doc_ids) // BLOCK_DOCS)
-        longest = np.argsort(-sizes, kind="stable")[:MAX_TRAILING_LISTS]
-        longest = longest[sizes[longest] >= n_blocks]
-        self._trailing = np.zeros((n_blocks * BLOCK_DOCS, len(longest)))
+        doc_at = np.arange(n_blocks * BLOCK_DOCS).reshape(n_blocks, BLOCK_DOCS).T.ravel()
+        place_of = np.argsort(doc_at).astype(np.min_scalar_type(len(doc_at)))
+        self._doc_ids = shard.doc_ids.take(doc_at, mode="clip").astype(np.int64)
+
+        # Trailing lists are laid out by document, so a cursor reaches a pivot in one step.
+        longest = np.argsort(-sizes, kind="stable")[: MAX_TRAILING_SCORES // len(doc_at)]
+        longest = longest[sizes[longest] >= MIN_TRAILING_SHARE * len(doc_at)]
+        self._trailing = np.zeros((len(doc_at), len(longest)))
         for column, term in enumerate(longest):
             docs, scores = postings(slice(term, term + 1))
-            self._trailing[docs, column] = scores
-        blocks = self._trailing.reshape(n_blocks, BLOCK_DOCS, len(longest))
-        self._block_maxima = np.ascontiguousarray(blocks.max(axis=1).T)
+            self._trailing[place_of[docs], column] = scores
+        blocks = self._trailing.reshape(BLOCK_DOCS, n_blocks, len(longest))
+        # The margin covers all that a sum over these lists can lose in single precision.
+        margin = 1 + (len(longest) + 1) * 2.0**-23
+        self._block_maxima = np.ascontiguousarray(blocks.max(axis=0).T * margin, np.float32)
         self._columns = np.full(len(vocabulary), -1)
         self._columns[longest] = np.arange(len(longest))
 
+        # Leading lists are cut into pages, the last one filled up with scores of 0.
         sizes[longest] = 0
-        self._docs, self._scores = postings(slice(None))
-        self._starts, self._sizes = arrays.offsets_of(sizes), sizes
+        docs, scores = postings(slice(None))
+        self._n_pages = -(-sizes // PAGE_POSTINGS)
+        self._first_pages = arrays.offsets_of(self._n_pages)
+        self._scores = np.zeros((self._first_pages[-1], PAGE_POSTINGS))
+        self._places = np.zeros(self._scores.shape, place_of.dtype)
+        slots = arrays.ranges(self._first_pages[:-1] * PAGE_POSTINGS, sizes)
+        self._scores.put(slots, scores)
+        self._places.put(slots, place_of[docs])
 
     def top(self, terms: np.ndarray, k: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the best k documents that reach a positive threshold.
 
         `terms` are distinct places in the vocabulary. Of equal scores, the smaller id is better.
         """
-        leading = arrays.ranges(self._starts[terms], self._sizes[terms])
-        known = np.bincount(self._docs[leading], self._scores[leading], len(self._trailing))
-        columns = self._columns[terms]
-        columns = columns[columns >= 0]
-        bounds = known + np.repeat(self._block_maxima[columns].sum(axis=0), BLOCK_DOCS)
-        in_query = np.bincount(columns, minlength=len(self._block_maxima)).astype(float)
+        return next(self.top_of_each([terms], k, [threshold]))
+
+    def top_of_each(
+        self, queries: Sequence[np.ndarray], k: int, thresholds: Sequence[float]
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """`top` for each query in turn. One matrix product bounds the blocks for many of them."""
+        for start in range(0, len(queries), QUERIES_PER_STEP):
+            step = slice(start, start + QUERIES_PER_STEP)
+            for cursors, floor in zip(self._cursors(queries[step]), thresholds[step], strict=True):
+                yield self._top(*cursors, k, floor)
+
+    def _cursors(self, queries: Sequence[np.ndarray]) -> Iterator[tuple[np.ndarray, ...]]:
+        """Per query: its leading pages, its trailing lists, and the most these give each block."""
+        terms, offsets = np.concatenate(queries), arrays.offsets_of(list(map(len, queries)))
+        n_pages, columns = self._n_pages.take(terms), self._columns.take(terms)
+        pages, trails = arrays.ranges(self._first_pages.take(terms), n_pages), columns >= 0
+        columns = columns[trails]
+        in_query = np.zeros((len(queries), len(self._block_maxima)), np.float32)
+        in_query[arrays.owners(offsets)[trails], columns] = 1
+        return zip(
+            np.split(pages, arrays.offsets_of(n_pages)[offsets[1:-1]]),
+            np.split(columns, arrays.offsets_of(trails)[offsets[1:-1]]),
+            in_query @ self._block_maxima,
+            strict=True,
+        )
+
+    def _top(
+        self, pages: np.ndarray, columns: np.ndarray, most: np.ndarray, k: int, threshold: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        known = np.zeros(len(self._trailing))
+        np.add.at(known, self._places.take(pages, 0).ravel(), self._scores.take(pages, 0).ravel())
+        bounds = (known.reshape(BLOCK_DOCS, -1) + most.astype(float)).ravel()
 
         ids, scores = np.empty(0, np.int64), np.empty(0)
-        pivots, step = np.flatnonzero(bounds >= threshold), 4 * k
+        (pivots,), step = (bounds >= threshold).nonzero(), 4 * k
         while len(pivots):
             if len(pivots) > step:
                 pivots = pivots[np.argpartition(-bounds[pivots], step)]
             taken, pivots, step = pivots[:step], pivots[step:], 4 * step
             self.n_scored += len(taken)
-            exact = known[taken] + self._trailing[taken] @ in_query
-            ids = np.append(ids, self.doc_ids[taken[exact >= threshold]])
-            scores = np.append(scores, exact[exact >= threshold])
+            cells = (taken * self._trailing.shape[1])[:, None] + columns
+            exact = known[taken] + self._trailing.take(cells).sum(axis=1)
+            (reached,) = (exact >= threshold).nonzero()
+            if not len(reached):
+                continue
+            ids = np.concatenate([ids, self._doc_ids[taken[reached]]])
+            scores = np.concatenate([scores, exact[reached]])
             best = np.lexsort((ids, -scores))[:k]
             ids, scores = ids[best], scores[best]
             if len(ids) == k:
