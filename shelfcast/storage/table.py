@@ -18,7 +18,8 @@ has one writer at a time.
 import json
 import re
 from bisect import bisect_left
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Iterator
+from contextlib import contextmanager, nullcontext
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 from uuid import uuid4
@@ -31,6 +32,11 @@ from shelfcast.storage import files
 from shelfcast.storage.formats import PARQUET, FileFormat
 from shelfcast.storage.scratch import small_frame
 
+# A task that meets this many partitions sorts the rest of its rows instead of opening more files.
+MAX_OPEN_FILES = 64
+
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 _ANY_FOLDER = re.compile(r"(v|version=|_version-)\d+-[0-9a-f]{8}")
 _EXPORT_FOLDER = re.compile(r"version=\d+-[0-9a-f]{8}")
 
@@ -205,7 +211,9 @@ class Table:
         path = f"{self.root}/{folder}"
         writer = stored.write.format(self.file_format.name).options(**self.file_format.options)
         target = f"{self.root}/{_hidden(folder)}" if is_export else path
-        writer.save(target, partitionBy=self.partition_by)
+        unsorted = self.partition_by and not (self.rebalance or is_export)
+        with _file_per_partition(stored.sparkSession) if unsorted else nullcontext():
+            writer.save(target, partitionBy=self.partition_by)
         if is_export:
             self._show_only(folder)
         if not self.partition_by:
@@ -226,6 +234,17 @@ class Table:
         return paths
 
 
+@contextmanager
+def _file_per_partition(spark: SparkSession) -> Iterator[None]:
+    """Let tasks keep a file open per partition. By default they sort, and spill, all their rows."""
+    before = spark.conf.get(_OPEN_FILES_SETTING)
+    spark.conf.set(_OPEN_FILES_SETTING, int(before) or MAX_OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_FILES_SETTING, before)
+
+
 def _hidden(part: str) -> str:
     """Readers skip a name that begins with an underscore, unless it holds an equals sign."""
     return part.replace("version=", "_version-", 1)
