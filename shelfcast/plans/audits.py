@@ -24,6 +24,7 @@ from shelfcast.operators.joins import has_keys
 from shelfcast.operators.profiling import missing_values
 from shelfcast.operators.quality import with_reason
 from shelfcast.operators.sales import is_valid_sale, monthly_totals
+from shelfcast.operators.tasks import tasks_for
 from shelfcast.plans.shared_sql import CLEAN, IS_LATE, SALE_DAY, SALES, TOTALS
 from shelfcast.sources.retail import RetailTables
 
@@ -173,10 +174,13 @@ def repeated_sales_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """By shop and month, the rows that differ only in arrival time, and the units that they add.
 
     All jobs count such repeats, since two equal receipts are possible. This shows what is at stake.
+    Nearly all rows are distinct, so they are dealt out first and not grouped where they are read.
     """
-    sales = RetailTables(spark, data_dir).sales.where(has_keys([SHOP, MONTH]))
+    sales = RetailTables(spark, data_dir).sales
     groups = (
-        sales.withColumns({PRICE: nan_to_null(PRICE), UNITS: nan_to_null(UNITS)})
+        sales.where(has_keys([SHOP, MONTH]))
+        .withColumns({PRICE: nan_to_null(PRICE), UNITS: nan_to_null(UNITS)})
+        .repartition(tasks_for(sales), *CELL, SALE_DATE)
         .groupBy(*CELL, SALE_DATE, PRICE, UNITS)
         .agg(F.count("*").alias("copies"))
     )
