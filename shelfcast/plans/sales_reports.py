@@ -1,6 +1,6 @@
 """Reports on what sells where and when."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.columns import CATEGORY, CELL, ITEM, MONTH, PRICE, SALE_DATE, SHOP, UNITS
@@ -8,6 +8,7 @@ from shelfcast.functions.dates import parse_sale_date
 from shelfcast.operators.dimensions import classified_items, keep_listed
 from shelfcast.operators.ranking import top_per_group
 from shelfcast.operators.sales import valid_sales
+from shelfcast.operators.tasks import tasks_for
 from shelfcast.plans.series import item_units
 from shelfcast.plans.shared_sql import CLEAN, SALE_DAY, SALES
 from shelfcast.sources.retail import RetailTables
@@ -16,21 +17,44 @@ from shelfcast.sources.retail import RetailTables
 def sales_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units, revenue and distinct items by shop, category and month; null marks a subtotal.
 
-    An item has one category, so after a cube over shop and month per item, distinct items can
-    simply be counted as rows. That halves what a cube with a distinct count would shuffle.
+    An item has one category, so distinct items can be summed: one of an item's cells is marked per
+    month, one per shop and one in all. Steps that hold cells run in tasks of a bounded size, and
+    the cube gets only a row per shop, category and month.
     """
     tables = RetailTables(spark, data_dir)
-    sums = [F.sum(name).alias(name) for name in ("units", "revenue")]
-    per_item = (
+    n_tasks = tasks_for(tables.sales)
+    in_month = Window.partitionBy(ITEM, MONTH).orderBy(SHOP)
+    in_all = Window.partitionBy(ITEM).orderBy(SHOP)
+    cells = (
         keep_listed(valid_sales(tables.sales), tables.shops, SHOP)
-        .select(*CELL, F.col(UNITS).alias("units"), (F.col(PRICE) * F.col(UNITS)).alias("revenue"))
-        .groupingSets([CELL, [SHOP, ITEM], [ITEM, MONTH], [ITEM]], *CELL)
-        .agg(*sums)
+        .repartition(n_tasks, ITEM, MONTH)
+        .groupBy(CELL)
+        .agg(F.sum(UNITS).alias("units"), F.sum(F.col(PRICE) * F.col(UNITS)).alias("revenue"))
+        .withColumn("first_of_month", F.row_number().over(in_month) == 1)
+        .repartition(n_tasks, ITEM)
+        .withColumn("shop_before", F.lag(SHOP).over(in_all))
+    )
+    figures = {
+        "units": F.sum("units"),
+        "revenue": F.sum("revenue"),
+        "per_cell": F.count("*"),
+        "per_month": F.count_if("first_of_month"),
+        "per_shop": F.count_if(~F.col(SHOP).eqNullSafe(F.col("shop_before"))),
+        "in_all": F.count_if(F.isnull("shop_before")),
+    }
+    n_items = (
+        F.when(F.isnull(SHOP) & F.isnull(MONTH), F.col("in_all"))
+        .when(F.isnull(SHOP), F.col("per_month"))
+        .when(F.isnull(MONTH), F.col("per_shop"))
+        .otherwise(F.col("per_cell"))
     )
     return (
-        per_item.join(classified_items(tables.items, tables.categories), ITEM)
-        .groupingSets([[SHOP, CATEGORY, MONTH], [SHOP, MONTH]], SHOP, CATEGORY, MONTH)
-        .agg(*sums, F.count("*").alias("n_items"))
+        cells.join(classified_items(tables.items, tables.categories), ITEM)
+        .groupBy(SHOP, CATEGORY, MONTH)
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
+        .cube(SHOP, CATEGORY, MONTH)
+        .agg(*(F.sum(name).alias(name) for name in figures))
+        .select(SHOP, CATEGORY, MONTH, "units", "revenue", n_items.alias("n_items"))
     )
 
 

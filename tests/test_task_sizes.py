@@ -5,12 +5,12 @@ import re
 import pytest
 
 from shelfcast.operators import tasks
-from shelfcast.plans import audits
+from shelfcast.plans import audits, sales_reports
 from shelfcast.sources.retail import RetailTables
 from tests.test_physical_plans import operators
 
 
-@pytest.mark.parametrize("query", [audits.repeated_sales_audit])
+@pytest.mark.parametrize("query", [audits.repeated_sales_audit, sales_reports.sales_subtotals])
 def test_sales_are_dealt_out_by_their_number_first(spark, awkward_dir, capsys, monkeypatch, query):
     monkeypatch.setattr(tasks, "ROWS_PER_TASK", 1)
     query(spark, awkward_dir).explain("formatted")
