@@ -7,6 +7,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.operators.tasks import tasks_for
 from shelfcast.storage.scratch import materialize
 
 # Look-up rows hold a few ids, numbers or a file name, so this many take some tens of megabytes.
@@ -17,6 +18,8 @@ MAX_HOT_KEYS = 10_000
 
 MAX_SALTS = 1024
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 JoinType = Literal["inner", "left"]
 
 
@@ -49,19 +52,27 @@ def _split_off(
     return settled, facts.where(has_keys(keys)).join(F.broadcast(hot), keys, "left_anti")
 
 
+def _hash_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: JoinType) -> DataFrame:
+    """A task holds a bounded part of the look-up table, and its facts pass by without a sort."""
+    n_tasks = max(tasks_for(lookup), int(facts.sparkSession.conf.get(_PARTITIONS_SETTING)))
+    parts = lookup.repartition(n_tasks, *keys).hint("shuffle_hash")
+    return facts.repartition(n_tasks, *keys).join(parts, keys, how)
+
+
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, keys: list[str], how: JoinType = "left"
 ) -> DataFrame:
     """Join skewed facts to a narrow table that has at most one row per key.
 
     The look-up table is counted first, so it should be cheap to read. A small one is broadcast. Of
-    a large one only the rows of the busiest keys are, and the other facts take an ordinary join.
+    a large one only the rows of the busiest keys are, and the other facts are shuffled to theirs.
     """
     if is_small(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
-    hot = _busiest(lookup.join(facts.groupBy(keys).agg(F.count("*").alias("n_facts")), keys))
+    counts = facts.groupBy(keys).agg(F.count("*").alias("n_facts"))
+    hot = _busiest(_hash_join(counts, lookup, keys, "inner"))
     settled, others = _split_off(facts, hot, keys, how)
-    return others.join(lookup, keys, how).unionByName(settled)
+    return _hash_join(others, lookup, keys, how).unionByName(settled)
 
 
 def with_group_total(facts: DataFrame, keys: list[str], value: Column, name: str) -> DataFrame:
@@ -84,7 +95,7 @@ def salted_join(
     Unlike `lookup_join` it runs nothing in advance, which suits a small side that is costly to
     compute.
     """
-    salts = min(int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
+    salts = min(int(facts.sparkSession.conf.get(_PARTITIONS_SETTING)), MAX_SALTS)
     spread = facts.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(salts)))
     repeated = few.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return spread.join(repeated, [*keys, "salt"], how).drop("salt")

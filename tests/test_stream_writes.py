@@ -1,5 +1,10 @@
 """A stream's batches run in a session of their own, which must write as lightly as any other."""
 
+import re
+
+import pytest
+
+from shelfcast.operators import tasks
 from shelfcast.sources.retail import RetailTables
 from shelfcast.streaming.quality import enrichment_job
 from shelfcast.streaming.runner import sales_stream
@@ -11,3 +16,19 @@ def test_clean_and_quarantined_sales_are_told_apart_without_a_sort(spark, hand_d
     job = enrichment_job(sales_stream(spark, hand_dir), tables, str(tmp_path))
     assert job.catch_up().count() == tables.sales.count()
     assert "Sort" not in write_plan(spark, job.result.root)
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_sales_pass_bounded_parts_of_a_large_catalogue_without_a_sort(
+    spark, hand_dir, tmp_path, monkeypatch
+):
+    catalogue = str(tmp_path / "items.parquet")
+    items = spark.range(130).selectExpr("id item_id", "'item' item_name", "1L item_category_id")
+    items.write.parquet(catalogue)
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 2)
+    tables = RetailTables(spark, hand_dir, {"item_catalog": catalogue})
+    job = enrichment_job(sales_stream(spark, hand_dir), tables, str(tmp_path))
+    assert job.catch_up().count() == tables.sales.count()
+    plan = write_plan(spark, job.result.root)
+    assert "Sort" not in plan
+    assert re.search(rf"hashpartitioning\(item_id\S*, {tasks.tasks_for(items)}\)", plan)
