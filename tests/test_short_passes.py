@@ -1,8 +1,26 @@
 """A fit of thousands of passes pays little for each, and makes no more than it needs."""
 
 import gc
+from functools import partial
 
-from shelfcast.models.batches import pickled_once
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from shelfcast.columns import ITEM, LABEL, MONTH, SHOP
+from shelfcast.models import boosting
+from shelfcast.models.batches import add_up, pickled_once
+from shelfcast.models.boosting import GradientBoosting, fit_boosted
+from shelfcast.models.trees import (
+    Cuts,
+    Growth,
+    HistogramLayout,
+    Measurement,
+    NodeRows,
+    Tree,
+    count_steps,
+    to_bits,
+)
 
 
 def test_a_worker_scans_what_it_held_before_a_fit_only_once():
@@ -18,3 +36,53 @@ def test_a_worker_scans_what_it_held_before_a_fit_only_once():
         assert is_scanned(left_by_a_pass)
     finally:
         gc.unfreeze()
+
+
+def depth(tree: Tree) -> int:
+    depths = [0]
+    for split in tree.splits:
+        depths[split.leaf] += 1
+        depths.append(depths[split.leaf])
+    return max(depths)
+
+
+def test_deep_splits_of_a_few_rows_take_no_pass_each(spark, monkeypatch):
+    def counted(*arguments):
+        passes.append(1)
+        return add_up(*arguments)
+
+    sizes = {"kind": 12, "coarse": 3, "fine": 30}
+    features = {name: F.pmod(F.xxhash64("id", F.lit(name)), n) * 1.0 for name, n in sizes.items()}
+    keys = {SHOP: F.lit(1), ITEM: F.col("id"), MONTH: (F.col("id") % 4).cast("int")}
+    label = F.expr("if(kind = 0 and fine >= 20, 50000 + pow(3, fine - 20) + coarse, 0) / 1000")
+    rows = spark.range(40_000, numPartitions=1).withColumns(features | keys)
+    rows, passes = rows.withColumn(LABEL, label), []
+    settings = GradientBoosting(n_trees=2, max_leaves=20, min_leaf_rows=5)
+    fits = [(month, settings) for month in (0, 3, 4)]
+    expected = fit_boosted(rows, list(features), fits)
+
+    monkeypatch.setattr(boosting, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(boosting, "add_up", counted)
+    assert fit_boosted(rows, list(features), fits) == expected
+    assert [len(tree.values) for tree in expected[-1].trees] == [20, 20]
+    assert len(passes) <= sum(map(depth, expected[-1].trees)) / 2
+
+
+@pytest.mark.parametrize("max_leaves", [9, 40, 1000])
+@pytest.mark.parametrize("n_passes", [0, 2, 5])
+def test_twigs_measure_exactly_the_nodes_that_the_tree_still_splits(max_leaves, n_passes):
+    draw, layout, features = np.random.default_rng(n_passes), HistogramLayout([12] * 3), [0, 1, 2]
+    bins, steps = draw.integers(12, size=(3, 3000)), count_steps(draw.normal(size=3000))
+    rows = NodeRows(Cuts(bins), to_bits(np.ones(3000, bool), 3000))
+    measure = partial(layout.measure, rows=rows, steps=steps)
+    growth = Growth(measure(Measurement((), features)), layout, max_leaves, 20)
+    for _ in range(n_passes):
+        for node in growth.unmeasured():
+            growth.split(node, measure(node.smaller_side))
+
+    found = growth.twigs().histograms(measure, features)
+    while nodes := growth.unmeasured():
+        expected = measure(nodes[0].smaller_side)
+        assert (found.pop(nodes[0].path) == expected).all()
+        growth.split(nodes[0], expected)
+    assert not found
