@@ -1,6 +1,7 @@
 """A fit of thousands of passes pays little for each, and makes no more than it needs."""
 
 import gc
+import pickle
 from functools import partial
 
 import numpy as np
@@ -11,6 +12,7 @@ from shelfcast.columns import ITEM, LABEL, MONTH, SHOP
 from shelfcast.models import boosting
 from shelfcast.models.batches import add_up, pickled_once
 from shelfcast.models.boosting import GradientBoosting, fit_boosted
+from shelfcast.models.histograms import Outline, add_sent, with_gaps
 from shelfcast.models.trees import (
     Cuts,
     Growth,
@@ -86,3 +88,17 @@ def test_twigs_measure_exactly_the_nodes_that_the_tree_still_splits(max_leaves,
         assert (found.pop(nodes[0].path) == expected).all()
         growth.split(nodes[0], expected)
     assert not found
+
+
+def test_a_task_sends_only_the_bins_that_have_rows():
+    draw, layout = np.random.default_rng(0), HistogramLayout([255] * 2)
+    bins, steps = draw.integers(20, size=(2, 9000)), count_steps(draw.normal(size=9000))
+    own = to_bits(np.ones(9000, bool), 9000)
+    wanted = [Measurement(((0, last_bin, True),), [0, 1]) for last_bin in range(20)]
+    expected = np.array([layout.measure(each, NodeRows(Cuts(bins), own), steps) for each in wanted])
+
+    sample = tuple(Outline.of(bins)), 9000, dict(enumerate(bins)), {0: (own, steps)}
+    (sent,) = boosting._measure_blocks(layout, {0: wanted}, [sample])
+    assert len(pickle.dumps(sent)) < expected.nbytes / 10
+    assert (with_gaps(sent) == expected).all()
+    assert (add_sent(sent, add_sent(sent, sent)) == 3 * expected).all()
